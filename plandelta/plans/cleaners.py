@@ -320,3 +320,137 @@ def designed_sequence_build_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def designed_course_plan_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExportSet(spark, data_dir).course_plan
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what the
+# cleaners return; the test suite compares the Spark jobs against it.
+
+def _serial_ts_sql(x: str) -> str:
+    return (f"(TIMESTAMP '1899-12-30 00:00:00' + to_microseconds(CAST(round(TRY_CAST({x} AS DOUBLE) * 86400) AS BIGINT)"
+            " * 1000000))")
+
+
+def _mixed_ts_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '\\s*[0-9]+(\\.[0-9]*)?\\s*') THEN {_serial_ts_sql(x)} "
+            f"ELSE CAST(try_strptime(replace({x}, 'Sept', 'Sep'), '%d %b %Y, %H:%M:%S') AS TIMESTAMP) END")
+
+
+CLEAN_COURSE_DELIVERY_SQL = f"""
+SELECT institute_name, nullif(batch_name, '') AS batch_name, nullif(section_name, '') AS section_name,
+       nullif(semester_title, '') AS semester, nullif(course_title, '') AS course_title,
+       nullif(session_title, '') AS session_title, nullif(session_type, '') AS session_type,
+       CASE WHEN session_status IN ('', '-') THEN NULL ELSE session_status END AS session_status,
+       CASE WHEN instructor_name IN ('', '-') THEN NULL ELSE instructor_name END AS instructor_name,
+       CASE WHEN instructor_category IN ('', '-') THEN NULL ELSE instructor_category END AS instructor_category,
+       TRY_CAST(week_count AS DOUBLE) AS week_count,
+       CASE WHEN week_status IN ('', '-') THEN NULL ELSE week_status END AS week_status,
+       {_mixed_ts_sql('session_start')} AS start_ts,
+       {_mixed_ts_sql('session_end')} AS end_ts,
+       ({_mixed_ts_sql('session_start')}) IS NOT NULL AS is_scheduled
+FROM delivery_export
+WHERE coalesce(trim(institute_name), '') <> ''
+"""
+
+CLEAN_UNIT_SCHEDULE_SQL = f"""
+SELECT nullif(institute_name, '') AS institute_name, nullif(batch_section_name, '') AS batch_section_name,
+       nullif(derived_semester_title, '') AS semester, session_id, nullif(session_title, '') AS session_title,
+       nullif(session_type, '') AS session_type, nullif(unit_id, '') AS unit_id,
+       nullif(resource_type, '') AS resource_type,
+       {_serial_ts_sql('session_start_datetime')} AS start_ts, {_serial_ts_sql('session_end_datetime')} AS end_ts
+FROM unit_export
+WHERE coalesce(trim(session_id), '') <> ''
+"""
+
+SESSION_FEEDBACK_SQL = """
+WITH q AS (
+  SELECT nullif(institute_name, '') AS inst, replace(lower(nullif(session_id, '')), '-', '') AS sid,
+         nullif(session_title, '') AS title, nullif(unit_ids, '') AS units,
+         nullif(total_feedbacks, '') AS total_feedbacks,
+         nullif(session_understanding_rating, '') AS session_understanding_rating,
+         nullif(teaching_quality_rating, '') AS teaching_quality_rating, true AS present
+  FROM feedback_scores),
+l AS (
+  SELECT nullif(institute_name, '') AS inst, replace(lower(nullif(session_id, '')), '-', '') AS sid,
+         nullif(session_title, '') AS title, nullif(unit_ids, '') AS units,
+         nullif(positive_feedbacks, '') AS positive_feedbacks, nullif(neutral_feedbacks, '') AS neutral_feedbacks,
+         nullif(negative_feedbacks, '') AS negative_feedbacks
+  FROM feedback_comments)
+SELECT CASE WHEN q.present THEN q.inst ELSE l.inst END AS institute_name,
+       CASE WHEN q.present THEN q.sid ELSE l.sid END AS session_id,
+       CASE WHEN q.present THEN q.title ELSE l.title END AS session_title,
+       CASE WHEN q.present THEN q.units ELSE l.units END AS unit_ids,
+       q.total_feedbacks, q.session_understanding_rating, q.teaching_quality_rating,
+       l.positive_feedbacks, l.neutral_feedbacks, l.negative_feedbacks
+FROM q FULL OUTER JOIN l ON q.inst = l.inst AND q.sid = l.sid AND q.units IS NOT DISTINCT FROM l.units
+WHERE q.inst IS NOT NULL OR l.inst IS NOT NULL
+"""
+
+INSTRUCTOR_SESSIONS_SQL = """
+SELECT instructor_name, instructor_category, count(*) AS total_sessions,
+       count(*) FILTER (WHERE session_status = 'COMPLETED') AS completed,
+       count(*) FILTER (WHERE session_status = 'PENDING') AS pending,
+       round(count(*) FILTER (WHERE session_status = 'COMPLETED') / count(*), 3) AS completion_rate,
+       count(DISTINCT institute_name) AS institutes, count(DISTINCT course_title) AS courses
+FROM delivery_export
+WHERE instructor_name IS NOT NULL AND trim(instructor_name) <> '' AND instructor_name <> '-'
+GROUP BY ALL
+"""
+
+ISSUES_BUILD_SQL = """
+WITH p AS (
+  SELECT i.*, trim(u.piece) AS piece
+  FROM issue_log i LEFT JOIN LATERAL (SELECT unnest(string_split(coalesce(i.universities_raw, ''), ',')) AS piece) u ON true),
+m AS (
+  SELECT p.*, c.code, c.institute_name AS inst
+  FROM p LEFT JOIN campuses c ON upper(p.piece) = upper(c.code)
+  WHERE p.piece <> ''),
+named AS (SELECT issue_id, coalesce(code, piece) AS university_code, inst AS institute_name FROM m),
+none AS (SELECT issue_id, '(unspecified)' AS university_code, NULL AS institute_name FROM issue_log
+         WHERE issue_id NOT IN (SELECT issue_id FROM named)),
+k AS (SELECT DISTINCT * FROM (SELECT * FROM named UNION ALL SELECT * FROM none))
+SELECT k.issue_id, k.university_code, k.institute_name, i.universities_raw, i.primary_layer, i.category,
+       i.rca_group_category,
+       trim(regexp_replace(split_part(i.issue_title, chr(10), 1), '\\s+', ' ', 'g')) AS issue_title,
+       trim(regexp_replace(i.rca_description, '\\s+', ' ', 'g')) AS rca_description,
+       trim(regexp_replace(i.solutioning_direction, '\\s+', ' ', 'g')) AS solutioning_direction,
+       i.status, i.logged_at
+FROM k JOIN issue_log i USING (issue_id)
+"""
+
+DESIGNED_COURSE_PLAN_SQL = """
+SELECT trim(university) AS university, trim(course) AS course,
+       TRY_CAST(replace(trim(sessions_count), ',', '') AS DOUBLE) AS sessions_count,
+       TRY_CAST(replace(trim(session_hours), ',', '') AS DOUBLE) AS session_hours,
+       TRY_CAST(replace(trim(practice_hours), ',', '') AS DOUBLE) AS practice_hours,
+       TRY_CAST(replace(trim(micro_assessment_hours), ',', '') AS DOUBLE) AS micro_assessment_hours,
+       coalesce(TRY_CAST(replace(trim(session_hours), ',', '') AS DOUBLE), 0)
+         + coalesce(TRY_CAST(replace(trim(practice_hours), ',', '') AS DOUBLE), 0)
+         + coalesce(TRY_CAST(replace(trim(micro_assessment_hours), ',', '') AS DOUBLE), 0) AS planned_total_hours,
+       CASE WHEN regexp_full_match(trim(start_timeline), '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(trim(start_timeline) AS DATE) END AS start_timeline,
+       CASE WHEN regexp_full_match(trim(end_timeline), '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(trim(end_timeline) AS DATE) END AS end_timeline,
+       TRY_CAST(replace(trim(weeks_required), ',', '') AS DOUBLE) AS weeks_required,
+       coalesce(lower(trim(is_submodule)) = 'true', false) AS is_submodule
+FROM plan_courses
+"""
+
+DESIGNED_SEQUENCE_SQL = """
+WITH p AS (
+  SELECT university, course, topic,
+         CASE WHEN regexp_full_match(lower(trim(unit_id)), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+              THEN lower(trim(unit_id)) END AS unit_id,
+         CASE WHEN TRY_CAST(regexp_extract(week, '(\\d+)', 1) AS INTEGER) BETWEEN 1 AND 60
+              THEN TRY_CAST(regexp_extract(week, '(\\d+)', 1) AS INTEGER) END AS week,
+         CASE WHEN TRY_CAST(trim(planned_start) AS DOUBLE) > 30000 AND TRY_CAST(trim(planned_start) AS DOUBLE) < 60000
+              THEN CAST(DATE '1899-12-30' + CAST(floor(TRY_CAST(trim(planned_start) AS DOUBLE)) AS INTEGER) AS DATE)
+              WHEN regexp_full_match(trim(planned_start), '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(trim(planned_start) AS DATE)
+         END AS parsed,
+         session_name, type, sheet, seq
+  FROM plan_units),
+s AS (SELECT university, min(parsed) AS sem_start FROM p GROUP BY university)
+SELECT p.university, course, topic, unit_id, week,
+       CASE WHEN parsed IS NOT NULL THEN parsed
+            WHEN week IS NOT NULL AND sem_start IS NOT NULL THEN CAST(sem_start + (week - 1) * 7 AS DATE) END AS planned_start,
+       (parsed IS NULL AND week IS NOT NULL AND sem_start IS NOT NULL) AS planned_start_derived,
+       session_name, type, sheet, seq
+FROM p LEFT JOIN s ON p.university = s.university
+"""

@@ -383,3 +383,139 @@ def rating_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instructor_weekly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return instructor_weekly_load(ExportSet(spark, data_dir).delivery)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what the
+# products return; the test suite compares the Spark jobs against it.
+
+def _base_ctes() -> str:
+    from plandelta.plans.cleaners import CLEAN_COURSE_DELIVERY_SQL, CLEAN_UNIT_SCHEDULE_SQL, SESSION_FEEDBACK_SQL
+    return f"D AS ({CLEAN_COURSE_DELIVERY_SQL}), S AS ({CLEAN_UNIT_SCHEDULE_SQL}), F AS ({SESSION_FEEDBACK_SQL})"
+
+
+SESSION_LINK_SQL = f"""
+WITH {_base_ctes()},
+s0 AS (SELECT institute_name, lower(trim(session_title)) AS tk, start_ts, session_id, unit_id, resource_type
+       FROM S WHERE session_title IS NOT NULL AND start_ts IS NOT NULL),
+sm AS (SELECT * FROM (SELECT institute_name, tk, date_trunc('minute', start_ts) AS m, session_id, unit_id, resource_type,
+         row_number() OVER (PARTITION BY institute_name, tk, date_trunc('minute', start_ts)
+                            ORDER BY session_id NULLS FIRST, unit_id NULLS FIRST, resource_type NULLS FIRST) AS rn
+       FROM s0) WHERE rn = 1),
+sd AS (SELECT * FROM (SELECT institute_name, tk, CAST(start_ts AS DATE) AS d, session_id, unit_id, resource_type,
+         row_number() OVER (PARTITION BY institute_name, tk, CAST(start_ts AS DATE)
+                            ORDER BY session_id NULLS FIRST, unit_id NULLS FIRST, resource_type NULLS FIRST) AS rn
+       FROM s0) WHERE rn = 1)
+SELECT D.institute_name, D.semester, D.course_title, D.session_title, D.session_type, D.instructor_name,
+       D.instructor_category, D.session_status, D.section_name, D.start_ts, D.end_ts, D.is_scheduled,
+       CASE WHEN sm.tk IS NOT NULL THEN sm.session_id ELSE sd.session_id END AS session_id,
+       CASE WHEN sm.tk IS NOT NULL THEN sm.unit_id ELSE sd.unit_id END AS unit_id,
+       CASE WHEN sm.tk IS NOT NULL THEN sm.resource_type ELSE sd.resource_type END AS resource_type,
+       (sm.tk IS NOT NULL OR sd.tk IS NOT NULL) AS linked,
+       CASE WHEN sm.tk IS NOT NULL THEN 'minute' WHEN sd.tk IS NOT NULL THEN 'day' ELSE 'none' END AS link_precision
+FROM D
+LEFT JOIN sm ON sm.institute_name = D.institute_name AND sm.tk = lower(trim(D.session_title))
+            AND sm.m = date_trunc('minute', D.start_ts)
+LEFT JOIN sd ON sd.institute_name = D.institute_name AND sd.tk = lower(trim(D.session_title))
+            AND sd.d = CAST(D.start_ts AS DATE)
+"""
+
+_LINK_CTE = f"L AS ({SESSION_LINK_SQL})"
+
+COLLEGE_SUMMARY_SQL = f"""
+WITH {_base_ctes()},
+g AS (SELECT institute_name, semester, count(DISTINCT section_name) AS sections, count(DISTINCT course_title) AS courses,
+             count(*) FILTER (WHERE is_scheduled) AS scheduled_sessions,
+             count(*) FILTER (WHERE session_status = 'COMPLETED') AS completed,
+             count(DISTINCT date_trunc('week', start_ts)) AS teaching_weeks,
+             CAST(min(start_ts) AS DATE) AS first_session, CAST(max(start_ts) AS DATE) AS last_session
+      FROM D WHERE semester IN ('Semester 1', 'Semester 2') GROUP BY ALL),
+r AS (SELECT F.institute_name, s.semester,
+             round(avg(TRY_CAST(F.session_understanding_rating AS DOUBLE)), 2) AS avg_understanding,
+             round(avg(TRY_CAST(F.teaching_quality_rating AS DOUBLE)), 2) AS avg_teaching,
+             count(DISTINCT F.session_id) AS rated_sessions
+      FROM F JOIN (SELECT DISTINCT session_id, semester FROM S) s ON s.session_id = F.session_id GROUP BY ALL),
+i AS (SELECT u.institute_name, count(DISTINCT u.issue_id) AS recorded_issues
+      FROM (SELECT i.issue_id, c.institute_name FROM issue_log i,
+                   unnest(string_split(coalesce(i.universities_raw, ''), ',')) AS t(piece)
+            JOIN campuses c ON upper(trim(t.piece)) = upper(c.code)) u GROUP BY ALL)
+SELECT g.institute_name, g.semester, sections, courses, scheduled_sessions,
+       round(100.0 * completed / nullif(scheduled_sessions, 0), 0) AS pct_completed,
+       teaching_weeks, first_session, last_session, avg_understanding, avg_teaching,
+       coalesce(rated_sessions, 0) AS rated_sessions, coalesce(recorded_issues, 0) AS recorded_issues,
+       (g.semester = 'Semester 1' AND g.institute_name IN
+          (SELECT institute_name FROM campuses WHERE designed_data_available = 'yes')) AS has_designed_plan
+FROM g LEFT JOIN r ON r.institute_name = g.institute_name AND r.semester = g.semester
+LEFT JOIN i ON i.institute_name = g.institute_name
+WHERE scheduled_sessions > 100 AND NOT lower(g.institute_name) LIKE '%dc'
+  AND g.institute_name NOT IN ('Central Training Institute', 'Programme Ops')
+"""
+
+ACADEMIC_PLAN_DERIVED_SQL = f"""
+WITH {_base_ctes()},
+c AS (SELECT institute_name, semester, count(DISTINCT section_name) AS sections,
+             CAST(min(start_ts) AS DATE) AS cohort_start FROM D GROUP BY ALL HAVING min(start_ts) IS NOT NULL)
+SELECT D.institute_name, D.semester, D.course_title,
+       round(count(*) FILTER (WHERE is_scheduled AND session_type = 'LECTURE') / nullif(any_value(c.sections), 0), 1)
+         AS sessions_per_section,
+       count(*) FILTER (WHERE is_scheduled) AS scheduled_sessions,
+       count(DISTINCT date_trunc('week', start_ts)) AS teaching_weeks,
+       CAST(min(start_ts) AS DATE) AS first_session, CAST(max(start_ts) AS DATE) AS last_session,
+       date_diff('day', any_value(c.cohort_start), CAST(min(start_ts) AS DATE)) AS start_slip_days,
+       round(100.0 * count(*) FILTER (WHERE session_status = 'COMPLETED')
+             / nullif(count(*) FILTER (WHERE is_scheduled), 0), 0) AS pct_completed
+FROM D JOIN c ON c.institute_name IS NOT DISTINCT FROM D.institute_name AND c.semester IS NOT DISTINCT FROM D.semester
+WHERE D.course_title IS NOT NULL
+  AND NOT (lower(D.course_title) LIKE '%assessment%' OR lower(D.course_title) LIKE '%test your%'
+           OR lower(D.course_title) LIKE '%test based%' OR lower(D.course_title) LIKE '%induction%'
+           OR lower(D.course_title) LIKE '%orientation%' OR lower(D.course_title) LIKE '%foreign language%')
+GROUP BY D.institute_name, D.semester, D.course_title
+"""
+
+FEEDBACK_SUMMARY_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE},
+ls AS (SELECT DISTINCT institute_name, semester, session_id FROM L WHERE session_id IS NOT NULL)
+SELECT ls.institute_name, ls.semester, count(*) AS rated_rows,
+       round(avg(TRY_CAST(F.session_understanding_rating AS DOUBLE)), 2) AS avg_understanding,
+       round(avg(TRY_CAST(F.teaching_quality_rating AS DOUBLE)), 2) AS avg_teaching
+FROM F JOIN ls ON ls.institute_name = F.institute_name AND ls.session_id = F.session_id
+GROUP BY ALL
+"""
+
+LINK_PRECISION_MIX_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE}
+SELECT institute_name, semester, link_precision, count(*) AS rows FROM L WHERE is_scheduled GROUP BY ALL
+"""
+
+LINK_RATE_CHECK_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE}
+SELECT count(*) AS scheduled, count(*) FILTER (WHERE linked) AS linked,
+       count(*) FILTER (WHERE linked) / nullif(count(*), 0) AS link_rate,
+       count(*) FILTER (WHERE linked) / nullif(count(*), 0) >= 0.70 AS ok
+FROM L WHERE is_scheduled
+"""
+
+UNLINKED_DIAGNOSIS_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE},
+k AS (SELECT DISTINCT institute_name, lower(trim(session_title)) AS tk FROM S WHERE session_title IS NOT NULL),
+u AS (SELECT L.institute_name, L.semester, k.tk IS NOT NULL AS known FROM L
+      LEFT JOIN k ON k.institute_name = L.institute_name AND k.tk = lower(trim(L.session_title))
+      WHERE L.is_scheduled AND NOT L.linked)
+SELECT institute_name, semester, count(*) AS unlinked, count(*) FILTER (WHERE known) AS time_mismatch,
+       count(*) - count(*) FILTER (WHERE known) AS title_unknown,
+       CAST(round(100.0 * count(*) FILTER (WHERE known) / count(*), 0) AS BIGINT) AS time_mismatch_pct
+FROM u GROUP BY ALL
+"""
+
+INSTRUCTOR_DELIVERY_SQL = f"""
+WITH {_base_ctes()},
+p AS (SELECT institute_name, semester, instructor_name, min(instructor_category) AS instructor_category,
+             count(*) FILTER (WHERE is_scheduled) AS scheduled,
+             count(DISTINCT course_title) FILTER (WHERE is_scheduled) AS courses,
+             count(*) FILTER (WHERE is_scheduled AND session_status = 'COMPLETED') AS completed
+      FROM D WHERE instructor_name IS NOT NULL GROUP BY ALL),
+c AS (SELECT institute_name, semester, round(100.0 * sum(completed) / nullif(sum(scheduled), 0), 1) AS campus_pct_completed
+      FROM p GROUP BY ALL)
+SELECT p.institute_name, p.semester, instructor_name, instructor_category, scheduled, courses, completed,
+       round(100.0 * completed / nullif(scheduled, 0), 0) AS pct_completed, campus_pct_completed
+FROM p JOIN c ON c.institute_name IS NOT DISTINCT FROM p.institute_name AND c.semester IS NOT DISTINCT FROM p.semester
+"""
