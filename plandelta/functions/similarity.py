@@ -13,7 +13,8 @@ from pyspark.sql.types import DoubleType
 
 
 def jaro(a: str, b: str) -> float:
-    """Jaro similarity: match window floor(max len / 2) - 1, half the transpositions."""
+    """Jaro similarity: match window floor(max len / 2) - 1, half the transpositions
+    (whole half: integer division, as common implementations count them)."""
     la, lb = len(a), len(b)
     if la == 0 and lb == 0:
         return 0.0
@@ -42,7 +43,8 @@ def jaro(a: str, b: str) -> float:
                 transpositions += 1
             j += 1
     m = float(matches)
-    return (m / la + m / lb + (m - transpositions / 2.0) / m) / 3.0
+    half = transpositions // 2
+    return (m / la + m / lb + (m - half) / m) / 3.0
 
 
 def jaro_winkler(a: str, b: str, prefix_scale: float = 0.1, max_prefix: int = 4, boost_threshold: float = 0.7) -> float:

@@ -99,3 +99,58 @@ def perf_by_course_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_id_resolution_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     x = ExportSet(spark, data_dir)
     return course_id_resolution_rate(x.performance, x.catalogue)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the rollups.
+
+def _perf_base_sql() -> str:
+    num = "TRY_CAST({} AS DOUBLE)"
+    cols = ", ".join(f"nullif(p.{c}, '') AS {c}" for c in [
+        "course_id", "num_sections", "students", "scheduled_mcq_practices", "mcq_attendance", "mcq_attendance_pct",
+        "total_mcq_questions", "mcq_attempts", "mcq_expected_attempts", "mcq_attempt_pct", "mcq_correct",
+        "mcq_accuracy_pct", "scheduled_coding_practices", "coding_attendance", "coding_attendance_pct",
+        "total_coding_problems", "coding_attempts", "coding_expected_attempts", "coding_attempt_pct",
+        "coding_completions", "coding_completion_pct"])
+    del num
+    return f"""
+    sp AS (SELECT DISTINCT c.institute_name, trim(regexp_replace(t.s, '\\s+', ' ', 'g')) AS spelling
+           FROM campuses c, unnest(string_split(coalesce(c.perf_names, ''), '|')) AS t(s)),
+    R AS (SELECT sp.institute_name, trim(regexp_replace(p.university, '\\s+', ' ', 'g')) AS university,
+                 trim(regexp_replace(p.semester, '\\s+', ' ', 'g')) AS semester,
+                 trim(regexp_replace(p.subject, '\\s+', ' ', 'g')) AS subject,
+                 trim(regexp_replace(p.section, '\\s+', ' ', 'g')) AS section, {cols}
+          FROM perf_export p JOIN sp ON sp.spelling = trim(regexp_replace(p.university, '\\s+', ' ', 'g'))
+          WHERE sp.spelling <> '')"""
+
+
+def _perf_sql(keys: list[str]) -> str:
+    k = ", ".join(keys)
+
+    def i(c: str) -> str:
+        return f"CAST(round(TRY_CAST({c} AS DOUBLE)) AS BIGINT)"
+
+    def d(c: str) -> str:
+        return f"TRY_CAST({c} AS DOUBLE)"
+
+    return f"""WITH {_perf_base_sql()}
+    SELECT {k}, max({i('students')}) AS students,
+           sum({i('scheduled_mcq_practices')}) AS scheduled_mcq, sum({i('mcq_attempts')}) AS mcq_attempts,
+           sum({i('mcq_expected_attempts')}) AS mcq_expected,
+           round(100.0 * sum({i('mcq_attempts')}) / nullif(sum({i('mcq_expected_attempts')}), 0), 1) AS mcq_attempt_pct,
+           round(100.0 * sum({i('mcq_correct')}) / nullif(sum({i('mcq_attempts')}), 0), 1) AS mcq_accuracy_pct,
+           round(sum({d('mcq_attendance_pct')} * {d('scheduled_mcq_practices')})
+                 / nullif(sum({d('scheduled_mcq_practices')}), 0), 1) AS mcq_attendance_pct,
+           sum({i('scheduled_coding_practices')}) AS scheduled_coding, sum({i('coding_attempts')}) AS coding_attempts,
+           sum({i('coding_expected_attempts')}) AS coding_expected,
+           round(100.0 * sum({i('coding_attempts')}) / nullif(sum({i('coding_expected_attempts')}), 0), 1) AS coding_attempt_pct,
+           sum({i('coding_completions')}) AS coding_completions,
+           round(100.0 * sum({i('coding_completions')}) / nullif(sum({i('coding_attempts')}), 0), 1) AS coding_completion_pct,
+           round(sum({d('coding_attendance_pct')} * {d('scheduled_coding_practices')})
+                 / nullif(sum({d('scheduled_coding_practices')}), 0), 1) AS coding_attendance_pct
+    FROM R GROUP BY {k}"""
+
+
+PERF_BY_SECTION_SQL = _perf_sql(GRAINS["section"])
+PERF_BY_COLLEGE_SQL = _perf_sql(GRAINS["college"])
+PERF_BY_SUBJECT_SQL = _perf_sql(GRAINS["subject"])
+PERF_BY_COURSE_SQL = _perf_sql(GRAINS["course"])

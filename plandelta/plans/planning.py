@@ -323,3 +323,123 @@ def plan_id_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planning_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning_calendar(ExportSet(spark, data_dir).delivery)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the plan products.
+
+def _plan_ctes() -> str:
+    from plandelta.plans.cleaners import (
+        CLEAN_COURSE_DELIVERY_SQL,
+        CLEAN_UNIT_SCHEDULE_SQL,
+        DESIGNED_COURSE_PLAN_SQL,
+        DESIGNED_SEQUENCE_SQL,
+    )
+    return (f"D AS ({CLEAN_COURSE_DELIVERY_SQL}), S AS ({CLEAN_UNIT_SCHEDULE_SQL}), "
+            f"C AS ({DESIGNED_COURSE_PLAN_SQL}), P AS ({DESIGNED_SEQUENCE_SQL})")
+
+
+_KEY_LOOSE_SQL = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+                  "lower(trim({0})), '[-:_]', ' ', 'g'), '\\s+iv$', '4'), '\\s+iii$', '3'), '\\s+ii$', '2'), "
+                  "'\\s+i$', '1'), '[^a-z0-9]', '', 'g')")
+
+DEVIATION_SQL = f"""
+WITH {_plan_ctes()},
+dp AS (SELECT P.university, c.institute_name, P.unit_id, min(P.course) AS course, min(P.planned_start) AS planned_start
+      FROM P JOIN campuses c ON c.code = P.university WHERE P.unit_id IS NOT NULL GROUP BY ALL),
+va AS (SELECT S.institute_name, S.unit_id, min(c.code) AS code, min(S.start_ts) AS actual_start
+      FROM S JOIN campuses c ON c.institute_name = S.institute_name AND c.designed_data_available = 'yes'
+      WHERE S.semester = 'Semester 1' GROUP BY ALL)
+SELECT coalesce(dp.university, va.code) AS university,
+       CASE WHEN dp.university IS NOT NULL THEN dp.institute_name ELSE va.institute_name END AS institute_name,
+       dp.course, CASE WHEN dp.university IS NOT NULL THEN dp.unit_id ELSE va.unit_id END AS unit_id,
+       dp.planned_start, va.actual_start, date_diff('day', dp.planned_start, CAST(va.actual_start AS DATE)) AS drift_days,
+       CASE WHEN dp.university IS NOT NULL AND va.institute_name IS NOT NULL THEN 'delivered'
+            WHEN dp.university IS NOT NULL THEN 'dropped' ELSE 'added' END AS status
+FROM dp FULL OUTER JOIN va ON dp.institute_name = va.institute_name AND dp.unit_id = va.unit_id
+"""
+
+COURSE_PLAN_VS_ACTUAL_SQL = f"""
+WITH {_plan_ctes()},
+plan AS (SELECT C.university, c.institute_name, C.course, {_KEY_LOOSE_SQL.format('C.course')} AS k,
+                C.sessions_count AS planned_sessions, C.session_hours AS planned_session_hours,
+                C.practice_hours AS planned_practice_hours, C.micro_assessment_hours AS planned_micro_hours,
+                C.planned_total_hours, C.start_timeline AS planned_start, C.end_timeline AS planned_end,
+                C.weeks_required AS planned_weeks
+         FROM C JOIN campuses c ON c.code = C.university WHERE NOT C.is_submodule),
+secs AS (SELECT institute_name, count(DISTINCT section_name) AS n_sections FROM D WHERE semester = 'Semester 1' GROUP BY 1),
+act AS (SELECT D.institute_name, D.course_title, min(c.code) AS code, {_KEY_LOOSE_SQL.format('D.course_title')} AS k,
+               any_value(s.n_sections) AS n_sections,
+               round(count(*) FILTER (WHERE session_type = 'LECTURE') / nullif(any_value(s.n_sections), 0), 1) AS lpp,
+               round(count(*) FILTER (WHERE session_type = 'PRACTICE') / nullif(any_value(s.n_sections), 0), 1) AS ppp,
+               round(count(*) FILTER (WHERE session_type = 'EXAM') / nullif(any_value(s.n_sections), 0), 1) AS epp,
+               CAST(min(start_ts) AS DATE) AS actual_start, CAST(max(start_ts) AS DATE) AS actual_end,
+               count(DISTINCT date_trunc('week', start_ts)) AS actual_weeks,
+               round(100.0 * count(*) FILTER (WHERE session_status = 'COMPLETED') / count(*), 0) AS pct_completed
+        FROM D JOIN campuses c ON c.institute_name = D.institute_name AND c.designed_data_available = 'yes'
+        LEFT JOIN secs s ON s.institute_name = D.institute_name
+        WHERE D.semester = 'Semester 1' AND D.is_scheduled GROUP BY D.institute_name, D.course_title)
+SELECT coalesce(plan.university, act.code) AS university, coalesce(plan.institute_name, act.institute_name) AS institute_name,
+       coalesce(plan.course, act.course_title) AS course,
+       CASE WHEN plan.university IS NULL THEN 'delivered_not_planned' WHEN act.institute_name IS NULL THEN 'planned_not_delivered'
+            ELSE 'both' END AS coverage,
+       planned_sessions, planned_session_hours, planned_practice_hours, planned_micro_hours, planned_total_hours,
+       planned_start, planned_end, planned_weeks, lpp AS actual_lectures_per_section, ppp AS actual_practice_per_section,
+       epp AS actual_exam_per_section, actual_start, actual_end, actual_weeks, pct_completed, n_sections,
+       date_diff('day', planned_start, actual_start) AS start_slip_days, lpp - planned_sessions AS session_gap
+FROM plan FULL OUTER JOIN act ON plan.institute_name = act.institute_name AND plan.k <> '' AND act.k <> ''
+     AND (starts_with(plan.k, act.k) OR starts_with(act.k, plan.k))
+WHERE coalesce(plan.university, act.code) IS NOT NULL
+"""
+
+BUDGET_UTILISATION_SQL = f"""
+WITH {_plan_ctes()}
+SELECT university, sum(planned_total_hours) AS planned_hours, round(100.0 * sum(planned_total_hours) / 495, 1) AS utilisation_pct,
+       max(weeks_required) AS max_weeks, max(weeks_required) < 15 AS under_planned_weeks,
+       sum(planned_total_hours) / 15 AS weekly_load, sum(planned_total_hours) / 15 > 33 AS over_weekly_ceiling,
+       sum(planned_total_hours) > 495 AS over_budget
+FROM C WHERE NOT is_submodule GROUP BY university
+"""
+
+SUBMODULE_ROLLUP_SQL = f"""
+WITH {_plan_ctes()}
+SELECT university, count(*) FILTER (WHERE NOT is_submodule) AS courses, count(*) FILTER (WHERE is_submodule) AS submodule_rows,
+       sum(planned_total_hours) FILTER (WHERE NOT is_submodule) AS planned_hours,
+       sum(planned_total_hours) AS hours_with_submodules,
+       sum(coalesce(sessions_count, 0)) FILTER (WHERE NOT is_submodule) AS planned_sessions
+FROM C GROUP BY university
+"""
+
+PLANNING_CALENDAR_SQL = f"""
+WITH {_plan_ctes()},
+g AS (SELECT institute_name, semester, CAST(date_trunc('week', min(start_ts)) AS DATE) AS first_week,
+             CAST(date_trunc('week', max(start_ts)) AS DATE) AS last_week,
+             count(DISTINCT date_trunc('week', start_ts)) AS instructional_weeks
+      FROM D WHERE is_scheduled GROUP BY ALL)
+SELECT institute_name, semester, first_week, last_week, date_diff('day', first_week, last_week) // 7 + 1 AS available_weeks,
+       date_diff('day', first_week, last_week) // 7 + 1 - instructional_weeks AS break_weeks, instructional_weeks,
+       instructional_weeks >= 15 AS meets_minimum
+FROM g
+"""
+
+PLAN_ID_COVERAGE_SQL = f"""
+WITH dev AS ({DEVIATION_SQL})
+SELECT university, count(*) FILTER (WHERE status = 'delivered') AS delivered, count(*) FILTER (WHERE status = 'dropped') AS dropped,
+       count(*) FILTER (WHERE status = 'added' AND unit_id IS NOT NULL) AS added,
+       round(100.0 * count(*) FILTER (WHERE status = 'delivered')
+             / nullif(count(*) FILTER (WHERE status = 'delivered') + count(*) FILTER (WHERE status = 'added' AND unit_id IS NOT NULL), 0), 1)
+         AS coverage_pct
+FROM dev GROUP BY university
+"""
+
+REVISED_HOURS_SQL = f"""
+WITH cpa AS ({COURSE_PLAN_VS_ACTUAL_SQL})
+SELECT university, institute_name, course, coverage,
+       round(actual_lectures_per_section * CASE WHEN coverage = 'delivered_not_planned' THEN 1.0
+             ELSE planned_session_hours / nullif(planned_sessions, 0) END) AS revised_session_hours,
+       round(actual_practice_per_section * CASE WHEN coverage = 'delivered_not_planned' THEN 1.0
+             ELSE planned_practice_hours / nullif(planned_sessions, 0) END) AS revised_practice_hours,
+       round(actual_exam_per_section * CASE WHEN coverage = 'delivered_not_planned' THEN 1.0
+             ELSE planned_micro_hours / nullif(planned_sessions, 0) END) AS revised_micro_hours,
+       coverage = 'delivered_not_planned' AS assumed
+FROM cpa WHERE coverage IN ('both', 'delivered_not_planned')
+"""
