@@ -305,3 +305,69 @@ def subject_content_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     x = ExportSet(spark, data_dir)
     return content_gap(x.content, x.schedule, x.subject_tags)
+
+
+def tag_rules_from_sheet(subject_tags: DataFrame) -> DataFrame:
+    """Ordered name rules (priority, pattern, tag) derived from the subject sheet:
+    a title whose spaced key contains a subject's key gets that subject.
+    Longer (more specific) patterns come first."""
+    tags = (subject_tags.where(F.col("subject_tag").isNotNull())
+            .select(crosswalk_key("subject_tag").alias("pattern"), F.col("subject_tag").alias("tag"))
+            .where(F.length("pattern") >= 4)
+            .groupBy("pattern").agg(F.min("tag").alias("tag")))
+    w = Window.orderBy(F.length("pattern").desc(), "pattern")
+    return tags.select(F.row_number().over(w).alias("priority"), "pattern", "tag")
+
+
+def apply_tag_rules(titles: DataFrame, title_col: str, rules: DataFrame) -> DataFrame:
+    """First matching rule (lowest priority number) per title; NULL tag when none matches.
+
+    Rules are a bounded list, broadcast after a size check; each distinct title
+    key is tested against them and reduced with min_by, so no pairs are kept.
+    """
+    keys = titles.select(crosswalk_key(title_col).alias("_key")).distinct()
+    r = bounded_broadcast(rules.select("priority", "pattern", "tag"), 10_000)
+    hits = (keys.join(r, keys["_key"].contains(r["pattern"]), "left")
+            .groupBy("_key").agg(F.min_by("tag", "priority").alias("_tag")))
+    return titles.withColumn("_key", crosswalk_key(title_col)).join(hits, "_key", "left").drop("_key")
+
+
+def subject_tags_supplement_build(subject_tags: DataFrame, delivery: DataFrame, course_plan: DataFrame,
+                                  campuses: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Tag delivered and planned course names the subject sheet misses.
+
+    Candidates are curriculum course titles delivered at campuses present in
+    the sheet plus planned course names (as Semester 1). Names the sheet
+    already lists (same spaced key, or same strict course key) are skipped;
+    the rest get the first matching name rule. One row per (campus, semester,
+    name): ``status`` 'tagged' with the tag, or 'unmapped' (a leftover to report).
+    """
+    rules = rules if rules is not None else tag_rules_from_sheet(subject_tags)
+    sheet = subject_tags.select("institute_name", "institute_id", "university_short").groupBy("institute_name").agg(
+        F.min("institute_id").alias("institute_id"), F.min("university_short").alias("university_short"))
+    delivered = (delivery.where(is_curriculum("course_title"))
+                 .select("institute_name", "semester", F.col("course_title").alias("university_course")))
+    codes = bounded_broadcast(campuses.select(F.col("code").alias("university"), "institute_name"))
+    planned = (course_plan.where(~F.col("is_submodule")).join(codes, "university")
+               .select("institute_name", F.lit("Semester 1").alias("semester"), F.col("course").alias("university_course")))
+    cand = (delivered.unionByName(planned).groupBy("institute_name", "semester", "university_course")
+            .agg(F.count(F.lit(1)).alias("sessions"))
+            .join(sheet, "institute_name"))
+    listed = subject_tags.select("institute_name", crosswalk_key("university_course").alias("_norm")).distinct()
+    listed_keys = subject_tags.select("institute_name", course_key("university_course").alias("_ck")).distinct()
+    cand = (cand.withColumn("_norm", crosswalk_key("university_course"))
+            .join(listed, ["institute_name", "_norm"], "left_anti")
+            .withColumn("_ck", course_key("university_course"))
+            .join(listed_keys, ["institute_name", "_ck"], "left_anti"))
+    first = Window.partitionBy("institute_name", "semester", "_norm").orderBy("university_course")
+    cand = cand.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+    tagged = apply_tag_rules(cand, "university_course", rules)
+    return tagged.select(
+        "semester", "institute_id", "university_short", "institute_name", "university_course",
+        F.col("_tag").alias("subject_tag"), F.lit("").alias("course_id"), F.lit("").alias("credits"), "sessions",
+        F.when(F.col("_tag").isNotNull(), "tagged").otherwise("unmapped").alias("status"))
+
+
+def subject_tags_supplement_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = ExportSet(spark, data_dir)
+    return subject_tags_supplement_build(x.subject_tags, x.delivery, x.course_plan, x.campuses)
