@@ -371,3 +371,130 @@ def subject_tags_supplement_build(subject_tags: DataFrame, delivery: DataFrame,
 def subject_tags_supplement_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     x = ExportSet(spark, data_dir)
     return subject_tags_supplement_build(x.subject_tags, x.delivery, x.course_plan, x.campuses)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the catalogue and content jobs.
+
+_STRIP_SQL = "trim(replace(regexp_replace(coalesce({0}, ''), '<[^>]*>', ' ', 'g'), '&nbsp;', ' '))"
+_JSON_TEXT_SQL = ("CASE WHEN starts_with(trim({0}), '[') AND json_valid(trim({0})) AND json_type(trim({0})) = 'ARRAY' "
+                  "THEN array_to_string(list_transform(json_extract_string(trim({0}), '$[*].content'), lambda e: trim(e)), ' | ') "
+                  "ELSE '' END")
+
+CONTENT_BUILD_SQL = f"""
+SELECT course_id, course_title, topic_name, unit_id, unit_name,
+       CASE object_type WHEN 'READING' THEN 'reading' WHEN 'QUESTION' THEN 'objective' WHEN 'CODING' THEN 'coding'
+                        ELSE 'editorial' END AS kind,
+       question_id, question_type, difficulty, {_STRIP_SQL.format('content')} AS text,
+       {_JSON_TEXT_SQL.format('options')} AS options_text,
+       CASE WHEN starts_with(trim(answer), '[') THEN {_JSON_TEXT_SQL.format('answer')} ELSE coalesce(trim(answer), '') END
+         AS answer_text,
+       CASE WHEN starts_with(trim(answer_explanation), '{{''')
+                 AND regexp_matches(trim(answer_explanation), '^\\{{''content'': ''(.*?)''[,}}]')
+            THEN {_STRIP_SQL.format("regexp_extract(trim(answer_explanation), '^\\{''content'': ''(.*?)''[,}]', 1)")}
+            ELSE {_STRIP_SQL.format('answer_explanation')} END AS explanation,
+       CASE WHEN starts_with(trim(test_cases), '[') AND json_valid(trim(test_cases)) AND json_type(trim(test_cases)) = 'ARRAY'
+            THEN CAST(json_array_length(trim(test_cases)) AS INTEGER) END AS test_case_count
+FROM content_items WHERE object_type IN ('READING', 'QUESTION', 'CODING', 'EDITORIAL')
+"""
+
+CONTENT_ALL_SQL = f"""
+WITH K AS ({CONTENT_BUILD_SQL})
+SELECT course_title AS course, kind, unit_id, 'catalogue' AS source FROM K WHERE kind IN ('reading', 'objective', 'coding')
+UNION ALL
+SELECT c.course_title, 'editorial', c.unit_id, 'catalogue' FROM K e JOIN K c ON c.question_id = e.question_id
+WHERE e.kind = 'editorial' AND c.kind = 'coding'
+"""
+
+CONTENT_INVENTORY_SQL = f"""
+WITH A AS ({CONTENT_ALL_SQL})
+SELECT course, count(*) FILTER (WHERE kind = 'reading') AS reading, count(*) FILTER (WHERE kind = 'objective') AS objective,
+       count(*) FILTER (WHERE kind = 'coding') AS coding, count(*) FILTER (WHERE kind = 'editorial') AS editorial,
+       count(*) AS total
+FROM A GROUP BY course
+"""
+
+COURSE_CATALOGUE_SQL = """
+WITH t AS (
+  SELECT row_no, coalesce(stack, '') AS stack, coalesce(course_title, '') AS course_title,
+         coalesce(course_outcome, '') AS course_outcome, coalesce(course_ids, '') AS course_ids,
+         coalesce(prereq_course_ids, '') AS prereq_course_ids, coalesce(course_contents, '') AS course_contents,
+         coalesce(session_mastery_taxonomy, '') AS session_mastery_taxonomy
+  FROM catalogue_rows),
+f AS (
+  SELECT *, coalesce(last_value(CASE WHEN trim(stack) <> '' THEN trim(stack) END IGNORE NULLS)
+                     OVER (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), '') AS fstack,
+         list_filter(list_transform(regexp_split_to_array(course_ids, '[;\\r\\n]'), lambda e: trim(e)), lambda e: e <> '') AS ids
+  FROM t),
+loaded AS (
+  SELECT DISTINCT f.row_no FROM f, unnest(f.ids) AS u(id) JOIN (SELECT DISTINCT course_id FROM content_items) c
+  ON c.course_id = u.id)
+SELECT f.row_no, fstack AS stack, trim(course_title) AS course_title, trim(course_outcome) AS course_outcome,
+       array_to_string(ids, '; ') AS course_ids, regexp_replace(trim(prereq_course_ids), '\\r?\\n', '; ', 'g') AS prereq_course_ids,
+       CASE WHEN trim(course_contents) <> '' THEN 'yes' ELSE 'no' END AS content_in_catalogue,
+       CASE WHEN trim(session_mastery_taxonomy) <> '' THEN 'yes' ELSE 'no' END AS has_taxonomy,
+       CASE WHEN loaded.row_no IS NOT NULL THEN 'loaded' WHEN trim(course_contents) <> '' THEN 'not-ingested'
+            ELSE 'no-content' END AS ingest_status
+FROM f LEFT JOIN loaded ON loaded.row_no = f.row_no
+WHERE trim(course_title) <> ''
+"""
+
+CONTENT_BY_COURSE_SQL = f"""
+WITH CAT AS ({COURSE_CATALOGUE_SQL}), K AS ({CONTENT_BUILD_SQL}),
+ids AS (SELECT DISTINCT row_no, course_title, trim(u.id) AS id FROM CAT, unnest(string_split(course_ids, ';')) AS u(id)
+        WHERE trim(u.id) <> '')
+SELECT ids.row_no, ids.course_title, count(*) FILTER (WHERE kind = 'reading') AS reading,
+       count(*) FILTER (WHERE kind = 'objective') AS objective, count(*) FILTER (WHERE kind = 'coding') AS coding
+FROM ids JOIN K ON K.course_id = ids.id GROUP BY ids.row_no, ids.course_title
+"""
+
+_LOOSE = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+          "lower(trim({0})), '[-:_]', ' ', 'g'), '\\s+iv$', '4'), '\\s+iii$', '3'), '\\s+ii$', '2'), "
+          "'\\s+i$', '1'), '[^a-z0-9]', '', 'g')")
+_STRICT = "regexp_replace(" + _LOOSE + ", '1$', '')"
+
+COURSE_KEYS_SQL = f"""
+WITH t AS (SELECT course_title AS title FROM delivery_export UNION SELECT university_course FROM subject_tags
+           UNION SELECT course FROM plan_courses UNION SELECT course_title FROM catalogue_rows)
+SELECT title, {_LOOSE.format('title')} AS course_key_loose, {_STRICT.format('title')} AS course_key
+FROM t WHERE title IS NOT NULL
+"""
+
+NOISE_TITLE_FILTER_SQL = """
+SELECT DISTINCT course_title,
+       NOT (lower(course_title) LIKE '%assessment%' OR lower(course_title) LIKE '%test your%'
+            OR lower(course_title) LIKE '%test based%' OR lower(course_title) LIKE '%induction%'
+            OR lower(course_title) LIKE '%orientation%' OR lower(course_title) LIKE '%foreign language%') AS is_curriculum
+FROM delivery_export WHERE course_title IS NOT NULL
+"""
+
+SUBJECT_CONTENT_SQL = f"""
+WITH K AS ({CONTENT_BUILD_SQL}),
+ch AS (SELECT * FROM (
+         SELECT institute_name, semester, subject_tag, university_course AS local_name, credits,
+                CASE WHEN coalesce(trim(course_id), '') <> '' THEN course_id END AS course_id,
+                row_number() OVER (PARTITION BY institute_name, semester, subject_tag
+                                   ORDER BY CASE WHEN coalesce(trim(course_id), '') <> '' THEN 0 ELSE 1 END,
+                                            university_course NULLS FIRST, credits NULLS FIRST,
+                                            course_id NULLS FIRST) AS rn
+         FROM subject_tags WHERE subject_tag IS NOT NULL) WHERE rn = 1),
+cnt AS (SELECT course_id, count(*) FILTER (WHERE kind = 'reading') AS reading,
+               count(*) FILTER (WHERE kind = 'objective') AS objective, count(*) FILTER (WHERE kind = 'coding') AS coding
+        FROM K WHERE course_id IS NOT NULL GROUP BY course_id)
+SELECT institute_name, semester, subject_tag, local_name, ch.course_id, credits,
+       coalesce(reading, 0) AS reading, coalesce(objective, 0) AS objective, coalesce(coding, 0) AS coding
+FROM ch LEFT JOIN cnt ON cnt.course_id = ch.course_id
+"""
+
+CONTENT_GAP_SQL = f"""
+WITH K AS ({CONTENT_BUILD_SQL}),
+S AS (SELECT nullif(unit_id, '') AS unit_id FROM unit_export WHERE coalesce(trim(session_id), '') <> ''),
+ku AS (SELECT DISTINCT unit_id FROM K WHERE unit_id IS NOT NULL),
+su AS (SELECT DISTINCT unit_id FROM S WHERE unit_id IS NOT NULL),
+kk AS (SELECT DISTINCT {_STRICT.format('course_title')} AS ck FROM K WHERE course_title IS NOT NULL)
+SELECT 'unit_never_scheduled' AS gap_type, unit_id AS item FROM ku WHERE unit_id NOT IN (SELECT unit_id FROM su)
+UNION ALL
+SELECT 'unit_without_content', unit_id FROM su WHERE unit_id NOT IN (SELECT unit_id FROM ku)
+UNION ALL
+SELECT DISTINCT 'subject_without_content', subject_tag FROM subject_tags
+WHERE subject_tag IS NOT NULL AND {_STRICT.format('subject_tag')} NOT IN (SELECT ck FROM kk)
+"""
