@@ -305,6 +305,11 @@ def student_performance_build_job(spark: SparkSession, data_dir: str) -> DataFra
     return ExportSet(spark, data_dir).performance
 
 
+def performance_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = ExportSet(spark, data_dir)
+    return unmapped_performance_spellings(x.perf_export, x.campuses)
+
+
 def issues_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExportSet(spark, data_dir).issues
 

@@ -211,3 +211,52 @@ def issue_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations(ExportSet(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the checks.
+
+def _dss_ctes() -> str:
+    from plandelta.plans.cleaners import CLEAN_COURSE_DELIVERY_SQL, CLEAN_UNIT_SCHEDULE_SQL, DESIGNED_SEQUENCE_SQL
+    return f"D AS ({CLEAN_COURSE_DELIVERY_SQL}), S AS ({CLEAN_UNIT_SCHEDULE_SQL}), P AS ({DESIGNED_SEQUENCE_SQL})"
+
+
+DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "
+    f"AS distinct_rows, (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated"
+    for t in RAW_TABLES)
+
+RANGE_CHECKS_SQL = f"""
+WITH {_dss_ctes()}
+SELECT 'unit_start_window' AS check_name, count(*) AS checked,
+       count(*) FILTER (WHERE start_ts < TIMESTAMP '2024-01-01' OR start_ts >= TIMESTAMP '2027-01-01') AS bad
+FROM S WHERE start_ts IS NOT NULL
+UNION ALL
+SELECT 'delivery_start_window', count(*),
+       count(*) FILTER (WHERE start_ts < TIMESTAMP '2024-01-01' OR start_ts >= TIMESTAMP '2027-01-01') FROM D WHERE is_scheduled
+UNION ALL
+SELECT 'planned_start_window', count(*),
+       count(*) FILTER (WHERE planned_start < DATE '2024-01-01' OR planned_start > DATE '2027-12-31')
+FROM P WHERE planned_start IS NOT NULL
+UNION ALL
+SELECT 'delivery_end_before_start', count(*), count(*) FILTER (WHERE end_ts < start_ts)
+FROM D WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
+UNION ALL
+SELECT 'unit_end_before_start', count(*), count(*) FILTER (WHERE end_ts < start_ts)
+FROM S WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
+"""
+
+RECONCILE_LOSSLESS_SQL = f"""
+WITH {_dss_ctes()},
+src AS (SELECT * FROM delivery_export WHERE coalesce(trim(institute_name), '') <> '')
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (SELECT count(*) FROM src WHERE coalesce({c}, '') <> '') AS source_cells, "
+    f"(SELECT count(*) FROM D WHERE coalesce({c}, '') <> '') AS target_cells, "
+    f"(SELECT coalesce(sum(length({c})), 0) FROM src WHERE coalesce({c}, '') <> '') AS source_chars, "
+    f"(SELECT coalesce(sum(length({c})), 0) FROM D WHERE coalesce({c}, '') <> '') AS target_chars"
+    for c in COPIED_DELIVERY_COLUMNS)
+
+ISSUE_HEATMAP_SQL = """
+SELECT primary_layer, category, CAST(date_trunc('month', logged_at) AS DATE) AS month, count(DISTINCT issue_id) AS issues,
+       count(DISTINCT issue_id) FILTER (WHERE status IS NULL OR lower(trim(status)) <> 'closed') AS open_issues
+FROM issue_log GROUP BY ALL
+"""

@@ -57,8 +57,9 @@ def rule_lecture_practice_gap(delivery: DataFrame, max_gap_hours: float = 30.0)
     w = (Window.partitionBy("institute_name", "section_name", "course_title")
          .orderBy(F.col("start_ts").desc(), F.col("_p").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    t = e.withColumn("_p", is_practice).withColumn(
-        "next_practice", F.min(F.when(F.col("_p") == 1, F.col("start_ts"))).over(w))
+    # a practice of an unknown (NULL) course is the same course as nothing
+    practice_ts = F.when((F.col("_p") == 1) & F.col("course_title").isNotNull(), F.col("start_ts"))
+    t = e.withColumn("_p", is_practice).withColumn("next_practice", F.min(practice_ts).over(w))
     lec = t.where(F.col("_p") == 0)
     gap = hours_between("start_ts", "next_practice")
     return lec.select("institute_name", "section_name", "course_title", F.col("start_ts").alias("lecture_start"),
@@ -173,3 +174,65 @@ def rule_prerequisite_order_job(spark: SparkSession, data_dir: str) -> DataFrame
     x = ExportSet(spark, data_dir)
     crosswalk = course_crosswalk_build(x.catalogue, x.delivery_export, x.content_items)
     return rule_prerequisite_order(x.delivery, x.catalogue, crosswalk)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the rules.
+
+def _entries_cte() -> str:
+    from plandelta.plans.cleaners import CLEAN_COURSE_DELIVERY_SQL
+    return (f"D AS ({CLEAN_COURSE_DELIVERY_SQL}), E AS (SELECT DISTINCT institute_name, section_name, course_title, "
+            "session_type, start_ts FROM D WHERE is_scheduled AND section_name IS NOT NULL)")
+
+
+RULE_CONSECUTIVE_LECTURES_SQL = f"""
+WITH {_entries_cte()},
+nx AS (SELECT *, lead(start_ts) OVER (PARTITION BY institute_name, section_name ORDER BY start_ts) AS nxt
+       FROM (SELECT DISTINCT institute_name, section_name, start_ts FROM E))
+SELECT a.institute_name, a.section_name, a.course_title, a.session_type, a.start_ts AS first_start, b.start_ts AS second_start
+FROM E a JOIN nx ON nx.institute_name = a.institute_name AND nx.section_name = a.section_name AND nx.start_ts = a.start_ts
+JOIN E b ON b.institute_name = a.institute_name AND b.section_name = a.section_name AND b.start_ts = nx.nxt
+        AND b.course_title = a.course_title AND b.session_type = a.session_type
+WHERE a.session_type IN ('LECTURE', 'QUIZ') AND CAST(a.start_ts AS DATE) = CAST(b.start_ts AS DATE)
+"""
+
+RULE_LECTURE_PRACTICE_GAP_SQL = f"""
+WITH {_entries_cte()},
+g AS (SELECT l.institute_name, l.section_name, l.course_title, l.start_ts AS lecture_start, min(p.start_ts) AS next_practice
+      FROM E l LEFT JOIN E p ON p.session_type = 'PRACTICE' AND p.institute_name = l.institute_name
+           AND p.section_name = l.section_name AND p.course_title = l.course_title AND p.start_ts >= l.start_ts
+      WHERE l.session_type = 'LECTURE' GROUP BY ALL)
+SELECT *, epoch(next_practice - lecture_start) / 3600.0 AS gap_hours,
+       coalesce(epoch(next_practice - lecture_start) / 3600.0 <= 30, false) AS within_30h
+FROM g
+"""
+
+RULE_EXAM_REVISION_SQL = f"""
+WITH {_entries_cte()}
+SELECT x.institute_name, x.section_name, x.course_title, x.start_ts AS exam_start, s.session_type, s.start_ts AS session_start
+FROM E x JOIN E s ON s.institute_name = x.institute_name AND s.section_name = x.section_name AND s.course_title = x.course_title
+WHERE x.session_type = 'EXAM' AND s.session_type IN ('LECTURE', 'PRACTICE')
+  AND s.start_ts < x.start_ts AND s.start_ts >= x.start_ts - INTERVAL 2 DAY
+"""
+
+RULE_UNIFORM_PACING_SQL = f"""
+WITH {_entries_cte()},
+wk AS (SELECT institute_name, section_name, semester, CAST(date_trunc('week', start_ts) AS DATE) AS week_start, count(*) AS n
+       FROM D WHERE is_scheduled AND section_name IS NOT NULL GROUP BY ALL),
+sp AS (SELECT institute_name, section_name, semester, min(week_start) AS f, max(week_start) AS l, sum(n) AS total,
+              max(n) AS peak FROM wk GROUP BY ALL),
+cal AS (SELECT sp.*, CAST(unnest(generate_series(f, l, INTERVAL 7 DAY)) AS DATE) AS week_start FROM sp)
+SELECT cal.institute_name, cal.section_name, cal.semester, cal.week_start, coalesce(wk.n, 0) AS sessions,
+       total / ((l - f) // 7 + 1) AS mean_sessions, peak / (total / ((l - f) // 7 + 1)) AS peak_ratio,
+       coalesce(wk.n, 0) < 0.5 * (total / ((l - f) // 7 + 1)) AS collapse
+FROM cal LEFT JOIN wk ON wk.institute_name = cal.institute_name AND wk.section_name = cal.section_name
+     AND wk.semester IS NOT DISTINCT FROM cal.semester AND wk.week_start = cal.week_start
+"""
+
+EXAM_CADENCE_SQL = f"""
+WITH {_entries_cte()}
+SELECT institute_name, section_name, semester, count(*) AS exam_sessions,
+       count(DISTINCT date_trunc('week', start_ts)) AS exam_weeks,
+       sum(epoch(end_ts - start_ts) / 3600.0) FILTER (WHERE end_ts IS NOT NULL) AS exam_hours,
+       sum(epoch(end_ts - start_ts) / 3600.0) FILTER (WHERE end_ts IS NOT NULL) <= 75 AS within_reserve
+FROM D WHERE is_scheduled AND session_type = 'EXAM' AND section_name IS NOT NULL GROUP BY ALL
+"""
