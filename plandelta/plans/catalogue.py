@@ -310,17 +310,17 @@ def content_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_rules_from_sheet(subject_tags: DataFrame) -> DataFrame:
     """Ordered name rules (priority, pattern, tag) derived from the subject sheet:
     a title whose spaced key contains a subject's key gets that subject.
-    Longer (more specific) patterns come first."""
+    Longer (more specific) patterns come first: priority = (-length, pattern)."""
     tags = (subject_tags.where(F.col("subject_tag").isNotNull())
             .select(crosswalk_key("subject_tag").alias("pattern"), F.col("subject_tag").alias("tag"))
             .where(F.length("pattern") >= 4)
             .groupBy("pattern").agg(F.min("tag").alias("tag")))
-    w = Window.orderBy(F.length("pattern").desc(), "pattern")
-    return tags.select(F.row_number().over(w).alias("priority"), "pattern", "tag")
+    return tags.select(F.struct((-F.length("pattern")).alias("len"), F.col("pattern").alias("p")).alias("priority"),
+                       "pattern", "tag")
 
 
 def apply_tag_rules(titles: DataFrame, title_col: str, rules: DataFrame) -> DataFrame:
-    """First matching rule (lowest priority number) per title; NULL tag when none matches.
+    """First matching rule (smallest priority) per title; NULL tag when none matches.
 
     Rules are a bounded list, broadcast after a size check; each distinct title
     key is tested against them and reduced with min_by, so no pairs are kept.

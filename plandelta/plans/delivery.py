@@ -116,25 +116,32 @@ def college_summary(delivery: DataFrame, schedule: DataFrame, feedback: DataFram
 
 
 def academic_plan_derived(delivery: DataFrame) -> DataFrame:
-    """Plan-like metrics derived from delivery per campus, semester and curriculum course."""
-    cohort = (delivery.groupBy("institute_name", "semester")
-              .agg(F.countDistinct("section_name").alias("_sections"),
-                   F.to_date(F.min("start_ts")).alias("_cohort_start"))
-              .where(F.col("_cohort_start").isNotNull()))
-    courses = (delivery.where(is_curriculum("course_title"))
-               .groupBy("institute_name", "semester", "course_title")
-               .agg(F.count_if(F.col("is_scheduled") & (F.col("session_type") == "LECTURE")).alias("_lectures"),
-                    F.count_if("is_scheduled").alias("scheduled_sessions"),
-                    F.count_if(F.col("session_status") == "COMPLETED").alias("_completed"),
-                    F.countDistinct(week_start("start_ts")).alias("teaching_weeks"),
-                    F.to_date(F.min("start_ts")).alias("first_session"),
-                    F.to_date(F.max("start_ts")).alias("last_session")))
-    j = join_null_safe(courses, cohort, ["institute_name", "semester"])
-    return j.select(
+    """Plan-like metrics derived from delivery per campus, semester and curriculum course.
+
+    One scan and one shuffle: grouping sets compute the course level and the
+    campus-semester level (distinct sections, cohort start) together; a window
+    over each campus-semester's course rows (bounded by its course list) hands
+    the cohort values to its courses.
+    """
+    keys = ["institute_name", "semester", "course_title"]
+    g = (delivery.groupingSets([keys, keys[:2]], *keys)
+         .agg(F.grouping_id().alias("_gid"),
+              F.countDistinct("section_name").alias("_sections"),
+              F.min("start_ts").alias("_min"), F.max("start_ts").alias("_max"),
+              F.count_if(F.col("is_scheduled") & (F.col("session_type") == "LECTURE")).alias("_lectures"),
+              F.count_if("is_scheduled").alias("scheduled_sessions"),
+              F.count_if(F.col("session_status") == "COMPLETED").alias("_completed"),
+              F.countDistinct(week_start("start_ts")).alias("teaching_weeks")))
+    cohort = Window.partitionBy("institute_name", "semester")
+    g = (g.withColumn("_cohort_sections", F.max(F.when(F.col("_gid") == 1, F.col("_sections"))).over(cohort))
+         .withColumn("_cohort_start", F.to_date(F.max(F.when(F.col("_gid") == 1, F.col("_min"))).over(cohort))))
+    courses = g.where((F.col("_gid") == 0) & is_curriculum("course_title") & F.col("_cohort_start").isNotNull())
+    return courses.select(
         "institute_name", "semester", "course_title",
-        ratio("_lectures", "_sections", 1.0, 1).alias("sessions_per_section"),
-        "scheduled_sessions", "teaching_weeks", "first_session", "last_session",
-        F.datediff("first_session", "_cohort_start").cast("bigint").alias("start_slip_days"),
+        ratio("_lectures", "_cohort_sections", 1.0, 1).alias("sessions_per_section"),
+        "scheduled_sessions", "teaching_weeks",
+        F.to_date("_min").alias("first_session"), F.to_date("_max").alias("last_session"),
+        F.datediff(F.to_date("_min"), "_cohort_start").cast("bigint").alias("start_slip_days"),
         pct("_completed", "scheduled_sessions", 0).alias("pct_completed"),
     )
 
@@ -219,12 +226,12 @@ def instructor_delivery(delivery: DataFrame) -> DataFrame:
                 F.count_if("is_scheduled").alias("scheduled"),
                 F.countDistinct(F.when(F.col("is_scheduled"), F.col("course_title"))).alias("courses"),
                 F.count_if(done).alias("completed")))
-    campus = (per.groupBy("institute_name", "semester")
-              .agg(pct(F.sum("completed"), F.sum("scheduled"), 1).alias("campus_pct_completed")))
-    j = join_null_safe(per, campus, ["institute_name", "semester"])
-    return j.select("institute_name", "semester", "instructor_name", "instructor_category",
-                    "scheduled", "courses", "completed", pct("completed", "scheduled", 0).alias("pct_completed"),
-                    "campus_pct_completed")
+    # campus totals over the instructors of a campus and semester (a bounded list)
+    campus = Window.partitionBy("institute_name", "semester")
+    return per.select("institute_name", "semester", "instructor_name", "instructor_category",
+                      "scheduled", "courses", "completed", pct("completed", "scheduled", 0).alias("pct_completed"),
+                      pct(F.sum("completed").over(campus), F.sum("scheduled").over(campus), 1)
+                      .alias("campus_pct_completed"))
 
 
 def _band(p):
@@ -303,16 +310,23 @@ def rating_quantiles(feedback: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def instructor_weekly_load(delivery: DataFrame) -> DataFrame:
-    """Per instructor and week: distinct sessions, campuses and teaching hours."""
+    """Per instructor and week: distinct sessions, campuses and teaching hours.
+
+    Sessions are first reduced to distinct (start, section, course) with
+    their campuses (a set bounded by the campus list); exploding that set
+    once per session lets one aggregation count sessions and hours on the
+    first element and distinct campuses over all of them.
+    """
     d = (delivery.where(F.col("is_scheduled") & F.col("instructor_name").isNotNull())
          .withColumn("week_start", week_start("start_ts")))
     sessions = (d.groupBy("instructor_name", "week_start", "start_ts", "section_name", "course_title")
-                .agg(F.max(F.coalesce(hours_between("start_ts", "end_ts"), F.lit(0.0))).alias("_h"))
-                .groupBy("instructor_name", "week_start")
-                .agg(F.count(F.lit(1)).alias("sessions"), F.sum("_h").alias("hours")))
-    campuses = d.groupBy("instructor_name", "week_start").agg(F.countDistinct("institute_name").alias("campuses"))
-    return sessions.join(campuses, ["instructor_name", "week_start"]).select(
-        "instructor_name", "week_start", "sessions", "campuses", "hours")
+                .agg(F.max(F.coalesce(hours_between("start_ts", "end_ts"), F.lit(0.0))).alias("_h"),
+                     F.collect_set("institute_name").alias("_campuses")))
+    spread = sessions.select("instructor_name", "week_start", "_h", F.posexplode("_campuses").alias("_pos", "_campus"))
+    first = F.col("_pos") == 0
+    return (spread.groupBy("instructor_name", "week_start")
+            .agg(F.count_if(first).alias("sessions"), F.countDistinct("_campus").alias("campuses"),
+                 F.sum(F.when(first, F.col("_h"))).alias("hours")))
 
 
 # Entry points --------------------------------------------------------------
@@ -364,8 +378,10 @@ def instructor_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alignment_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard reads the bridged table three times, so it is materialised
+    once (one bridge join) instead of being recomputed per branch."""
     x = ExportSet(spark, data_dir)
-    return alignment_scorecard(x.link, x.subject_tags, x.feedback)
+    return alignment_scorecard(materialise(x.link, "session_link"), x.subject_tags, x.feedback)
 
 
 def unmapped_courses_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,3 +535,67 @@ SELECT p.institute_name, p.semester, instructor_name, instructor_category, sched
        round(100.0 * completed / nullif(scheduled, 0), 0) AS pct_completed, campus_pct_completed
 FROM p JOIN c ON c.institute_name IS NOT DISTINCT FROM p.institute_name AND c.semester IS NOT DISTINCT FROM p.semester
 """
+
+INSTRUCTOR_WEEKLY_LOAD_SQL = f"""
+WITH {_base_ctes()},
+x AS (SELECT * FROM D WHERE is_scheduled AND instructor_name IS NOT NULL),
+ws AS (SELECT instructor_name, CAST(date_trunc('week', start_ts) AS DATE) AS week_start, start_ts, section_name, course_title,
+             max(coalesce(epoch(end_ts - start_ts) / 3600.0, 0)) AS h
+      FROM x GROUP BY ALL)
+SELECT ws.instructor_name, ws.week_start, count(*) AS sessions, any_value(c.campuses) AS campuses, sum(h) AS hours
+FROM ws JOIN (SELECT instructor_name, CAST(date_trunc('week', start_ts) AS DATE) AS week_start,
+                    count(DISTINCT institute_name) AS campuses FROM x GROUP BY ALL) c
+     ON c.instructor_name = ws.instructor_name AND c.week_start = ws.week_start
+GROUP BY ws.instructor_name, ws.week_start
+"""
+
+_CK_SQL = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+           "lower(trim({0})), '[-:_]', ' ', 'g'), '\\s+iv$', '4'), '\\s+iii$', '3'), '\\s+ii$', '2'), "
+           "'\\s+i$', '1'), '[^a-z0-9]', '', 'g'), '1$', '')")
+_CURRICULUM_SQL = ("({0} IS NOT NULL AND NOT (lower({0}) LIKE '%assessment%' OR lower({0}) LIKE '%test your%' "
+                   "OR lower({0}) LIKE '%test based%' OR lower({0}) LIKE '%induction%' "
+                   "OR lower({0}) LIKE '%orientation%' OR lower({0}) LIKE '%foreign language%'))")
+
+UNMAPPED_COURSES_SQL = f"""
+WITH {_base_ctes()},
+t AS (SELECT DISTINCT institute_name, semester, {_CK_SQL.format('university_course')} AS ck FROM subject_tags
+      WHERE subject_tag IS NOT NULL)
+SELECT D.institute_name, D.course_title AS university_course, D.semester, count(*) AS sessions, NULL AS subject_tag
+FROM D WHERE D.semester IN ('Semester 1', 'Semester 2') AND {_CURRICULUM_SQL.format('D.course_title')}
+  AND NOT EXISTS (SELECT 1 FROM t WHERE t.institute_name = D.institute_name AND t.semester = D.semester
+                  AND t.ck = {_CK_SQL.format('D.course_title')})
+GROUP BY ALL
+"""
+
+ALIGNMENT_SCORECARD_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE},
+g AS (SELECT DISTINCT institute_name, semester FROM L),
+b AS (SELECT institute_name, semester, count(*) FILTER (WHERE is_scheduled) AS sched,
+             count(*) FILTER (WHERE is_scheduled AND linked) AS lnk,
+             count(*) FILTER (WHERE is_scheduled AND instructor_name IS NOT NULL) AS ins FROM L GROUP BY ALL),
+tg AS (SELECT DISTINCT institute_name, semester, {_CK_SQL.format('university_course')} AS ck FROM subject_tags),
+ti AS (SELECT DISTINCT institute_name, semester, course_title FROM L WHERE {_CURRICULUM_SQL.format('course_title')}),
+tc AS (SELECT ti.institute_name, ti.semester, count(*) AS den,
+              count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tg WHERE tg.institute_name = ti.institute_name
+                   AND tg.semester = ti.semester AND tg.ck = {_CK_SQL.format('ti.course_title')})) AS num
+       FROM ti GROUP BY ALL),
+ss AS (SELECT DISTINCT institute_name, semester, session_id FROM L WHERE is_scheduled AND linked),
+sf AS (SELECT ss.institute_name, ss.semester, count(*) AS den,
+              count(*) FILTER (WHERE EXISTS (SELECT 1 FROM F WHERE F.institute_name = ss.institute_name
+                   AND F.session_id = ss.session_id)) AS num FROM ss GROUP BY ALL),
+u AS (
+  SELECT g.institute_name, g.semester, 'course_tag' AS link, coalesce(tc.num, 0) AS numerator, coalesce(tc.den, 0) AS denominator
+  FROM g LEFT JOIN tc ON tc.institute_name IS NOT DISTINCT FROM g.institute_name AND tc.semester IS NOT DISTINCT FROM g.semester
+  UNION ALL
+  SELECT institute_name, semester, 'session_schedule', lnk, sched FROM b
+  UNION ALL
+  SELECT institute_name, semester, 'session_instructor', ins, sched FROM b
+  UNION ALL
+  SELECT g.institute_name, g.semester, 'session_feedback', coalesce(sf.num, 0), coalesce(sf.den, 0)
+  FROM g LEFT JOIN sf ON sf.institute_name IS NOT DISTINCT FROM g.institute_name AND sf.semester IS NOT DISTINCT FROM g.semester)
+SELECT institute_name, semester, link, numerator, denominator,
+       CAST(coalesce(round(100.0 * numerator / nullif(denominator, 0)), 0) AS BIGINT) AS pct,
+       CASE WHEN coalesce(round(100.0 * numerator / nullif(denominator, 0)), 0) >= 80 THEN 'green'
+            WHEN coalesce(round(100.0 * numerator / nullif(denominator, 0)), 0) >= 50 THEN 'amber' ELSE 'red' END AS band
+FROM u
+"""

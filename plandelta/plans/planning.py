@@ -15,6 +15,7 @@ from plandelta.functions.numbers import num, pct, ratio
 from plandelta.functions.similarity import jaro_winkler_udf
 from plandelta.functions.text import course_key, course_key_loose, title_join_key
 from plandelta.operators.joins import bounded_broadcast, prefix_pairs
+from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
 
 # Planning standards: semester hour budget, minimum instructional weeks and
@@ -93,34 +94,30 @@ def course_plan_vs_actual(course_plan: DataFrame, delivery: DataFrame, campuses:
                 pct(F.count_if(F.col("session_status") == "COMPLETED"), F.count(F.lit(1)), 0).alias("pct_completed"))
            .join(secs, "institute_name", "left")
            .select("institute_name", "course_title", "_a_code", course_key_loose("course_title").alias("_ak"),
+                   course_key_loose("course_title").alias("_ak_act"),
                    ratio("_lec", "n_sections", 1.0, 1).alias("actual_lectures_per_section"),
                    ratio("_pra", "n_sections", 1.0, 1).alias("actual_practice_per_section"),
                    ratio("_exa", "n_sections", 1.0, 1).alias("actual_exam_per_section"),
                    "actual_start", "actual_end", "actual_weeks", "pct_completed", "n_sections"))
 
+    # the delivery aggregate is read by the pair search and by the join: write it once
+    act = materialise(act, "plan_vs_actual_act")
     pairs = prefix_pairs(plan.where(F.col("_pk") != ""), act.where(F.col("_ak") != ""),
                          ["institute_name"], "_pk", "_ak")
-    both = plan.join(pairs, ["institute_name", "_pk"]).join(act, ["institute_name", "_ak"])
-    plan_only = plan.join(pairs.select("institute_name", "_pk").distinct(), ["institute_name", "_pk"], "left_anti")
-    act_only = act.join(pairs.select("institute_name", "_ak").distinct(), ["institute_name", "_ak"], "left_anti")
-
-    def shape(df: DataFrame, coverage: str, has_plan: bool, has_act: bool) -> DataFrame:
-        cols = [
-            (F.col("university") if has_plan else F.col("_a_code")).alias("university"),
-            "institute_name",
-            (F.col("course") if has_plan else F.col("course_title")).alias("course"),
-            F.lit(coverage).alias("coverage"),
-        ]
-        cols += [F.col(c) if has_plan else F.lit(None).cast(t).alias(c) for c, t in zip(
-            PLAN_COLUMNS, ["double"] * 5 + ["date", "date", "double"])]
-        cols += [F.col(c) if has_act else F.lit(None).cast(t).alias(c) for c, t in zip(
-            ACT_COLUMNS, ["double"] * 3 + ["date", "date", "bigint", "double", "bigint"])]
-        return df.select(*cols)
-
-    out = (shape(both, "both", True, True)
-           .unionByName(shape(plan_only, "planned_not_delivered", True, False))
-           .unionByName(shape(act_only, "delivered_not_planned", False, True))
-           .where(F.col("university").isNotNull()))
+    # plan rows with their matching keys (or none), then a full outer join to the
+    # delivery rows on the matched key: matched pairs, plan-only and delivery-only rows
+    j = (plan.join(pairs, ["institute_name", "_pk"], "left")
+         .withColumn("_p", F.lit(True))
+         .join(act.drop("_ak").withColumnRenamed("institute_name", "_a_inst").withColumn("_a", F.lit(True)),
+               (F.col("institute_name") == F.col("_a_inst")) & (F.col("_ak") == F.col("_ak_act")), "full_outer"))
+    has_p, has_a = F.col("_p").isNotNull(), F.col("_a").isNotNull()
+    coverage = F.when(has_p & has_a, "both").when(has_p, "planned_not_delivered").otherwise("delivered_not_planned")
+    out = j.select(
+        F.when(has_p, F.col("university")).otherwise(F.col("_a_code")).alias("university"),
+        F.when(has_p, F.col("institute_name")).otherwise(F.col("_a_inst")).alias("institute_name"),
+        F.when(has_p, F.col("course")).otherwise(F.col("course_title")).alias("course"),
+        coverage.alias("coverage"), *PLAN_COLUMNS, *ACT_COLUMNS,
+    ).where(F.col("university").isNotNull())
     return out.select("*", days_between("planned_start", "actual_start").alias("start_slip_days"),
                       (F.col("actual_lectures_per_section") - F.col("planned_sessions")).alias("session_gap"))
 

@@ -17,6 +17,7 @@ from plandelta.functions.dates import hours_between, week_start
 from plandelta.functions.text import crosswalk_key, split_list
 from plandelta.operators.joins import bounded_broadcast, join_null_safe
 from plandelta.plans.catalogue import catalogue_ids, course_crosswalk_build
+from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
 
 # Assessment hours reserved per section and semester: skill assessments plus module quizzes.
@@ -31,18 +32,23 @@ def section_entries(delivery: DataFrame) -> DataFrame:
 
 
 def rule_consecutive_lectures(delivery: DataFrame) -> DataFrame:
-    """Back-to-back lectures (or quizzes) of one course in a section on one day."""
+    """Back-to-back lectures (or quizzes) of one course in a section on one day.
+
+    One pass over the section timetable: ``dense_rank`` numbers the distinct
+    start times of a section; within (section, course, type) the next entry is
+    back-to-back when its start rank is the very next one (nothing of the
+    section starts in between). Both windows share the section partitioning.
+    """
     e = section_entries(delivery)
-    w = Window.partitionBy("institute_name", "section_name").orderBy("start_ts")
-    nxt = (e.select("institute_name", "section_name", "start_ts").distinct()
-           .withColumn("_next", F.lead("start_ts").over(w)))
-    first = (e.where(F.col("session_type").isin("LECTURE", "QUIZ"))
-             .join(nxt, ["institute_name", "section_name", "start_ts"])
-             .where(F.col("_next").isNotNull() & (F.to_date("start_ts") == F.to_date("_next"))))
-    second = e.select("institute_name", "section_name", "course_title", "session_type", F.col("start_ts").alias("_next"))
-    pairs = first.join(second, ["institute_name", "section_name", "course_title", "session_type", "_next"])
-    return pairs.select("institute_name", "section_name", "course_title", "session_type",
-                        F.col("start_ts").alias("first_start"), F.col("_next").alias("second_start"))
+    by_section = Window.partitionBy("institute_name", "section_name").orderBy("start_ts")
+    by_course = Window.partitionBy("institute_name", "section_name", "course_title", "session_type").orderBy("start_ts")
+    ranked = e.withColumn("_r", F.dense_rank().over(by_section))
+    nxt = (ranked.withColumn("_next", F.lead("start_ts").over(by_course))
+           .withColumn("_next_r", F.lead("_r").over(by_course)))
+    hit = (F.col("session_type").isin("LECTURE", "QUIZ") & F.col("course_title").isNotNull()
+           & (F.col("_next_r") == F.col("_r") + 1) & (F.to_date("start_ts") == F.to_date("_next")))
+    return nxt.where(hit).select("institute_name", "section_name", "course_title", "session_type",
+                                 F.col("start_ts").alias("first_start"), F.col("_next").alias("second_start"))
 
 
 def rule_lecture_practice_gap(delivery: DataFrame, max_gap_hours: float = 30.0) -> DataFrame:
@@ -70,45 +76,43 @@ def rule_lecture_practice_gap(delivery: DataFrame, max_gap_hours: float = 30.0)
 def rule_uniform_pacing(delivery: DataFrame, collapse_ratio: float = 0.5) -> DataFrame:
     """Weekly load per section and semester over every calendar week of its span.
 
-    Weekly counts are aggregated first; the span statistics (weeks, mean,
-    peak) come from one more aggregation, and only the week calendar of each
-    section is generated (bounded by its date span).
+    Weekly counts are aggregated first; each section's weeks (bounded by its
+    calendar span) are gathered into one week -> count map with the span
+    statistics, then the full calendar is generated and looked up: a single
+    pass, empty weeks included as 0.
     """
     keys = ["institute_name", "section_name", "semester"]
     weekly = (delivery.where(F.col("is_scheduled") & F.col("section_name").isNotNull())
               .groupBy(*keys, week_start("start_ts").alias("week_start")).agg(F.count(F.lit(1)).alias("sessions")))
     span = (weekly.groupBy(*keys)
             .agg(F.min("week_start").alias("_first"), F.max("week_start").alias("_last"),
-                 F.sum("sessions").alias("_total"), F.max("sessions").alias("_peak")))
-    n_weeks = F.datediff("_last", "_first") / 7 + 1
-    span = span.select(*keys, (F.col("_total") / n_weeks).alias("mean_sessions"),
-                       (F.col("_peak") / (F.col("_total") / n_weeks)).alias("peak_ratio"),
-                       F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    j = join_null_safe(span, weekly, [*keys, "week_start"], "left")
-    sessions = F.coalesce("sessions", F.lit(0)).cast("bigint")
-    return j.select(*keys, "week_start", sessions.alias("sessions"), "mean_sessions", "peak_ratio",
-                    (sessions < F.lit(collapse_ratio) * F.col("mean_sessions")).alias("collapse"))
+                 F.sum("sessions").alias("_total"), F.max("sessions").alias("_peak"),
+                 F.map_from_entries(F.collect_list(F.struct("week_start", "sessions"))).alias("_weeks")))
+    mean = F.col("_total") / (F.datediff("_last", "_first") / 7 + 1)
+    cal = span.select(*keys, mean.alias("mean_sessions"), (F.col("_peak") / mean).alias("peak_ratio"), "_weeks",
+                      F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    sessions = F.coalesce(F.try_element_at("_weeks", F.col("week_start")), F.lit(0)).cast("bigint")
+    return cal.select(*keys, "week_start", sessions.alias("sessions"), "mean_sessions", "peak_ratio",
+                      (sessions < F.lit(collapse_ratio) * F.col("mean_sessions")).alias("collapse"))
 
 
 def rule_exam_revision(delivery: DataFrame, revision_days: int = 2) -> DataFrame:
     """Lectures or practices in the ``revision_days`` before an exam of the same course and section.
 
-    Each exam is expanded to the calendar days its window touches and joined
-    to sessions on (campus, section, course, day), then the exact window is
-    applied: a bucketed range join, no all-pairs comparison.
+    For every session, a range window over its (campus, section, course)
+    timetable gathers the exams starting within the next ``revision_days``
+    (exclusive of the session's own start): only actual matches are produced,
+    never all pairs of the course.
     """
-    e = section_entries(delivery)
-    keys = ["institute_name", "section_name", "course_title"]
-    exams = e.where(F.col("session_type") == "EXAM").select(*keys, F.col("start_ts").alias("exam_start"))
-    window_start = F.timestamp_add("DAY", F.lit(-revision_days), F.col("exam_start"))
-    exams = exams.select("*", F.explode(F.sequence(F.to_date(window_start), F.to_date("exam_start"))).alias("_day"))
-    sessions = (e.where(F.col("session_type").isin("LECTURE", "PRACTICE"))
-                .select(*keys, "session_type", F.col("start_ts").alias("session_start"),
-                        F.to_date("start_ts").alias("_day")))
-    j = exams.join(sessions, [*keys, "_day"]).where(
-        (F.col("session_start") < F.col("exam_start"))
-        & (F.col("session_start") >= F.timestamp_add("DAY", F.lit(-revision_days), F.col("exam_start"))))
-    return j.select(*keys, "exam_start", "session_type", "session_start")
+    e = section_entries(delivery).where(F.col("course_title").isNotNull())
+    secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("start_ts"))
+    w = (Window.partitionBy("institute_name", "section_name", "course_title").orderBy("_secs")
+         .rangeBetween(1, revision_days * 86400))
+    exams_ahead = F.collect_list(F.when(F.col("session_type") == "EXAM", F.col("start_ts"))).over(w)
+    t = e.withColumn("_secs", secs).withColumn("_exams", exams_ahead)
+    s = t.where(F.col("session_type").isin("LECTURE", "PRACTICE"))
+    return s.select("institute_name", "section_name", "course_title", F.explode("_exams").alias("exam_start"),
+                    "session_type", F.col("start_ts").alias("session_start"))
 
 
 def exam_cadence(delivery: DataFrame, reserve_hours: float = RESERVED_ASSESSMENT_HOURS) -> DataFrame:
@@ -140,6 +144,8 @@ def rule_prerequisite_order(delivery: DataFrame, catalogue: DataFrame, crosswalk
          .agg(F.min("start_ts").alias("_first"), F.max("start_ts").alias("_last")))
     per_title = (d.join(xw, "_k").groupBy("institute_name", "section_name", "title")
                  .agg(F.min("_first").alias("course_start"), F.max("_last").alias("prerequisite_end")))
+    # both sides of the requirement pair read this aggregate: write it once
+    per_title = materialise(per_title, "prerequisite_order_titles")
     pairs = bounded_broadcast(prerequisite_pairs(catalogue))
     b = per_title.select("institute_name", "section_name", F.col("title").alias("course"), "course_start").join(pairs, "course")
     a = per_title.select("institute_name", "section_name", F.col("title").alias("prerequisite"), "prerequisite_end")

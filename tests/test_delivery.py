@@ -18,6 +18,9 @@ CASES = [
     ("link_rate_check", delivery.link_rate_check_job, delivery.LINK_RATE_CHECK_SQL),
     ("unlinked_diagnosis", delivery.unlinked_diagnosis_job, delivery.UNLINKED_DIAGNOSIS_SQL),
     ("instructor_delivery", delivery.instructor_delivery_job, delivery.INSTRUCTOR_DELIVERY_SQL),
+    ("instructor_weekly_load", delivery.instructor_weekly_load_job, delivery.INSTRUCTOR_WEEKLY_LOAD_SQL),
+    ("unmapped_courses_report", delivery.unmapped_courses_report_job, delivery.UNMAPPED_COURSES_SQL),
+    ("alignment_scorecard", delivery.alignment_scorecard_job, delivery.ALIGNMENT_SCORECARD_SQL),
 ]
 
 
