@@ -32,25 +32,34 @@ def serial_text_to_ts(c) -> Column:
     return serial_to_ts(col_of(c).try_cast("double"))
 
 
+def is_decimal_text(c) -> Column:
+    """Digits with at most one '.', spaces around allowed (cheap character test, no regex)."""
+    t = F.trim(col_of(c))
+    only_digits_dots = F.translate(t, "0123456789.", "") == ""
+    return (t != "") & only_digits_dots & t.try_cast("double").isNotNull()
+
+
 def text_ts(c) -> Column:
     """'d MMM yyyy, HH:mm:ss' with English abbreviations ('Sept' read as 'Sep')."""
     c = col_of(c)
+    parts = F.split(F.trim(c), r"[ ,:]+")
+
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _TEXT_TS, i)
+        return F.try_element_at(parts, F.lit(i + 1))
 
-    mon = F.lower(part(2))
+    mon = F.lower(part(1))
     mon = F.when(mon == "sept", F.lit("sep")).otherwise(mon)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon)
     ts = F.try_make_timestamp_ntz(
-        part(3).cast("int"), month.cast("int"), part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(16,6)"))
+        part(2).try_cast("int"), month.cast("int"), part(0).try_cast("int"),
+        part(3).try_cast("int"), part(4).try_cast("int"), part(5).try_cast("decimal(16,6)"))
     return F.when(c.rlike(_TEXT_TS) & (month > 0), ts)
 
 
 def mixed_ts(c) -> Column:
     """Serial number or formatted text to a timestamp; anything else ('-') NULL."""
     c = col_of(c)
-    return F.when(c.rlike(_DECIMAL), serial_text_to_ts(c)).otherwise(text_ts(c))
+    return F.when(is_decimal_text(c), serial_text_to_ts(c)).otherwise(text_ts(c))
 
 
 def serial_or_iso_date(c, low: float = 30000.0, high: float = 60000.0) -> Column:

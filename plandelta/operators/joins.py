@@ -14,16 +14,24 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Size verdicts per logical plan (semantic hash) within this process. A stale
+# verdict can only change the join strategy, never the result.
+_VERDICTS: dict[tuple[int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast-hint ``df`` when it has at most ``max_rows`` rows.
 
-    The check runs one small job (``limit(max_rows + 1).count()``); a larger
-    side is returned unchanged and joins by shuffle (AQE may still convert it
-    at run time from measured sizes).
+    The check runs one small job (``limit(max_rows + 1).count()``), once per
+    distinct plan; a larger side is returned unchanged and joins by shuffle
+    (AQE may still convert it at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _VERDICTS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _VERDICTS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def prefixes(key: Column, min_len: int = 1) -> Column:

@@ -30,9 +30,60 @@ RAW_TABLES = (
 )
 
 
+def _text(*names: str) -> list[tuple[str, str]]:
+    return [(n, "string") for n in names]
+
+
+# Declared layouts of the raw exports: text as exported, typed only where the
+# export itself is typed. Declaring them skips schema inference on every read.
+RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
+    "campuses": _text("code", "institute_name", "designed_data_available", "prod_unit_id_coverage", "perf_names"),
+    "catalogue_rows": [("row_no", "bigint")] + _text(
+        "stack", "course_title", "course_outcome", "course_ids", "prereq_course_ids", "course_contents",
+        "session_mastery_taxonomy"),
+    "subject_tags": _text("semester", "institute_id", "university_short", "institute_name", "university_course",
+                          "subject_tag", "course_id", "credits"),
+    "plan_courses": _text("university", "course", "sessions_count", "session_hours", "practice_hours",
+                          "micro_assessment_hours", "start_timeline", "end_timeline", "weeks_required", "is_submodule"),
+    "plan_units": _text("university", "course", "topic", "unit_id", "week", "planned_start", "session_name", "type",
+                        "sheet") + [("seq", "bigint")],
+    "content_items": _text("course_id", "course_title", "topic_name", "unit_id", "unit_name", "object_type",
+                           "question_id", "question_type", "difficulty", "content", "short_text", "answer",
+                           "answer_explanation", "options", "test_cases"),
+    "delivery_export": _text("institute_name", "batch_name", "section_name", "semester_title", "course_title",
+                             "session_title", "session_type", "session_status", "instructor_name",
+                             "instructor_category", "week_count", "week_status", "session_start", "session_end"),
+    "unit_export": _text("institute_name", "batch_section_name", "derived_semester_title", "session_id",
+                         "session_title", "session_type", "unit_id", "resource_type", "session_start_datetime",
+                         "session_end_datetime"),
+    "feedback_scores": _text("institute_name", "session_id", "session_title", "unit_ids", "total_feedbacks",
+                             "session_understanding_rating", "teaching_quality_rating"),
+    "feedback_comments": _text("institute_name", "session_id", "session_title", "unit_ids", "positive_feedbacks",
+                               "neutral_feedbacks", "negative_feedbacks"),
+    "perf_export": _text("university", "semester", "subject", "course_id", "course_name", "batch", "section",
+                         "num_sections", "students", "scheduled_mcq_practices", "mcq_attendance", "mcq_attendance_pct",
+                         "total_mcq_questions", "mcq_attempts", "mcq_expected_attempts", "mcq_attempt_pct",
+                         "mcq_correct", "mcq_accuracy_pct", "scheduled_coding_practices", "coding_attendance",
+                         "coding_attendance_pct", "total_coding_problems", "coding_attempts",
+                         "coding_expected_attempts", "coding_attempt_pct", "coding_completions",
+                         "coding_completion_pct"),
+    "issue_log": [("issue_id", "bigint")] + _text(
+        "universities_raw", "primary_layer", "category", "rca_group_category", "issue_title", "rca_description",
+        "solutioning_direction", "status") + [("logged_at", "timestamp_ntz")],
+}
+
+
+def raw_schema_ddl(name: str) -> str:
+    return ", ".join(f"{c} {t}" for c, t in RAW_SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One export table by name from a folder of Parquet files."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One export table by name from a folder of Parquet files (declared layout
+    for the known exports, the file's own schema otherwise)."""
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(raw_schema_ddl(name))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
@@ -68,9 +119,13 @@ class ExportSet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """One raw table; the same DataFrame is returned for repeated reads in a job."""
+        if name not in self._raw:
+            self._raw[name] = read_table(self.spark, self.data_dir, name)
+        return self._raw[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
