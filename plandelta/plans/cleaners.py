@@ -459,3 +459,43 @@ SELECT p.university, course, topic, unit_id, week,
        session_name, type, sheet, seq
 FROM p LEFT JOIN s ON p.university = s.university
 """
+
+SESSION_CATALOGUE_SQL = """
+SELECT DISTINCT session_id, nullif(session_title, '') AS session_title, nullif(session_type, '') AS session_type,
+       nullif(unit_id, '') AS unit_id, nullif(resource_type, '') AS resource_type
+FROM unit_export WHERE coalesce(trim(session_id), '') <> ''
+"""
+
+DELIVERED_SECTIONS_SQL = f"""
+WITH S AS ({CLEAN_UNIT_SCHEDULE_SQL})
+SELECT institute_name, semester, session_id, unit_id, session_type, start_ts, trim(p.piece) AS section
+FROM S, unnest(string_split(coalesce(batch_section_name, ''), ',')) AS p(piece)
+WHERE trim(p.piece) <> ''
+"""
+
+STUDENT_PERFORMANCE_SQL = """
+WITH sp AS (SELECT DISTINCT c.institute_name, trim(regexp_replace(t.s, '\\s+', ' ', 'g')) AS spelling
+            FROM campuses c, unnest(string_split(coalesce(c.perf_names, ''), '|')) AS t(s))
+SELECT sp.institute_name, trim(regexp_replace(p.university, '\\s+', ' ', 'g')) AS university,
+       trim(regexp_replace(p.semester, '\\s+', ' ', 'g')) AS semester,
+       trim(regexp_replace(p.subject, '\\s+', ' ', 'g')) AS subject, nullif(p.course_id, '') AS course_id,
+       trim(regexp_replace(p.batch, '\\s+', ' ', 'g')) AS batch, trim(regexp_replace(p.section, '\\s+', ' ', 'g')) AS section,
+       nullif(num_sections, '') AS num_sections, nullif(students, '') AS students,
+       nullif(scheduled_mcq_practices, '') AS scheduled_mcq_practices, nullif(mcq_attendance, '') AS mcq_attendance,
+       nullif(mcq_attendance_pct, '') AS mcq_attendance_pct, nullif(total_mcq_questions, '') AS total_mcq_questions,
+       nullif(mcq_attempts, '') AS mcq_attempts, nullif(mcq_expected_attempts, '') AS mcq_expected_attempts,
+       nullif(mcq_attempt_pct, '') AS mcq_attempt_pct, nullif(mcq_correct, '') AS mcq_correct,
+       nullif(mcq_accuracy_pct, '') AS mcq_accuracy_pct, nullif(scheduled_coding_practices, '') AS scheduled_coding_practices,
+       nullif(coding_attendance, '') AS coding_attendance, nullif(coding_attendance_pct, '') AS coding_attendance_pct,
+       nullif(total_coding_problems, '') AS total_coding_problems, nullif(coding_attempts, '') AS coding_attempts,
+       nullif(coding_expected_attempts, '') AS coding_expected_attempts, nullif(coding_attempt_pct, '') AS coding_attempt_pct,
+       nullif(coding_completions, '') AS coding_completions, nullif(coding_completion_pct, '') AS coding_completion_pct
+FROM perf_export p JOIN sp ON sp.spelling = trim(regexp_replace(p.university, '\\s+', ' ', 'g')) AND sp.spelling <> ''
+"""
+
+UNKNOWN_CODE_REPORT_SQL = """
+SELECT trim(p.piece) AS code, count(DISTINCT issue_id) AS issues
+FROM issue_log, unnest(string_split(coalesce(universities_raw, ''), ',')) AS p(piece)
+WHERE trim(p.piece) <> '' AND upper(trim(p.piece)) NOT IN (SELECT upper(code) FROM campuses)
+GROUP BY 1
+"""

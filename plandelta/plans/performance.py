@@ -154,3 +154,14 @@ PERF_BY_SECTION_SQL = _perf_sql(GRAINS["section"])
 PERF_BY_COLLEGE_SQL = _perf_sql(GRAINS["college"])
 PERF_BY_SUBJECT_SQL = _perf_sql(GRAINS["subject"])
 PERF_BY_COURSE_SQL = _perf_sql(GRAINS["course"])
+
+COURSE_ID_RESOLUTION_SQL = f"""
+WITH {_perf_base_sql()},
+cat AS (SELECT DISTINCT replace(lower(trim(u.id)), '-', '') AS id
+        FROM catalogue_rows, unnest(regexp_split_to_array(coalesce(course_ids, ''), '[;\\r\\n]')) AS u(id)
+        WHERE trim(u.id) <> '' AND coalesce(trim(course_title), '') <> ''),
+ids AS (SELECT DISTINCT replace(lower(course_id), '-', '') AS id FROM R WHERE course_id IS NOT NULL)
+SELECT count(*) AS distinct_ids, count(*) FILTER (WHERE id IN (SELECT id FROM cat)) AS resolved,
+       round(100.0 * count(*) FILTER (WHERE id IN (SELECT id FROM cat)) / nullif(count(*), 0), 1) AS pct_resolved
+FROM ids
+"""

@@ -440,3 +440,38 @@ SELECT university, institute_name, course, coverage,
        coverage = 'delivered_not_planned' AS assumed
 FROM cpa WHERE coverage IN ('both', 'delivered_not_planned')
 """
+
+def _feedback_sql() -> str:
+    from plandelta.plans.cleaners import SESSION_FEEDBACK_SQL
+    return SESSION_FEEDBACK_SQL
+
+
+FUZZY_TITLE_MATCH_SQL = f"""
+WITH {_plan_ctes()},
+plan AS (SELECT DISTINCT C.university, C.course, c.institute_name FROM C JOIN campuses c ON c.code = C.university
+         WHERE NOT C.is_submodule),
+cand AS (SELECT DISTINCT institute_name, course_title FROM D WHERE semester = 'Semester 1' AND course_title IS NOT NULL),
+sc AS (SELECT plan.university, plan.course, cand.course_title,
+              jaro_winkler_similarity(lower(trim(plan.course)), lower(trim(cand.course_title))) AS s
+       FROM plan JOIN cand ON cand.institute_name = plan.institute_name),
+best AS (SELECT university, course, arg_min(course_title, (-s, course_title)) AS best_title, max(s) AS score
+         FROM sc GROUP BY ALL)
+SELECT plan.university, plan.course, best.best_title, best.score, coalesce(best.score >= 0.90, false) AS accepted
+FROM (SELECT DISTINCT university, course FROM plan) plan LEFT JOIN best USING (university, course)
+"""
+
+PLANNING_OR_DELIVERY_SQL = f"""
+WITH {_plan_ctes()}, F AS ({_feedback_sql()}), cpa AS ({COURSE_PLAN_VS_ACTUAL_SQL}),
+j AS (SELECT P.university, P.course, F.session_id, F.session_understanding_rating, F.teaching_quality_rating
+      FROM F JOIN P ON P.unit_id = F.unit_ids JOIN campuses c ON c.code = P.university AND c.institute_name = F.institute_name
+      WHERE P.unit_id IS NOT NULL),
+g AS (SELECT university, course, count(DISTINCT session_id) AS rated,
+             round(avg(TRY_CAST(session_understanding_rating AS DOUBLE)), 2) AS understanding,
+             round(avg(TRY_CAST(teaching_quality_rating AS DOUBLE)), 2) AS teaching
+      FROM j GROUP BY ALL HAVING count(DISTINCT session_id) >= 3),
+sl AS (SELECT university, course, max(start_slip_days) AS slip FROM cpa GROUP BY ALL)
+SELECT g.university, g.course, rated, understanding, teaching, slip,
+       CASE WHEN coalesce(understanding < 4, false) OR coalesce(teaching < 4, false) THEN 'delivery'
+            WHEN coalesce(slip > 7, false) THEN 'planning' ELSE 'neither' END AS label
+FROM g LEFT JOIN sl ON sl.university = g.university AND sl.course = g.course
+"""
