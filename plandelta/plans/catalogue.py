@@ -498,3 +498,30 @@ UNION ALL
 SELECT DISTINCT 'subject_without_content', subject_tag FROM subject_tags
 WHERE subject_tag IS NOT NULL AND {_STRICT.format('subject_tag')} NOT IN (SELECT ck FROM kk)
 """
+
+_CKEY_SQL = ("regexp_replace(trim(regexp_replace(trim(lower(trim({0}))), '[^a-z0-9]+', ' ', 'g')), "
+             "'\\badvance\\b', 'advanced', 'g')")
+
+COURSE_CROSSWALK_SQL = f"""
+WITH CAT AS ({COURSE_CATALOGUE_SQL}),
+km AS (SELECT * FROM (SELECT {_CKEY_SQL.format('course_title')} AS k, row_no, course_title, stack,
+                             row_number() OVER (PARTITION BY {_CKEY_SQL.format('course_title')} ORDER BY row_no) AS rn
+                      FROM CAT) WHERE rn = 1),
+lay AS (SELECT 'catalogue' AS layer, trim(course_title) AS t FROM CAT
+        UNION ALL SELECT 'delivered', trim(course_title) FROM delivery_export
+        UNION ALL SELECT 'content', trim(course_title) FROM content_items),
+keyed AS (SELECT layer, {_CKEY_SQL.format('t')} AS k, min(t) AS raw_title FROM lay WHERE t <> '' GROUP BY ALL),
+part AS (SELECT keyed.layer, keyed.k, arg_min(km.course_title, km.row_no) AS title, arg_min(km.stack, km.row_no) AS stack
+         FROM keyed JOIN km ON length(keyed.k) >= 6 AND length(km.k) >= 6
+              AND (contains(km.k, keyed.k) OR contains(keyed.k, km.k))
+         WHERE keyed.layer <> 'catalogue' AND keyed.k NOT IN (SELECT k FROM km) GROUP BY ALL)
+SELECT keyed.layer, keyed.raw_title, keyed.k AS course_key,
+       CASE WHEN keyed.layer = 'catalogue' THEN 'self' WHEN km.k IS NOT NULL THEN 'exact'
+            WHEN part.k IS NOT NULL THEN 'partial' ELSE 'unmapped' END AS match_status,
+       CASE WHEN km.k IS NOT NULL THEN km.course_title WHEN keyed.layer = 'catalogue' THEN NULL
+            ELSE coalesce(part.title, '') END AS catalogue_course_title,
+       CASE WHEN km.k IS NOT NULL THEN km.stack WHEN keyed.layer = 'catalogue' THEN NULL
+            ELSE coalesce(part.stack, '') END AS stack
+FROM keyed LEFT JOIN km ON km.k = keyed.k
+LEFT JOIN part ON part.layer = keyed.layer AND part.k = keyed.k
+"""

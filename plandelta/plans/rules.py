@@ -242,3 +242,29 @@ SELECT institute_name, section_name, semester, count(*) AS exam_sessions,
        sum(epoch(end_ts - start_ts) / 3600.0) FILTER (WHERE end_ts IS NOT NULL) <= 75 AS within_reserve
 FROM D WHERE is_scheduled AND session_type = 'EXAM' AND section_name IS NOT NULL GROUP BY ALL
 """
+
+
+def _crosswalk_sql() -> str:
+    from plandelta.plans.catalogue import COURSE_CATALOGUE_SQL, COURSE_CROSSWALK_SQL
+    return f"CAT AS ({COURSE_CATALOGUE_SQL}), X AS ({COURSE_CROSSWALK_SQL})"
+
+
+RULE_PREREQUISITE_ORDER_SQL = f"""
+WITH {_entries_cte()}, {_crosswalk_sql()},
+ids AS (SELECT DISTINCT course_title, trim(u.id) AS id FROM CAT, unnest(string_split(course_ids, ';')) AS u(id)
+        WHERE trim(u.id) <> ''),
+needs AS (SELECT DISTINCT course_title, trim(u.id) AS id FROM CAT, unnest(string_split(prereq_course_ids, ';')) AS u(id)
+          WHERE trim(u.id) <> ''),
+pairs AS (SELECT DISTINCT n.course_title AS course, i.course_title AS prerequisite FROM needs n JOIN ids i ON i.id = n.id
+          WHERE n.course_title <> i.course_title),
+dt AS (SELECT D.institute_name, D.section_name, X.catalogue_course_title AS title, min(D.start_ts) AS f, max(D.start_ts) AS l
+       FROM D JOIN X ON X.layer = 'delivered' AND X.match_status IN ('exact', 'partial')
+            AND X.course_key = regexp_replace(trim(regexp_replace(trim(lower(trim(D.course_title))), '[^a-z0-9]+', ' ', 'g')),
+                                              '\\badvance\\b', 'advanced', 'g')
+       WHERE D.is_scheduled GROUP BY ALL)
+SELECT b.institute_name, b.section_name, p.course, p.prerequisite, b.f AS course_start, a.l AS prerequisite_end
+FROM pairs p JOIN dt b ON b.title = p.course
+JOIN dt a ON a.title = p.prerequisite AND a.institute_name = b.institute_name
+     AND a.section_name IS NOT DISTINCT FROM b.section_name
+WHERE b.f < a.l
+"""

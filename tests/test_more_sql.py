@@ -72,3 +72,21 @@ def test_rating_quantiles_rank_bound(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_crosswalk_matches_sql(spark, sf01, odd):
+    from plandelta.plans import catalogue
+
+    for folder in (sf01, odd):
+        df = catalogue.course_crosswalk_build_job(spark, folder)
+        rows = duck_for(folder).execute(catalogue.COURSE_CROSSWALK_SQL).fetchall()
+        assert_same_rows(df, rows)
+
+
+def test_prerequisite_order_matches_sql(spark, sf01, odd):
+    from plandelta.plans import rules
+
+    for folder in (sf01, odd):
+        df = rules.rule_prerequisite_order_job(spark, folder)
+        rows = duck_for(folder).execute(rules.RULE_PREREQUISITE_ORDER_SQL).fetchall()
+        assert_same_rows(df, rows)
