@@ -32,11 +32,12 @@ def min_label_components(labels: DataFrame, edges: DataFrame, max_rounds: int =
     current = _cut(labels.select("node", "label"))
     for _ in range(max_rounds):
         pushed = (both.join(current, both["src"] == current["node"])
-                  .select(F.col("dst").alias("node"), "label"))
-        nxt = _cut(current.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))
-        changed = (nxt.join(current.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        current = nxt
+                  .select(F.col("dst").alias("node"), "label", F.lit(None).cast(current.schema["label"].dataType).alias("_own")))
+        mine = current.select("node", "label", F.col("label").alias("_own"))
+        nxt = _cut(mine.unionByName(pushed).groupBy("node")
+                   .agg(F.min("label").alias("label"), F.max("_own").alias("_own")))
+        changed = nxt.where(F.col("label") < F.col("_own")).limit(1).count()
+        current = nxt.select("node", "label")
         if changed == 0:
             break
     return current

@@ -9,6 +9,7 @@ from plandelta.functions.text import course_key_loose, split_list
 from plandelta.operators.graph import dag_depth, min_label_components
 from plandelta.operators.joins import prefix_pairs
 from plandelta.plans.catalogue import catalogue_ids
+from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
 
 
@@ -24,7 +25,8 @@ def course_title_clusters(*title_columns: DataFrame, min_prefix: int = 6) -> Dat
     for df in title_columns:
         t = df.select(F.trim(F.col(df.columns[0])).alias("title")).where(F.col("title") != "")
         titles = t if titles is None else titles.unionByName(t)
-    titles = titles.distinct().withColumn("_k", course_key_loose("title"))
+    # the title vocabulary is read by every later step: write it once
+    titles = materialise(titles.distinct().withColumn("_k", course_key_loose("title")), "title_vocabulary")
     keyed = titles.where(F.col("_k") != "")
     labels = keyed.groupBy(F.col("_k").alias("node")).agg(F.min("title").alias("label"))
     links = prefix_pairs(labels.withColumnRenamed("node", "a"), labels.withColumnRenamed("node", "b"), [], "a", "b",
