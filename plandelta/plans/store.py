@@ -70,6 +70,65 @@ def _views(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def write_exports(x: ExportSet, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """CSV exports and build reports of the cleaners, as their consumers expect them.
+
+    CSVs carry a header; ordered exports are range-partitioned by the sort key
+    so the part files read in order (no single-task funnel). Returns one row
+    per written item with its row count. Fails when rendered content options
+    still hold raw JSON.
+    """
+    leaks = cat.raw_json_leaks(tables["content_build"]).limit(1).count()
+    if leaks:
+        raise RuntimeError("content options still hold raw JSON after rendering")
+    d, s, p = tables["clean_course_delivery"], tables["clean_unit_schedule"], tables["designed_sequence_build"]
+    lo, hi = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"), F.lit("2027-01-01 00:00:00").cast("timestamp_ntz")
+    csv = {
+        "session_catalogue": tables["session_catalogue"],
+        "session_feedback": tables["session_feedback_build"],
+        "session_feedback_safe": cl.session_feedback_safe(tables["session_feedback_build"]),
+        "instructor_sessions": tables["instructor_sessions"].orderBy(F.col("total_sessions").desc(), "instructor_name"),
+        "student_performance": tables["student_performance_build"],
+        "courses": tables["course_catalogue_build"],
+        "issues": tables["issues_build"],
+        "designed_sequence": tables["designed_sequence_build"],
+        "designed_course_plan": tables["designed_course_plan_build"],
+        "course_crosswalk": tables["course_crosswalk_build"],
+        "unmapped_courses": dv.unmapped_courses_report(d, tables["subject_tags"])
+        .orderBy(F.col("sessions").desc(), "institute_name", "university_course"),
+    }
+    reports = {
+        "delivery_schedule_counts": d.agg(F.count_if("is_scheduled").alias("scheduled"),
+                                          F.count_if(~F.col("is_scheduled")).alias("never_scheduled")),
+        "unit_schedule_out_of_window": s.where((F.col("start_ts") < lo) | (F.col("start_ts") >= hi)),
+        "designed_sequence_out_of_range": p.where((F.col("planned_start") < F.lit("2024-01-01").cast("date"))
+                                                  | (F.col("planned_start") > F.lit("2027-12-31").cast("date"))),
+        "performance_quarantine": cl.unmapped_performance_spellings(x.perf_export, x.campuses),
+        "unknown_campus_codes": cl.unknown_code_report(x.issue_log, x.campuses),
+    }
+    written = []
+    for name, df in csv.items():
+        df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(f"{out_dir}/csv/{name}")
+        written.append((name, "csv"))
+    content = tables["content_build"]
+    for kind in ("reading", "objective", "coding", "editorial"):
+        content.where(F.col("kind") == kind).write.mode("errorifexists").parquet(f"{out_dir}/content/{kind}")
+        written.append((f"content_{kind}", "content"))
+    for name, df in reports.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/reports/{name}")
+        written.append((name, "report"))
+    spark = x.spark
+    counts = None
+    for name, kind in written:
+        folder = {"csv": "csv", "content": "content", "report": "reports"}[kind]
+        leaf = name.removeprefix("content_") if kind == "content" else name
+        reader = spark.read.option("header", True).csv if kind == "csv" else spark.read.parquet
+        c = reader(f"{out_dir}/{folder}/{leaf}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
 def committed_builds(spark: SparkSession, store_root: str) -> DataFrame | None:
     try:
         return spark.read.option("recursiveFileLookup", "true").json(f"{store_root}/_commits")
@@ -117,6 +176,7 @@ def store_build(spark: SparkSession, data_dir: str, store_root: str, fingerprint
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     counts.write.parquet(f"{version}/_listing")
+    write_exports(x, written, f"{version}/exports").write.parquet(f"{version}/_exports")
     commit = spark.createDataFrame(
         [(version, fingerprint or "", _dt.datetime.now(_dt.timezone.utc).isoformat())],
         "version string, fingerprint string, committed_at string")
