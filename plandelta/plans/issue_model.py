@@ -41,7 +41,7 @@ def build_pipeline(num_features: int = 1 << 16) -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\w]+", minTokenLength=2),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.02,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.1,
                            elasticNetParam=0.0, family="multinomial"),
     ])
 
