@@ -155,3 +155,24 @@ def register_sql_functions(spark: SparkSession) -> None:
         "CREATE OR REPLACE TEMPORARY FUNCTION is_curriculum(t STRING) RETURNS BOOLEAN RETURN "
         f"coalesce(t IS NOT NULL AND {fragments}, false)"
     )
+
+
+def name_suffix_strip(c, suffix: str = "course contents") -> Column:
+    """Drop a trailing suffix (any case) and the spaces before it: 'Python Course Contents' -> 'Python'."""
+    return F.trim(F.regexp_replace(col_of(c), rf"(?i)\s*{suffix}\s*$", ""))
+
+
+def first_filled(df_columns: list[str], *wanted: str) -> Column:
+    """First non-blank value among columns whose names match ``wanted`` ignoring
+    case (resolved once from the schema), NULL when none is filled."""
+    lower = {c.lower(): c for c in df_columns}
+    picked = [lower[w.lower()] for w in wanted if w.lower() in lower]
+    if not picked:
+        return F.lit(None).cast("string")
+    return F.coalesce(*[F.when(F.trim(F.col(f"`{c}`")) != "", F.trim(F.col(f"`{c}`"))) for c in picked])
+
+
+def join_filled(columns: list[str], sep: str = "\n\n") -> Column:
+    """Non-blank values of the given columns, in order, joined by ``sep`` (page text)."""
+    parts = [F.when(F.trim(F.col(f"`{c}`")) != "", F.col(f"`{c}`")) for c in columns]
+    return F.concat_ws(sep, *parts)

@@ -525,3 +525,10 @@ SELECT keyed.layer, keyed.raw_title, keyed.k AS course_key,
 FROM keyed LEFT JOIN km ON km.k = keyed.k
 LEFT JOIN part ON part.layer = keyed.layer AND part.k = keyed.k
 """
+
+
+def subject_tags_with_supplement(subject_tags: DataFrame, supplement: DataFrame) -> DataFrame:
+    """The subject sheet extended by the tagged supplement rows: appended, then
+    exact repeats removed (the sheet itself repeats some rows)."""
+    extra = supplement.where(F.col("status") == "tagged").select(*subject_tags.columns)
+    return subject_tags.unionByName(extra).distinct()

@@ -165,3 +165,34 @@ SELECT count(*) AS distinct_ids, count(*) FILTER (WHERE id IN (SELECT id FROM ca
        round(100.0 * count(*) FILTER (WHERE id IN (SELECT id FROM cat)) / nullif(count(*), 0), 1) AS pct_resolved
 FROM ids
 """
+
+
+def perf_rollups(performance: DataFrame) -> DataFrame:
+    """All four grains in one pass (grouping sets): one scan and one shuffle,
+    with a ``grain`` column naming each row's level and the rates recomputed
+    from that level's sums."""
+    keys = ["institute_name", "semester", "section", "subject", "course_id"]
+    sets = [GRAINS[g] for g in ("section", "college", "subject", "course")]
+    g = performance.groupingSets(sets, *keys).agg(F.grouping_id().alias("_gid"), *perf_measures())
+    # grouping_id bits follow ``keys`` order; a set leaves its missing keys' bits on
+    gid_of = {}
+    for name in ("section", "college", "subject", "course"):
+        bits = 0
+        for i, k in enumerate(keys):
+            if k not in GRAINS[name]:
+                bits |= 1 << (len(keys) - 1 - i)
+        gid_of[bits] = name
+    grain = None
+    for bits, name in gid_of.items():
+        grain = F.when(F.col("_gid") == bits, name) if grain is None else grain.when(F.col("_gid") == bits, name)
+    return g.select(
+        grain.alias("grain"), *keys, "students", "scheduled_mcq", "mcq_attempts", "mcq_expected",
+        pct("mcq_attempts", "mcq_expected", 1).alias("mcq_attempt_pct"),
+        pct("_mcq_correct", "mcq_attempts", 1).alias("mcq_accuracy_pct"),
+        ratio("_mcq_att_num", "_mcq_att_den", 1.0, 1).alias("mcq_attendance_pct"),
+        "scheduled_coding", "coding_attempts", "coding_expected",
+        pct("coding_attempts", "coding_expected", 1).alias("coding_attempt_pct"),
+        "coding_completions",
+        pct("coding_completions", "coding_attempts", 1).alias("coding_completion_pct"),
+        ratio("_cod_att_num", "_cod_att_den", 1.0, 1).alias("coding_attendance_pct"),
+    )

@@ -260,3 +260,38 @@ SELECT primary_layer, category, CAST(date_trunc('month', logged_at) AS DATE) AS
        count(DISTINCT issue_id) FILTER (WHERE status IS NULL OR lower(trim(status)) <> 'closed') AS open_issues
 FROM issue_log GROUP BY ALL
 """
+
+
+READABILITY_SCHEMA = "path string, format string, bytes long, rows long, error string"
+
+
+def _sweep_batches(batches):
+    import io
+
+    import pandas as pd
+    import pyarrow.csv as pacsv
+    import pyarrow.parquet as pq
+
+    for batch in batches:
+        out = []
+        for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
+            fmt = "parquet" if path.endswith(".parquet") else "csv"
+            try:
+                data = io.BytesIO(bytes(content))
+                rows = pq.ParquetFile(data).metadata.num_rows if fmt == "parquet" else pacsv.read_csv(data).num_rows
+                out.append((path, fmt, int(length), int(rows), None))
+            except Exception as exc:
+                out.append((path, fmt, int(length), None, f"{type(exc).__name__}: {exc}"[:500]))
+        yield pd.DataFrame(out, columns=["path", "format", "bytes", "rows", "error"])
+
+
+def readability_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Parquet/CSV file under ``folder``: readable or not, with its row count
+    (Parquet from the footer) or the error. Files are checked in parallel tasks."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{parquet,csv}").load(folder).select("path", "length", "content"))
+    return files.mapInPandas(_sweep_batches, READABILITY_SCHEMA)
+
+
+def readability_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readability_sweep(spark, data_dir)

@@ -182,3 +182,47 @@ class ExportSet:
     def link(self) -> DataFrame:
         from plandelta.plans.delivery import session_link
         return session_link(self.delivery, self.schedule)
+
+
+def snake_case(name: str) -> str:
+    """'Session Start DateTime' -> 'session_start_datetime' (export headers to column names)."""
+    import re
+
+    s = re.sub(r"[^0-9a-zA-Z]+", "_", name.strip()).strip("_").lower()
+    return s or "column"
+
+
+def snake_case_columns(df: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Rename every column to snake_case keeping order; drop redundant ones by new name."""
+    renamed = [(c, snake_case(c)) for c in df.columns]
+    return df.select([F.col(f"`{old}`").alias(new) for old, new in renamed if new not in drop])
+
+
+def malformed_line_count(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Lines of a CSV export that do not fit the expected columns (PERMISSIVE read
+    with a corrupt-record column), to report what a tolerant read skipped, with
+    the longest parsed line in characters."""
+    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("_corrupt", StringType())])
+    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").schema(schema).csv(path))
+    # Spark refuses scans that read only the corrupt-record column, so the data
+    # columns are read alongside it (every line is parsed against the layout)
+    return df.agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_corrupt").isNotNull()).alias("malformed"),
+                  F.max(F.length(F.concat_ws(",", *[F.col(c) for c in columns]))).alias("longest_line"))
+
+
+def register_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Parquet and CSV file under ``folder`` registered as a temporary view
+    named by its file stem (CSV read as text). Returns (name, path, format).
+
+    The listing is file metadata from the ``binaryFile`` source (content not read).
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{parquet,csv}").load(folder).select("path"))
+    listing = files.select(
+        F.regexp_extract("path", r"([^/]+)\.(parquet|csv)$", 1).alias("name"), "path",
+        F.regexp_extract("path", r"\.(parquet|csv)$", 1).alias("format"))
+    for row in listing.collect():
+        df = spark.read.parquet(row.path) if row.format == "parquet" else read_text_csv(spark, row.path)
+        df.createOrReplaceTempView(row.name)
+    return listing
