@@ -21,10 +21,16 @@ _DECIMAL = r"^\s*[0-9]+(\.[0-9]*)?\s*$"
 _TEXT_TS = r"^\s*(\d{1,2}) ([A-Za-z]{3,4}) (\d{4}), (\d{1,2}):(\d{2}):(\d{2})\s*$"
 
 
+# Serial-day bounds of the years 0001-9999: outside them a value is not a date.
+SERIAL_MIN, SERIAL_MAX = -693593.0, 2958465.0
+
+
 def serial_to_ts(serial: Column) -> Column:
-    """Spreadsheet serial days (double) to a timestamp rounded to the second."""
-    seconds = F.round(serial * F.lit(86400.0), 0).cast("bigint")
-    return F.timestamp_add("SECOND", seconds, F.expr(f"TIMESTAMP_NTZ '{SERIAL_EPOCH}'"))
+    """Spreadsheet serial days (double) to a timestamp rounded to the second;
+    NULL for NaN, infinities and values outside the calendar."""
+    seconds = F.round(serial * F.lit(86400.0), 0).try_cast("bigint")
+    ts = F.timestamp_add("SECOND", seconds, F.expr(f"TIMESTAMP_NTZ '{SERIAL_EPOCH}'"))
+    return F.when(serial.between(SERIAL_MIN, SERIAL_MAX), ts)
 
 
 def serial_text_to_ts(c) -> Column:
