@@ -55,7 +55,14 @@ def test_feedback_halves_meet_across_id_forms(spark):
          ("Campus A", "gh78", "T3", "u2", "ok", None, None)],
         "institute_name string, session_id string, session_title string, unit_ids string,"
         " positive_feedbacks string, neutral_feedbacks string, negative_feedbacks string")
-    out = {(r.session_id, r.session_title): r for r in cleaners.session_feedback_build(scores, comments).collect()}
+    blank_q = spark.createDataFrame([("Campus A", "", "T9", None, "1", "5", "5")], scores.schema)
+    blank_l = spark.createDataFrame([("Campus A", "", "T9 (c)", None, "x", None, None)], comments.schema)
+    both = cleaners.session_feedback_build(scores.unionByName(blank_q), comments.unionByName(blank_l)).collect()
+    out = {(r.session_id, r.session_title): r for r in both}
+    assert len(both) == 5
+    assert (None, "T9") in out and (None, "T9 (c)") in out
+    assert out[(None, "T9")].positive_feedbacks is None and out[(None, "T9 (c)")].total_feedbacks is None
+    del out[(None, "T9")], out[(None, "T9 (c)")]
     assert set(out) == {("ab12cd34", "T1"), ("ef56", "T2"), ("gh78", "T3")}
     assert out[("ab12cd34", "T1")].positive_feedbacks == "good"
     assert out[("ab12cd34", "T1")].neutral_feedbacks is None
