@@ -148,3 +148,47 @@ def designed_plan_from_sheets(rows: DataFrame) -> DataFrame:
     seq = designed_sequence_from_sheets(rows).withColumn("part", F.lit("sequence"))
     plan = course_plan_from_sheets(rows).withColumn("part", F.lit("course_plan"))
     return seq.unionByName(plan, allowMissingColumns=True)
+
+
+def subject_tags_from_sheets(rows: DataFrame, campuses: DataFrame, sheet_words: str = "subjects status") -> DataFrame:
+    """The subject sheet from its workbook: local course name -> catalogue subject per campus and semester.
+
+    Sheets named '... Sem-1 subjects status' / 'Sem-2' give the semester; the
+    first row is the header. The campus short name resolves to the campus's
+    institute name (unknown short names pass through unchanged, visible in the
+    output); the course id is the first UUID in the course-link cell. Rows
+    without campus, course or subject are skipped.
+    """
+    from plandelta.functions.text import uuid_extract
+    from plandelta.operators.joins import bounded_broadcast
+
+    keys = ["file", "sheet"]
+    s = rows.where(F.lower("sheet").contains(sheet_words))
+    header = s.groupBy(*keys).agg(F.min_by("cells", "row_idx").alias("hdr"), F.min("row_idx").alias("hi"))
+    hdr = F.col("hdr")
+    header = header.select(
+        *keys, "hi",
+        find_col(hdr, ("university", "name"), ("unversity", "name")).alias("c_uni"),
+        find_col(hdr, ("course", "name")).alias("c_course"), find_col(hdr, ("tag",)).alias("c_tag"),
+        find_col(hdr, ("institute", "id")).alias("c_iid"), find_col(hdr, ("course", "link")).alias("c_link"),
+        find_col(hdr, ("credit",)).alias("c_credits"))
+    body = s.join(header, keys).where(F.col("row_idx") > F.col("hi"))
+    cells = F.col("cells")
+    low = F.lower("sheet")
+    semester = (F.when(low.contains("sem-1"), "Semester 1").when(low.contains("sem-2"), "Semester 2")
+                .otherwise(F.col("sheet")))
+    t = body.select(
+        semester.alias("semester"),
+        F.coalesce(_cell(cells, F.col("c_iid")), F.lit("")).alias("institute_id"),
+        F.coalesce(_cell(cells, F.col("c_uni")), F.lit("")).alias("university_short"),
+        F.coalesce(_cell(cells, F.col("c_course")), F.lit("")).alias("university_course"),
+        F.coalesce(_cell(cells, F.col("c_tag")), F.lit("")).alias("subject_tag"),
+        F.coalesce(uuid_extract(_cell(cells, F.col("c_link"))), F.lit("")).alias("course_id"),
+        F.coalesce(_cell(cells, F.col("c_credits")), F.lit("")).alias("credits"),
+    ).where((F.col("university_short") != "") & (F.col("university_course") != "") & (F.col("subject_tag") != ""))
+    names = bounded_broadcast(campuses.select(F.upper("code").alias("_code"), F.col("institute_name").alias("_inst")))
+    j = t.join(names, F.upper(F.col("university_short")) == F.col("_code"), "left")
+    return j.select("semester", "institute_id", "university_short",
+                    F.coalesce("_inst", "university_short").alias("institute_name"),
+                    "university_course", "subject_tag", "course_id", "credits",
+                    F.col("_inst").isNotNull().alias("campus_known"))
