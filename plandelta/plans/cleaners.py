@@ -117,17 +117,20 @@ def session_feedback_build(scores: DataFrame, comments: DataFrame) -> DataFrame:
         F.col("institute_name").alias("l_inst"), id_normalise("session_id").alias("l_sid"),
         F.col("session_title").alias("l_title"), F.col("unit_ids").alias("l_units"),
         "positive_feedbacks", "neutral_feedbacks", "negative_feedbacks")
-    # A row without campus or session id matches nothing; it skips the join (a
-    # full outer join cannot split a hot NULL key) and is appended unmatched.
-    q_key = F.col("q_inst").isNotNull() & F.col("q_sid").isNotNull()
-    l_key = F.col("l_inst").isNotNull() & F.col("l_sid").isNotNull()
-    cond = ((F.col("q_inst") == F.col("l_inst")) & (F.col("q_sid") == F.col("l_sid"))
-            & F.col("q_units").eqNullSafe(F.col("l_units")))
-    joined = q.where(q_key).join(c.where(l_key), cond, "full_outer")
-    q_alone = q.where(~q_key).select(*q.columns, *[F.lit(None).cast("string").alias(n) for n in c.columns])
-    l_alone = c.where(~l_key).select(*[F.lit(None).cast(t).alias(n) for n, t in q.dtypes], *c.columns)
-    j = (joined.unionByName(q_alone).unionByName(l_alone)
-         .where(F.col("q_inst").isNotNull() | F.col("l_inst").isNotNull()))
+    # A row without campus or session id matches nothing. Its join key becomes a
+    # hash of the row, tagged per side so the two sides never meet: such rows
+    # spread over all tasks (a full outer join cannot split a hot NULL key) and
+    # come out unmatched, with one scan of each input.
+    def spread(side: str, cols: list[str]):
+        return F.concat(F.lit(f"\u0000{side}"), F.xxhash64(*cols).cast("string"))
+
+    q = q.withColumn("_k", F.when(F.col("q_inst").isNotNull() & F.col("q_sid").isNotNull(), F.col("q_sid"))
+                     .otherwise(spread("q", q.columns)))
+    c = c.withColumn("_k", F.when(F.col("l_inst").isNotNull() & F.col("l_sid").isNotNull(), F.col("l_sid"))
+                     .otherwise(spread("l", c.columns)))
+    cond = ((F.coalesce(F.col("q_inst"), F.lit("")) == F.coalesce(F.col("l_inst"), F.lit("")))
+            & (q["_k"] == c["_k"]) & F.col("q_units").eqNullSafe(F.col("l_units")))
+    j = q.join(c, cond, "full_outer").where(F.col("q_inst").isNotNull() | F.col("l_inst").isNotNull())
     has_q = F.col("q_present").isNotNull()
 
     def pick(a: str, b: str):
