@@ -22,6 +22,7 @@ from plandelta.functions.text import (
     split_list,
 )
 from plandelta.operators.joins import bounded_broadcast
+from plandelta.operators.ordered import fill_down
 from plandelta.sources.exports import ExportSet
 
 # Content export object types and the kind each becomes.
@@ -32,17 +33,17 @@ def course_catalogue_build(catalogue_rows: DataFrame, content_items: DataFrame)
     """Course list from the checklist sheet: stack headings carried down, id
     lists normalised to '; ', content and ingest status derived.
 
-    The fill-down is a running window in sheet order; one sheet is bounded
-    by the spreadsheet row limit.
+    The fill-down runs over ranges of sheet lines (``fill_down``), so no
+    single task has to hold the whole sheet.
     """
     t = catalogue_rows.select(
         "row_no",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in
           ("stack", "course_title", "course_outcome", "course_ids", "prereq_course_ids",
            "course_contents", "session_mastery_taxonomy")])
-    sheet_order = Window.orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    heading = F.when(F.trim("stack") != "", F.trim("stack"))
-    t = t.withColumn("_stack", F.coalesce(F.last(heading, ignorenulls=True).over(sheet_order), F.lit("")))
+    t = fill_down(t.withColumn("_heading", F.when(F.trim("stack") != "", F.trim("stack"))),
+                  "row_no", "_heading", "_stack")
+    t = t.withColumn("_stack", F.coalesce("_stack", F.lit("")))
     rows = t.where(F.trim("course_title") != "")
     ids = split_list("course_ids", r"[;\r\n]")
     rows = rows.select(

@@ -68,3 +68,20 @@ def test_sheet_with_supplement(spark, sf01):
     merged = subject_tags_with_supplement(x.subject_tags, sup)
     assert merged.count() == x.subject_tags.distinct().count() + sup.where("status = 'tagged'").select(
         *x.subject_tags.columns).distinct().exceptAll(x.subject_tags.distinct()).count()
+
+
+def test_fill_down_across_ranges(spark):
+    import random
+
+    from plandelta.operators.ordered import fill_down
+
+    random.seed(7)
+    rows, last, want = [], None, {}
+    for pos in range(1, 400):
+        v = f"h{pos}" if random.random() < 0.05 else None
+        last = v if v is not None else last
+        rows.append((pos, v))
+        want[pos] = last
+    df = spark.createDataFrame(rows, "pos long, v string")
+    got = {r.pos: r.f for r in fill_down(df, "pos", "v", "f", range_width=16).collect()}
+    assert got == want
