@@ -126,54 +126,60 @@ def issue_heatmap(issue_log: DataFrame) -> DataFrame:
                  F.countDistinct(F.when(open_, F.col("issue_id"))).alias("open_issues")))
 
 
+def _checks(df: DataFrame, checks: list[tuple[str, object, float | None, float | None]]) -> DataFrame:
+    """Several checks over one input in a single aggregation, one output row each:
+    (check_name, value, min_value, max_value, ok)."""
+    wide = df.agg(*[F.lit(value).cast("double").alias(f"_v{i}") if not hasattr(value, "alias")
+                    else value.cast("double").alias(f"_v{i}") for i, (_, value, _, _) in enumerate(checks)])
+    rows = []
+    for i, (name, _, lo, hi) in enumerate(checks):
+        v = F.col(f"_v{i}")
+        ok = F.lit(True)
+        if lo is not None:
+            ok = ok & (v >= lo)
+        if hi is not None:
+            ok = ok & (v <= hi)
+        rows.append(F.struct(F.lit(name).alias("check_name"), v.alias("value"),
+                             F.lit(lo).cast("double").alias("min_value"), F.lit(hi).cast("double").alias("max_value"),
+                             F.coalesce(ok, F.lit(False)).alias("ok")))
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def expectations(x: ExportSet) -> DataFrame:
-    """The data suite as one table: (check, value, min_value, max_value, ok).
+    """The data suite as one table: (check_name, value, min_value, max_value, ok).
 
     Counts, rate ranges of every performance grain, distinct campus counts,
     no comment text in the safe feedback view, bridge coverage, key algebra
-    and noise-free reports, each computed by an aggregation over the data.
+    and noise-free reports; each input is aggregated once for all its checks.
     """
-    def row(name: str, df: DataFrame, value, lo=None, hi=None) -> DataFrame:
-        v = df.agg(value.cast("double").alias("value"))
-        ok = F.lit(True)
-        if lo is not None:
-            ok = ok & (F.col("value") >= lo)
-        if hi is not None:
-            ok = ok & (F.col("value") <= hi)
-        return v.select(F.lit(name).alias("check_name"), "value", F.lit(lo).cast("double").alias("min_value"),
-                        F.lit(hi).cast("double").alias("max_value"), F.coalesce(ok, F.lit(False)).alias("ok"))
-
     spark = x.spark
+    summary = college_summary(x.delivery, x.schedule, x.feedback, x.issues, x.campuses)
     parts = [
-        row("delivery_rows", x.delivery, F.count(F.lit(1)), 1),
-        row("schedule_rows", x.schedule, F.count(F.lit(1)), 1),
-        row("scheduled_share_pct", x.delivery, 100.0 * F.avg(F.col("is_scheduled").cast("double")), 1, 100),
-        row("catalogue_courses", x.catalogue, F.count(F.lit(1)), 1),
-        row("college_summary_campuses",
-            college_summary(x.delivery, x.schedule, x.feedback, x.issues, x.campuses),
-            F.countDistinct("institute_name"), 1),
-        row("college_summary_semesters",
-            college_summary(x.delivery, x.schedule, x.feedback, x.issues, x.campuses),
-            F.countDistinct("semester"), 1, 2),
-        row("link_rate", link_rate_check(x.link), F.max("link_rate"), 0.70, 1.0),
-        row("unmapped_report_noise_rows", unmapped_courses_report(x.delivery, x.subject_tags),
-            F.count_if(~is_curriculum("university_course")), 0, 0),
+        _checks(x.delivery, [("delivery_rows", F.count(F.lit(1)), 1, None),
+                             ("scheduled_share_pct", 100.0 * F.avg(F.col("is_scheduled").cast("double")), 1, 100)]),
+        _checks(x.schedule, [("schedule_rows", F.count(F.lit(1)), 1, None)]),
+        _checks(x.catalogue, [("catalogue_courses", F.count(F.lit(1)), 1, None)]),
+        _checks(summary, [("college_summary_campuses", F.countDistinct("institute_name"), 1, None),
+                          ("college_summary_semesters", F.countDistinct("semester"), 1, 2)]),
+        _checks(link_rate_check(x.link), [("link_rate", F.max("link_rate"), 0.70, 1.0)]),
+        _checks(unmapped_courses_report(x.delivery, x.subject_tags),
+                [("unmapped_report_noise_rows", F.count_if(~is_curriculum("university_course")), 0, 0)]),
     ]
     for grain in ("section", "college", "subject", "course"):
         p = perf_rollup(x.performance, grain)
         rates = [c for c in p.columns if c.endswith("_pct")]
         bad = sum((F.count_if((F.col(c) < 0) | (F.col(c) > 100)) for c in rates), F.lit(0))
-        parts.append(row(f"perf_{grain}_rates_out_of_range", p, bad, 0, 0))
+        parts.append(_checks(p, [(f"perf_{grain}_rates_out_of_range", bad, 0, 0)]))
     safe = session_feedback_safe(x.feedback)
     leaked = [c for c in safe.columns if c.endswith("_feedbacks") and c != "total_feedbacks"]
-    parts.append(row("safe_feedback_comment_columns", safe.limit(1), F.lit(len(leaked)), 0, 0))
-    parts.append(row("safe_feedback_columns", safe.limit(1), F.lit(len(safe.columns)),
-                     len(SAFE_FEEDBACK_COLUMNS), len(SAFE_FEEDBACK_COLUMNS)))
+    parts.append(_checks(safe.limit(1), [("safe_feedback_comment_columns", len(leaked), 0, 0),
+                                         ("safe_feedback_columns", len(safe.columns),
+                                          len(SAFE_FEEDBACK_COLUMNS), len(SAFE_FEEDBACK_COLUMNS))]))
     law = spark.createDataFrame([("Mathematics for Data Science", "Mathematics for Data Science - I", True),
                                  ("Web Application Development 1", "Web Application Development 2", False)],
                                 "a string, b string, same boolean")
-    parts.append(row("course_key_laws_broken", law,
-                     F.count_if((course_key("a") == course_key("b")) != F.col("same")), 0, 0))
+    parts.append(_checks(law, [("course_key_laws_broken",
+                                F.count_if((course_key("a") == course_key("b")) != F.col("same")), 0, 0)]))
     return _union_all(parts)
 
 

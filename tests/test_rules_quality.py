@@ -75,3 +75,13 @@ def test_unknown_codes_brute_force(spark, odd):
                 want.setdefault(p, set()).add(iid)
     got = {r.code: r.issues for r in cleaners.unknown_code_report_job(spark, odd).collect()}
     assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_expectation_suite(spark, sf01):
+    rows = {r.check_name: r for r in quality.expectations_job(spark, sf01).collect()}
+    assert rows["link_rate"].ok and rows["link_rate"].value >= 0.7
+    assert rows["safe_feedback_comment_columns"].value == 0 and rows["course_key_laws_broken"].ok
+    for r in rows.values():
+        lo_ok = r.min_value is None or r.value >= r.min_value
+        hi_ok = r.max_value is None or r.value <= r.max_value
+        assert r.ok == (lo_ok and hi_ok)
