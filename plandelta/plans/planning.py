@@ -122,8 +122,15 @@ def course_plan_vs_actual(course_plan: DataFrame, delivery: DataFrame, campuses:
                       (F.col("actual_lectures_per_section") - F.col("planned_sessions")).alias("session_gap"))
 
 
+def semester_titles(delivery: DataFrame) -> DataFrame:
+    """Distinct (campus, course_title, scheduled) of Semester-1 delivery: the title
+    digest the fuzzy and tagged matches read instead of the delivery rows."""
+    return (delivery.where((F.col("semester") == PLAN_SEMESTER) & F.col("course_title").isNotNull())
+            .groupBy("institute_name", "course_title").agg(F.max("is_scheduled").alias("scheduled")))
+
+
 def fuzzy_title_match(course_plan: DataFrame, delivery: DataFrame, campuses: DataFrame,
-                      accept: float = 0.90) -> DataFrame:
+                      accept: float = 0.90, titles: DataFrame | None = None) -> DataFrame:
     """Most similar Semester-1 delivered title at the same campus for each planned course.
 
     Candidates are distinct titles per campus (bounded by the campus's course
@@ -134,8 +141,7 @@ def fuzzy_title_match(course_plan: DataFrame, delivery: DataFrame, campuses: Dat
     plan = (course_plan.where(~F.col("is_submodule"))
             .join(codes.select(F.col("code").alias("university"), "institute_name"), "university")
             .select("university", "course", "institute_name").distinct())
-    cands = (delivery.where((F.col("semester") == PLAN_SEMESTER) & F.col("course_title").isNotNull())
-             .select("institute_name", "course_title").distinct())
+    cands = (titles if titles is not None else semester_titles(delivery)).select("institute_name", "course_title")
     pairs = plan.join(cands, "institute_name").withColumn(
         "_score", jaro_winkler_udf(title_join_key("course"), title_join_key("course_title")))
     # highest score wins, ties go to the smallest title
@@ -164,15 +170,16 @@ def plan_explained(course_plan: DataFrame, delivery: DataFrame, campuses: DataFr
                    F.sum("actual_lectures_per_section").alias("_actual")))
     # tagged: a subject-sheet row of the campus whose tag has the planned course's key,
     # and whose local course name was delivered in Semester 1
-    delivered_keys = (delivery.where((F.col("semester") == PLAN_SEMESTER) & F.col("is_scheduled"))
-                      .select("institute_name", "course_title", course_key("course_title").alias("_lk")).distinct())
+    titles = materialise(semester_titles(delivery), "semester_titles")
+    delivered_keys = (titles.where("scheduled")
+                      .select("institute_name", "course_title", course_key("course_title").alias("_lk")))
     tags = (subject_tags.where(F.col("subject_tag").isNotNull() & (F.col("semester") == PLAN_SEMESTER))
             .select("institute_name", course_key("subject_tag").alias("_tk"), course_key("university_course").alias("_lk"))
             .distinct())
     tagged = (direct.select("university", "institute_name", "course", course_key("course").alias("_tk"))
               .join(tags, ["institute_name", "_tk"]).join(delivered_keys, ["institute_name", "_lk"])
               .groupBy("university", "course").agg(F.min("course_title").alias("_tagged_as")))
-    fuzzy = fuzzy_title_match(course_plan, delivery, campuses).where("accepted").select(
+    fuzzy = fuzzy_title_match(course_plan, delivery, campuses, titles=titles).where("accepted").select(
         "university", "course", F.col("best_title").alias("_similar_as"), F.col("score").alias("similarity"))
     j = direct.join(tagged, ["university", "course"], "left").join(fuzzy, ["university", "course"], "left")
     explanation = (F.when(F.col("_matches") > 0, "delivered")

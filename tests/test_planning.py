@@ -75,3 +75,21 @@ def test_fuzzy_match_against_duckdb(spark, sf01):
     for r in x.where("score IS NOT NULL").limit(40).collect():
         want = con.execute("SELECT jaro_winkler_similarity(lower(trim(?)), lower(trim(?)))", [r.course, r.best_title]).fetchone()[0]
         assert abs(want - r.score) < 1e-9
+
+
+def test_plan_explained_consistent(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from plandelta.sources.exports import ExportSet
+
+    x = ExportSet(spark, sf01)
+    pe = planning.plan_explained_job(spark, sf01)
+    cpa = planning.course_plan_vs_actual(x.course_plan, x.delivery, x.campuses)
+    planned = cpa.where("coverage != 'delivered_not_planned'").select("university", "course").distinct()
+    assert pe.count() == planned.count() == pe.select("university", "course").distinct().count()
+    both = cpa.where("coverage = 'both'").select("university", "course").distinct()
+    delivered = pe.where("explanation = 'delivered'").select("university", "course")
+    assert delivered.exceptAll(both).count() == 0 and both.exceptAll(delivered).count() == 0
+    assert pe.where((F.col("explanation") == "delivered_as_similar") & (F.col("similarity") < 0.9)).count() == 0
+    assert set(r[0] for r in pe.select("explanation").distinct().collect()) <= {
+        "delivered", "delivered_as_tagged", "delivered_as_similar", "not_delivered"}
