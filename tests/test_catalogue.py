@@ -58,3 +58,41 @@ def test_noise_filter_keeps_curriculum(spark):
                                   (None,), ("Foreign Language - German",)], "t string")
     got = [r[0] for r in rows.select(is_curriculum("t")).collect()]
     assert got == [True, False, False, False, False]
+
+
+def test_supplement_skips_listed_names(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from plandelta.functions.text import course_key, crosswalk_key
+    from plandelta.sources.exports import ExportSet
+
+    x = ExportSet(spark, sf01)
+    sup = catalogue.subject_tags_supplement_build_job(spark, sf01)
+    listed = x.subject_tags.select("institute_name", crosswalk_key("university_course").alias("k")).distinct()
+    listed_ck = x.subject_tags.select("institute_name", course_key("university_course").alias("ck")).distinct()
+    s = sup.withColumn("k", crosswalk_key("university_course")).withColumn("ck", course_key("university_course"))
+    assert s.join(listed, ["institute_name", "k"]).count() == 0
+    assert s.join(listed_ck, ["institute_name", "ck"]).count() == 0
+    tags = {r[0] for r in x.subject_tags.select("subject_tag").distinct().collect()}
+    assert {r[0] for r in sup.where("status = 'tagged'").select("subject_tag").distinct().collect()} <= tags
+    assert sup.where((F.col("status") == "tagged") != F.col("subject_tag").isNotNull()).count() == 0
+    assert s.groupBy("institute_name", "semester", "k").count().where("count > 1").count() == 0
+
+
+def test_alias_patch(spark, sf01):
+    from plandelta.sources.exports import ExportSet
+
+    x = ExportSet(spark, sf01)
+    xw = catalogue.course_crosswalk_build(x.catalogue, x.delivery_export, x.content_items)
+    aliases = spark.createDataFrame([("Totally Unknown Course", "Data Structures and Algorithms"),
+                                     ("Backend Services using Node", "Backend Services with Node"),
+                                     ("Nothing", "Not A Catalogue Course")],
+                                    "raw_title string, catalogue_course_title string")
+    patched = catalogue.crosswalk_alias_patch(xw, x.catalogue, aliases)
+    inserted = patched.where("layer = 'alias'").collect()
+    assert [r.raw_title for r in inserted] == ["Totally Unknown Course"]
+    assert patched.where("layer != 'alias'").count() == xw.count()
+    keep = {(r.layer, r.course_key): r.match_status for r in xw.collect()}
+    for r in patched.where("layer != 'alias'").collect():
+        assert r.match_status == keep[(r.layer, r.course_key)] or (
+            keep[(r.layer, r.course_key)] == "unmapped" and r.match_status == "alias")

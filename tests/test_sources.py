@@ -80,3 +80,17 @@ def test_classifier_held_out_accuracy(spark, sf01):
     assert scored.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
     labels = {r[0] for r in ExportSet(spark, sf01).issue_log.select("rca_group_category").distinct().collect()}
     assert {r.predicted for r in scored.select("predicted").distinct().collect()} <= labels
+
+
+def test_classifier_keeps_model_and_review_queue(spark, sf01):
+    from plandelta.plans.issue_model import REVIEW_CONFIDENCE, issue_category_classifier
+    from plandelta.sources.exports import ExportSet
+
+    home = tempfile.mkdtemp(prefix="model-")
+    scored = issue_category_classifier(ExportSet(spark, sf01).issue_log, f"{home}/model", f"{home}/review")
+    acc = spark.read.parquet(f"{home}/model/held_out_accuracy").first()
+    assert acc.held_out_rows > 0 and 0 <= acc.accuracy <= 1
+    assert os.path.isdir(f"{home}/model/model/stages")
+    queue = spark.read.parquet(f"{home}/review")
+    want = scored.where(F.col("rca_group_category").isNull() & (F.col("confidence") < REVIEW_CONFIDENCE))
+    assert queue.count() == want.count()
