@@ -103,3 +103,35 @@ def test_feedback_merge_equals_batch_and_survives_restart(spark, odd):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     again = jobs.feedback_stream_merge(spark, odd, out, ck)
     assert again.count() == want.count()
+
+
+def test_feedback_merge_in_waves_with_unkeyed_rows(spark):
+    from plandelta.plans.cleaners import session_feedback_build
+    from plandelta.streaming.jobs import COMMENT_COLUMNS, SCORE_COLUMNS
+
+    # made-up feedback rows for the test; some lack a session id
+    q1 = [("C1", "AB-12", "T1", None, "10", "4", "4"), ("C1", "", "T0", None, "1", "2", "3")]
+    l1 = [("C1", "ab12", "T1", None, "good", None, None)]
+    q2 = [("C1", "ab-12", "T1 again", None, "5", "3", "3"), ("C2", "ff", "T2", "u1", "7", "5", "5")]
+    l2 = [("C2", "FF", "T2", "u1", "fine", "", None), ("C3", None, "T3", None, "x", None, None)]
+    land = tempfile.mkdtemp(prefix="landing-")
+    home = tempfile.mkdtemp(prefix="stream-")
+    qs, ls = ", ".join(f"{c} string" for c in SCORE_COLUMNS), ", ".join(f"{c} string" for c in COMMENT_COLUMNS)
+
+    def drop(rows, schema, name):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        cols = [c.split(" ")[0] for c in schema.split(", ")]
+        table = pa.table({c: pa.array([r[i] for r in rows], pa.string()) for i, c in enumerate(cols)})
+        pq.write_table(table, os.path.join(land, f"{name}.parquet"))
+
+    drop(q1, qs, "feedback_scores_1")
+    drop(l1, ls, "feedback_comments_1")
+    jobs.feedback_stream_merge(spark, land, os.path.join(home, "t"), os.path.join(home, "c")).collect()
+    drop(q2, qs, "feedback_scores_2")
+    drop(l2, ls, "feedback_comments_2")
+    got = jobs.feedback_stream_merge(spark, land, os.path.join(home, "t"), os.path.join(home, "c"))
+    want = session_feedback_build(spark.createDataFrame(q1 + q2, qs), spark.createDataFrame(l1 + l2, ls))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.count() == want.count() == 5
