@@ -135,3 +135,25 @@ def test_feedback_merge_in_waves_with_unkeyed_rows(spark):
     want = session_feedback_build(spark.createDataFrame(q1 + q2, qs), spark.createDataFrame(l1 + l2, ls))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == want.count() == 5
+
+
+def test_weekly_counts_with_late_wave(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from plandelta.functions.dates import week_start
+    from plandelta.plans.cleaners import clean_course_delivery
+
+    table = pq.read_table(f"{sf001}/delivery_export.parquet")
+    # the second wave holds every other row, so old weeks receive late rows
+    idx_a = [i for i in range(table.num_rows) if i % 2 == 0]
+    idx_b = [i for i in range(table.num_rows) if i % 2 == 1]
+    land = tempfile.mkdtemp(prefix="landing-")
+    home = tempfile.mkdtemp(prefix="stream-")
+    pq.write_table(table.take(idx_a), os.path.join(land, "delivery_export_1.parquet"))
+    jobs.weekly_delivery_counts_stream(spark, land, os.path.join(home, "t"), os.path.join(home, "c")).collect()
+    pq.write_table(table.take(idx_b), os.path.join(land, "delivery_export_2.parquet"))
+    got = jobs.weekly_delivery_counts_stream(spark, land, os.path.join(home, "t"), os.path.join(home, "c"))
+    d = clean_course_delivery(spark.read.parquet(f"{sf001}/delivery_export.parquet")).where("is_scheduled")
+    want = (d.groupBy("institute_name", week_start("start_ts").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("scheduled"), F.count_if(F.col("session_status") == "COMPLETED").alias("completed")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
