@@ -172,7 +172,8 @@ def lowest_rated_sessions(link: DataFrame, feedback: DataFrame, k: int = 10) ->
          .select("institute_name", "semester", "session_id", "session_title",
                  num("teaching_quality_rating").alias("teaching_quality_rating"), "total_feedbacks")
          .where(F.col("teaching_quality_rating").isNotNull()))
-    w = Window.partitionBy("institute_name", "semester").orderBy("teaching_quality_rating", "session_id", "session_title")
+    w = Window.partitionBy("institute_name", "semester").orderBy(
+        "teaching_quality_rating", "session_id", "session_title", "total_feedbacks")
     return f.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
@@ -204,7 +205,9 @@ def unlinked_diagnosis(link: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def course_sessions(link: DataFrame, feedback: DataFrame, k: int = 200) -> DataFrame:
     """First ``k`` scheduled sessions per campus and course, with link and mean ratings."""
-    w = Window.partitionBy("institute_name", "course_title").orderBy("start_ts", "section_name", "session_title")
+    # ties at the cut are broken by the remaining columns, so reruns keep the same rows
+    w = Window.partitionBy("institute_name", "course_title").orderBy(
+        "start_ts", "section_name", "session_title", "session_type", "link_precision", "session_id", "unit_id")
     first = (link.where("is_scheduled")
              .select("institute_name", "course_title", "session_title", "section_name", "start_ts",
                      "session_type", "link_precision", "session_id", "unit_id")
@@ -599,3 +602,33 @@ SELECT institute_name, semester, link, numerator, denominator,
             WHEN coalesce(round(100.0 * numerator / nullif(denominator, 0)), 0) >= 50 THEN 'amber' ELSE 'red' END AS band
 FROM u
 """
+
+LOWEST_RATED_SESSIONS_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE},
+ls AS (SELECT DISTINCT institute_name, semester, session_id FROM L WHERE session_id IS NOT NULL),
+r AS (SELECT ls.institute_name, ls.semester, F.session_id, F.session_title,
+             TRY_CAST(F.teaching_quality_rating AS DOUBLE) AS teaching_quality_rating, F.total_feedbacks
+      FROM F JOIN ls ON ls.institute_name = F.institute_name AND ls.session_id = F.session_id
+      WHERE TRY_CAST(F.teaching_quality_rating AS DOUBLE) IS NOT NULL)
+SELECT institute_name, semester, session_id, session_title, teaching_quality_rating, total_feedbacks
+FROM (SELECT *, row_number() OVER (PARTITION BY institute_name, semester
+                                   ORDER BY teaching_quality_rating, session_id NULLS FIRST, session_title NULLS FIRST,
+                                            total_feedbacks NULLS FIRST) AS rn FROM r)
+WHERE rn <= 10
+"""
+
+COURSE_SESSIONS_SQL = f"""
+WITH {_base_ctes()}, {_LINK_CTE},
+k AS (SELECT * FROM (SELECT institute_name, course_title, session_title, section_name, start_ts, session_type,
+                            link_precision, session_id, unit_id,
+                            row_number() OVER (PARTITION BY institute_name, course_title
+                                               ORDER BY start_ts, section_name NULLS FIRST, session_title NULLS FIRST,
+                                                        session_type NULLS FIRST, link_precision NULLS FIRST,
+                                                        session_id NULLS FIRST, unit_id NULLS FIRST) AS rn
+                     FROM L WHERE is_scheduled) WHERE rn <= 200),
+r AS (SELECT institute_name, session_id, round(avg(TRY_CAST(session_understanding_rating AS DOUBLE)), 2) AS u,
+             round(avg(TRY_CAST(teaching_quality_rating AS DOUBLE)), 2) AS t FROM F GROUP BY ALL)
+SELECT k.institute_name, course_title, session_title, section_name, start_ts, session_type, link_precision,
+       k.session_id, unit_id, r.u AS avg_understanding, r.t AS avg_teaching
+FROM k LEFT JOIN r ON r.institute_name = k.institute_name AND r.session_id = k.session_id
+"""

@@ -21,6 +21,8 @@ CASES = [
     ("instructor_weekly_load", delivery.instructor_weekly_load_job, delivery.INSTRUCTOR_WEEKLY_LOAD_SQL),
     ("unmapped_courses_report", delivery.unmapped_courses_report_job, delivery.UNMAPPED_COURSES_SQL),
     ("alignment_scorecard", delivery.alignment_scorecard_job, delivery.ALIGNMENT_SCORECARD_SQL),
+    ("lowest_rated_sessions", delivery.lowest_rated_sessions_job, delivery.LOWEST_RATED_SESSIONS_SQL),
+    ("course_sessions", delivery.course_sessions_job, delivery.COURSE_SESSIONS_SQL),
 ]
 
 
