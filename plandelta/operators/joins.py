@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
 
-# Size verdicts per logical plan (semantic hash) within this process. A stale
-# verdict can only change the join strategy, never the result.
-_VERDICTS: dict[tuple[int, int], bool] = {}
+# Size checks per logical plan (semantic hash) within this process. A stale
+# answer can only change the join strategy, never the result.
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -27,10 +27,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     (AQE may still convert it at run time from measured sizes).
     """
     key = (df.semanticHash(), max_rows)
-    small = _VERDICTS.get(key)
+    small = _SIZE_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _VERDICTS[key] = small
+        _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
 
 

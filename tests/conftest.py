@@ -88,4 +88,4 @@ def assert_same_rows(spark_df, duck_rows, columns: list[str] | None = None):
     want = normalise_rows(duck_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"\nspark : {g}\noracle: {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"\nspark: {g}\nsql:   {w}"
