@@ -26,9 +26,14 @@ ENTRY_COLUMNS = ["institute_name", "section_name", "course_title", "session_type
 
 
 def section_entries(delivery: DataFrame) -> DataFrame:
-    """Distinct (campus, section, course, type, start) of scheduled rows with a section."""
+    """Distinct (campus, section, course, type, start) of scheduled rows with a section.
+
+    Rows are hash-partitioned by section once; the de-duplication and every
+    later window over the section's timetable reuse that partitioning, so each
+    rule costs a single shuffle.
+    """
     return (delivery.where(F.col("is_scheduled") & F.col("section_name").isNotNull())
-            .select(*ENTRY_COLUMNS).distinct())
+            .select(*ENTRY_COLUMNS).repartition("institute_name", "section_name").distinct())
 
 
 def rule_consecutive_lectures(delivery: DataFrame) -> DataFrame:
