@@ -242,20 +242,29 @@ def _band(p):
 
 
 def alignment_scorecard(link: DataFrame, subject_tags: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Share of each link of the data chain that holds, per campus and semester (four rows each)."""
+    """Share of each link of the data chain that holds, per campus and semester (four rows each).
+
+    The bridged table is reduced once to one row per (campus, semester, course,
+    linked session) with its counts; that digest (far smaller than the bridged
+    rows) is written once and feeds all four measures.
+    """
     keys = ["institute_name", "semester"]
-    base = (link.groupBy(*keys)
-            .agg(F.count_if("is_scheduled").alias("_sched"),
-                 F.count_if(F.col("is_scheduled") & F.col("linked")).alias("_linked"),
-                 F.count_if(F.col("is_scheduled") & F.col("instructor_name").isNotNull()).alias("_instr")))
+    sid = F.when(F.col("is_scheduled") & F.col("linked"), F.col("session_id"))
+    digest = materialise(
+        link.groupBy(*keys, "course_title", sid.alias("_sid"))
+        .agg(F.count_if("is_scheduled").alias("_sched"),
+             F.count_if(F.col("is_scheduled") & F.col("linked")).alias("_linked"),
+             F.count_if(F.col("is_scheduled") & F.col("instructor_name").isNotNull()).alias("_instr")),
+        "scorecard_digest")
+    base = digest.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("_sched", "_linked", "_instr")])
     tags = (subject_tags.select("institute_name", "semester", course_key("university_course").alias("_ck"))
             .where(F.col("_ck").isNotNull()).distinct().withColumn("_tagged", F.lit(True)))
-    titles = (link.where(is_curriculum("course_title")).select(*keys, "course_title").distinct()
+    titles = (digest.where(is_curriculum("course_title")).select(*keys, "course_title").distinct()
               .withColumn("_ck", course_key("course_title")))
     tag_share = (titles.join(tags, ["institute_name", "semester", "_ck"], "left").groupBy(*keys)
                  .agg(F.count_if(F.col("_tagged").isNotNull()).alias("_tag_num"), F.count(F.lit(1)).alias("_tag_den")))
     fb = feedback.select("institute_name", "session_id").distinct().withColumn("_fb", F.lit(True))
-    sessions = (link.where(F.col("is_scheduled") & F.col("linked")).select(*keys, "session_id").distinct()
+    sessions = (digest.where(F.col("_sid").isNotNull()).select(*keys, F.col("_sid").alias("session_id")).distinct()
                 .join(fb, ["institute_name", "session_id"], "left").groupBy(*keys)
                 .agg(F.count_if(F.col("_fb").isNotNull()).alias("_fb_num"), F.count(F.lit(1)).alias("_fb_den")))
 
@@ -381,10 +390,8 @@ def instructor_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alignment_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard reads the bridged table three times, so it is materialised
-    once (one bridge join) instead of being recomputed per branch."""
     x = ExportSet(spark, data_dir)
-    return alignment_scorecard(materialise(x.link, "session_link"), x.subject_tags, x.feedback)
+    return alignment_scorecard(x.link, x.subject_tags, x.feedback)
 
 
 def unmapped_courses_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
