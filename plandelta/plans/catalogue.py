@@ -533,3 +533,9 @@ def subject_tags_with_supplement(subject_tags: DataFrame, supplement: DataFrame)
     exact repeats removed (the sheet itself repeats some rows)."""
     extra = supplement.where(F.col("status") == "tagged").select(*subject_tags.columns)
     return subject_tags.unionByName(extra).distinct()
+
+
+def subject_tags_extended_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = ExportSet(spark, data_dir)
+    supplement = subject_tags_supplement_build(x.subject_tags, x.delivery, x.course_plan, x.campuses)
+    return subject_tags_with_supplement(x.subject_tags, supplement)

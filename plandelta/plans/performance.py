@@ -196,3 +196,7 @@ def perf_rollups(performance: DataFrame) -> DataFrame:
         pct("coding_completions", "coding_attempts", 1).alias("coding_completion_pct"),
         ratio("_cod_att_num", "_cod_att_den", 1.0, 1).alias("coding_attendance_pct"),
     )
+
+
+def perf_rollups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return perf_rollups(ExportSet(spark, data_dir).performance)
