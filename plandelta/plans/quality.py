@@ -272,19 +272,22 @@ READABILITY_SCHEMA = "path string, format string, bytes long, rows long, error s
 
 
 def _sweep_batches(batches):
-    import io
-
     import pandas as pd
     import pyarrow.csv as pacsv
+    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for batch in batches:
         out = []
-        for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
+        for path, length in zip(batch["path"], batch["length"]):
             fmt = "parquet" if path.endswith(".parquet") else "csv"
             try:
-                data = io.BytesIO(bytes(content))
-                rows = pq.ParquetFile(data).metadata.num_rows if fmt == "parquet" else pacsv.read_csv(data).num_rows
+                fs, inner = pafs.FileSystem.from_uri(path)
+                with fs.open_input_file(inner) as fh:
+                    if fmt == "parquet":
+                        rows = pq.ParquetFile(fh).metadata.num_rows  # footer only
+                    else:
+                        rows = sum(b.num_rows for b in pacsv.open_csv(fh))  # streamed in blocks
                 out.append((path, fmt, int(length), int(rows), None))
             except Exception as exc:
                 out.append((path, fmt, int(length), None, f"{type(exc).__name__}: {exc}"[:500]))
@@ -293,9 +296,11 @@ def _sweep_batches(batches):
 
 def readability_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Every Parquet/CSV file under ``folder``: readable or not, with its row count
-    (Parquet from the footer) or the error. Files are checked in parallel tasks."""
+    or the error. Files are listed by the ``binaryFile`` source without reading
+    their bytes; each task opens its files itself and reads only the Parquet
+    footer, or streams a CSV in blocks, so no file is held whole in memory."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.{parquet,csv}").load(folder).select("path", "length", "content"))
+             .option("pathGlobFilter", "*.{parquet,csv}").load(folder).select("path", "length"))
     return files.mapInPandas(_sweep_batches, READABILITY_SCHEMA)
 
 
