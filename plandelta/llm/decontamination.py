@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,52 +34,66 @@ hour hours day days week weeks month months year years dollar dollars euro euros
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(64)], np.uint64)
 
 
-class Canon:
-    """Remembers for each word the hash of its template form at the start of a sentence and inside one."""
+NUMBER_FORM, UNIT_FORM, NAME_FORM = (xxhash.xxh64_intdigest(x) | 1 for x in ("<number>", "<unit>", "<name>"))
+STRANGE, BLANK = 0, 2  # words that no question has, and bare punctuation; one more if a sentence ends there
 
-    def __init__(self) -> None:
-        self.at: dict[str, int] = {}
-        self.words: list[str] = []
-        self.forms = np.zeros((0, 6), np.uint64)  # as written, first, inner, slot if first, slot if inner, ends a sentence
 
-    def learn(self, words: list[str]) -> np.ndarray:
-        if len(self.at) > KEPT_WORDS:
-            self.__init__()
-        new = [w for w in dict.fromkeys(words) if w not in self.at]
-        if new:
-            self.at.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-            self.words += new
-            self.forms = np.concatenate([self.forms, np.array([*map(self._forms, new)], np.uint64)])
-        return np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
+def word_hash(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.strip(EDGES).lower()) | 1
 
-    @staticmethod
-    def _forms(word: str) -> tuple[int, ...]:
+
+class Canon(dict):
+    """Numbers words by their template form, at the start of a sentence and inside one.
+
+    With ``known``, a table of marks for the words of all questions, other words are only told apart where
+    they could fill a placeholder.
+    """
+
+    def __init__(self, known: bytes | None):
+        self.known, self.words = known, [""] * 4
+        self.forms = np.zeros((1024, 6), np.uint64)  # as written, first, inner, slot if first, slot if inner, ends a sentence
+        self.forms[[1, 3], 5] = 1
+
+    def __missing__(self, word: str) -> int:
         core = word.strip(EDGES)
-        if not core:
-            return 0, 0, 0, 0, 0, word[-1:] in (".", "!", "?")
         low = core.lower()
-        kind = "<number>" if NUMBER.fullmatch(core) else "<unit>" if low in UNITS else None
-        name = kind or ("<name>" if core[0].isupper() and not core.isupper() else None)
-        own, first, inner = (xxhash.xxh64_intdigest(x) | 1 for x in (low, kind or low, name or low))
-        return own, first, inner, bool(kind), bool(name), word.rstrip("\"'”’)]")[-1:] in (".", "!", "?", ":")
+        ends = word.rstrip("\"'”’)]")[-1:] in (".", "!", "?", ":")
+        kind = NUMBER_FORM if core and not core.isalpha() and NUMBER.fullmatch(core) else UNIT_FORM if low in UNITS else 0
+        name = kind or (NAME_FORM if core != low and core[0].isupper() and not core.isupper() else 0)
+        own = xxhash.xxh64_intdigest(low) | 1
+        if not core:
+            at = BLANK + ends
+        elif self.known and not name and not self.known[own >> (64 - FILTER_BITS)]:
+            at = STRANGE + ends
+        else:
+            at = len(self.words)
+            self.words.append(low)
+            if at == len(self.forms):
+                self.forms = np.concatenate([self.forms, np.zeros_like(self.forms)])
+            self.forms[at] = own, kind or own, name or own, bool(kind), bool(name), ends
+        self[word] = at
+        return at
 
 
 def _windows(canon: Canon, texts: list[str], marks: np.ndarray | None) -> pd.DataFrame:
     """Distinct template windows of each text, those in ``marks`` if given: row, window, values of the slots."""
     split = [t.split() for t in texts]
     row = np.repeat(np.arange(len(split)), [len(w) for w in split])
-    at = canon.learn([w for words in split for w in words])
-    forms = canon.forms[at]
+    at = np.fromiter(map(canon.__getitem__, chain.from_iterable(split)), np.int64, len(row))
     first = np.ones(len(at), bool)
-    first[1:] = (row[1:] != row[:-1]) | (forms[:-1, 5] == 1)
-    some = forms[:, 0] != 0
-    row, at, forms, first = row[some], at[some], forms[some], first[some]
-    slot = np.where(first, forms[:, 3], forms[:, 4]).astype(bool)
-    form = np.where(first, forms[:, 1], forms[:, 2])
+    first[1:] = (row[1:] != row[:-1]) | (canon.forms[at[:-1], 5] == 1)
+    some = at & ~1 != BLANK
+    row, at, first = row[some], at[some], first[some]
     sizes = np.bincount(row, minlength=len(texts))
     begins = np.cumsum(sizes) - sizes
-    start = np.flatnonzero((np.arange(len(row)) + WINDOW <= (begins + sizes)[row]) | (np.arange(len(row)) == begins[row]))
-    width = np.minimum(WINDOW, sizes[row[start]])  # a shorter text is one window
+    strange = np.cumsum(np.append(0, at < BLANK))
+    start = np.arange(len(row))
+    width = np.minimum(WINDOW, sizes[row])  # a shorter text is one window
+    start = start[(start + width <= (begins + sizes)[row]) & (strange[np.minimum(start + width, len(row))] == strange[start])]
+    width = width[start]
+    forms = canon.forms[at]
+    slot = np.where(first, forms[:, 3], forms[:, 4]).astype(bool)
+    form = np.where(first, forms[:, 1], forms[:, 2])
     template, written, slots = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64), np.zeros(len(start), np.int64)
     for k in range(WINDOW):
         here = np.minimum(start + k, len(row) - 1)
@@ -92,20 +107,23 @@ def _windows(canon: Canon, texts: list[str], marks: np.ndarray | None) -> pd.Dat
     if marks is not None:
         hit = marks[(key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
         start, width, key, loose = start[hit], width[hit], key[hit], loose[hit]
-    values = [[canon.words[at[i]].strip(EDGES).lower() for i in range(a, a + n) if slot[i]] if free else []
+    values = [[canon.words[at[i]] for i in range(a, a + n) if slot[i]] if free else []
               for a, n, free in zip(start, width, loose)]
     found = pd.DataFrame({"row": row[start], "key": key.view(np.int64), "slots": pd.Series(values, dtype=object)})
     return found[~found.duplicated(["row", "key"])]
 
 
 def template_windows(texts: DataFrame, marks=None) -> DataFrame:
-    """Distinct windows ``(id, sum, key, slots)`` of a table ``(id, sum, text)``; ``marks`` is a broadcast filter."""
+    """Distinct windows ``(id, sum, key, slots)`` of a table ``(id, sum, text)``; ``marks`` holds the broadcast
+    marks of the words and of the windows to look for."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        canon = Canon()
+        known, wanted = marks.value if marks else (None, None)
+        canon = Canon(known)
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.iloc[start:start + 200]
-                found = _windows(canon, part["text"].tolist(), marks.value if marks else None)
+                canon = canon if len(canon) < KEPT_WORDS else Canon(known)
+                found = _windows(canon, part["text"].tolist(), wanted)
                 own = part.iloc[found.pop("row").to_numpy()][["id", "sum"]].reset_index(drop=True)
                 yield pd.concat([own, found.reset_index(drop=True)], axis=1)
 
@@ -113,6 +131,14 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
     return texts.mapInPandas(of, f"id {kind}, sum long, key long, slots array<string>")
 
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A fixed number of marks, those of the leading bits of all keys set."""
+    marks = np.zeros(1 << FILTER_BITS, bool)
+    at = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("at")).distinct()  # at most 2**22 numbers
+    marks[at.toPandas()["at"].to_numpy(np.int64)] = True
+    return marks
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
@@ -134,10 +160,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     # an item in a document shows at least one of its rarest windows, for only so many may be missing
     rare = F.row_number().over(per_item.orderBy("common", "key")) <= F.col("of") - F.ceil(F.col("of") * min_share) + 1
     items = materialise(items.withColumn("rare", rare), "item-windows")
-    marks = np.zeros(1 << FILTER_BITS, bool)
-    slots = items.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("at")).distinct()  # at most 2**22 numbers
-    marks[slots.toPandas()["at"].to_numpy(np.int64)] = True
-    hits = materialise(template_windows(rows(docs, id_col, text_col), spark.sparkContext.broadcast(marks)), "document-windows")
+    words = benchmark.select(F.explode(F.split(item_text_col, r"\s+")).alias("word")).distinct()
+    words = words.mapInPandas(lambda batches: (pd.DataFrame({"key": b["word"].map(word_hash).astype("uint64").to_numpy().view("int64")}) for b in batches), "key long")
+    marks = spark.sparkContext.broadcast((_marks(words).tobytes(), _marks(items)))
+    hits = materialise(template_windows(rows(docs, id_col, text_col), marks), "document-windows")
 
     likely = hits.select("id", "sum", "key").join(items.where("rare").select("key", "item", "item_sum"), "key").drop("key").distinct()
     likely = likely.withColumnsRenamed({"id": "doc", "sum": "doc_sum"})
