@@ -54,7 +54,7 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str =
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one record per row of a table with ``digest`` and ``refers_to``.
+    """Write one record per row of a table with ``digest`` and ``refers_to``, gzipped.
 
     Rows that refer to another become revisit records: headers alone, the payload is that of the
     record they name. Record ids are made from ``id_col``.
@@ -77,7 +77,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.lit("Content-Type: application/http;msgtype=response"), line("Content-Length", F.octet_length(block).cast("string")), F.lit(""), block)
     # records end with two line breaks, which the writer puts between lines
-    pages.select(record.alias("value")).write.option("lineSep", CRLF * 2).text(path)
+    pages.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(path)
 
 
 @dataclass
