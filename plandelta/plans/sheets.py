@@ -1,194 +1,112 @@
-"""Plans read from free-form planning workbooks.
-
-Schedule sheets differ in layout: the header row sits somewhere in the first
-rows, columns are found by header words, and the week column is chosen by
-how many of its values are plausible week numbers (a 'Week' column may hold
-dates). The course-level sheet holds several blocks; only the first counts.
-All of it is DataFrame work over the long rows of ``workbook_rows``:
-higher-order functions on the cell arrays and windows per sheet (a sheet is
-bounded by the spreadsheet row limit).
+"""Tables inside free-form workbook sheets.
+
+A sheet may hold notes, several tables and spacer rows. A table is found by its
+labels: the first row that carries all labels asked for starts it, wherever that
+row stands, and the same labels further down start the next one. Cells are then read by
+label. Where a label says little, as with weeks, the column is chosen by the values of
+all its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from plandelta.functions.dates import serial_or_iso_date, week_number
 from plandelta.functions.numbers import number_clean
-from plandelta.functions.text import UUID_PATTERN
+from plandelta.functions.text import UUID_PATTERN, uuid_extract
 from plandelta.sources.workbook import workbook_name
 
-HEADER_SCAN_ROWS = 20
-WEEK_SCAN_ROWS = 400
+SHEET = ["file", "sheet"]
 # Title pattern of a sub-module row (a part of the course above it).
 SUBMODULE_TITLE = r"(?i)\bpart\s*\d+\s*module\b"
 
 
-def _has(c: Column, *tokens: str) -> Column:
-    low = F.lower(F.coalesce(c, F.lit("")))
-    cond = F.lit(True)
-    for t in tokens:
-        cond = cond & low.contains(t)
-    return cond
+def plain_label(cell: Column) -> Column:
+    """A header cell in lower case, words in the singular, one space between them."""
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(cell, F.lit(""))), "[^a-z0-9]+", " "))
+    return F.regexp_replace(words, r"s\b", "")
+
 
+def labelled_rows(rows: DataFrame, *labels: str) -> DataFrame:
+    """Rows below a header that has all ``labels`` (in plain form), from every sheet that has one.
+
+    Adds ``labels``, the plain labels of the sheet's first such header, and ``block``, which counts headers from 1.
+    """
+    plain = F.transform("cells", plain_label)
+    is_header = F.forall(F.array(*map(F.lit, labels)), lambda label: F.array_contains("_plain", label))
+    marked = rows.withColumn("_plain", plain).withColumn("_header", is_header)
+    first = marked.where("_header").groupBy(*SHEET).agg(F.min_by("_plain", "row_idx").alias("labels"))
+    so_far = Window.partitionBy(*SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (marked.join(first, SHEET).withColumn("block", F.count_if("_header").over(so_far))
+            .where("block > 0 and not _header").drop("_plain", "_header"))
 
-def find_col(cells: Column, *variants: tuple[str, ...]) -> Column:
-    """0-based index of the first cell containing all tokens of any variant, else NULL."""
-    def pred(c: Column) -> Column:
-        cond = F.lit(False)
-        for tokens in variants:
-            cond = cond | _has(c, *tokens)
-        return cond
 
-    pos = F.array_position(F.transform(cells, pred), True)
-    return F.when(pos > 0, (pos - 1).cast("int"))
+def value_under(label: str) -> Column:
+    """Trimmed cell below a label; '' where the row or the label is missing."""
+    return cell_at(F.array_position("labels", label))
 
 
-def _cell(cells: Column, idx: Column) -> Column:
-    return F.trim(F.when(idx.isNotNull(), F.try_element_at(cells, idx + 1)))
+def cell_at(place: Column) -> Column:
+    return F.coalesce(F.trim(F.when(place > 0, F.try_element_at("cells", place.cast("int")))), F.lit(""))
 
 
-def _serial_date(c: Column) -> Column:
-    """A date cell: spreadsheet serial (guarded to plausible days) or ISO text."""
-    return serial_or_iso_date(c)
+def best_column(table: DataFrame, fits, hint: str) -> DataFrame:
+    """Per sheet the column with the most fitting values; one labelled with ``hint`` counts double."""
+    cells = table.select(*SHEET, F.posexplode("cells").alias("i", "value"), "labels")
+    weight = F.when(F.try_element_at("labels", F.col("i") + 1).contains(hint), 2).otherwise(1)
+    counts = cells.where(fits(F.trim("value"))).groupBy(*SHEET, "i").agg(F.sum(weight).alias("n"))
+    return counts.groupBy(*SHEET).agg((F.min_by("i", F.struct(-F.col("n"), "i")) + 1).alias("place"))
 
 
-def university_of(file_col: Column) -> Column:
+def campus_of(file: Column) -> Column:
     """Campus code from a workbook named '<CODE>-<kind>.xlsx'."""
-    return F.regexp_extract(workbook_name(file_col), r"^([^-]+)", 1)
+    return F.substring_index(workbook_name(file), "-", 1)
 
 
 def designed_sequence_from_sheets(rows: DataFrame) -> DataFrame:
-    """Unit-level plan rows from schedule sheets (header with a unit-id column and a week/day/start column)."""
-    keys = ["file", "sheet"]
-    is_header = (F.exists("cells", lambda c: _has(c, "unit", "id") | _has(c, "units", "id"))
-                 & F.exists("cells", lambda c: _has(c, "week") | _has(c, "day") | _has(c, "start")))
-    headers = (rows.where((F.col("row_idx") < HEADER_SCAN_ROWS) & is_header)
-               .groupBy(*keys).agg(F.min_by(F.struct("row_idx", "cells"), "row_idx").alias("h")))
-    headers = headers.select(
-        *keys, F.col("h.row_idx").alias("hi"), F.col("h.cells").alias("hdr"),
-        find_col(F.col("h.cells"), ("unit", "id"), ("units", "id")).alias("c_uid"),
-        find_col(F.col("h.cells"), ("course",)).alias("c_crs"),
-        find_col(F.col("h.cells"), ("topic",)).alias("c_top"),
-        find_col(F.col("h.cells"), ("session", "name")).alias("c_ses"),
-        find_col(F.col("h.cells"), ("type",)).alias("c_typ"),
-        find_col(F.col("h.cells"), ("start",)).alias("c_start"))
-    body = rows.join(headers, keys).where(F.col("row_idx") > F.col("hi"))
-    uid = _cell(F.col("cells"), F.col("c_uid"))
-    body = body.withColumn("_uid", uid).where(F.col("_uid").rlike(f"^{UUID_PATTERN}$"))
-
-    # week column: among 'week' headers (else 'day'), the one with most plausible week numbers
-    cands = headers.select(*keys, "hdr", F.posexplode("hdr").alias("pos", "h"))
-    has_week = cands.groupBy(*keys).agg(F.max(_has(F.col("h"), "week").cast("int")).alias("_any_week"))
-    cands = (cands.join(has_week, keys)
-             .where(F.when(F.col("_any_week") == 1, _has(F.col("h"), "week")).otherwise(_has(F.col("h"), "day")))
-             .select(*keys, "pos"))
-    window_rows = body.where(F.col("row_idx") <= F.col("hi") + WEEK_SCAN_ROWS).select(*keys, "cells")
-    hits = (window_rows.join(cands, keys)
-            .where(week_number(_cell(F.col("cells"), F.col("pos"))).isNotNull())
-            .groupBy(*keys, "pos").agg(F.count(F.lit(1)).alias("hits")))
-    week_col = hits.groupBy(*keys).agg(F.min_by("pos", F.struct(-F.col("hits"), F.col("pos"))).alias("c_week"))
-    body = body.join(week_col, keys, "left")
-    cells = F.col("cells")
-    course = _cell(cells, F.col("c_crs"))
-    return body.select(
-        university_of(F.col("file")).alias("university"),
-        F.when(F.coalesce(course, F.lit("")) != "", course).otherwise(F.col("sheet")).alias("course"),
-        F.coalesce(_cell(cells, F.col("c_top")), F.lit("")).alias("topic"),
-        F.col("_uid").alias("unit_id"),
-        week_number(_cell(cells, F.col("c_week"))).alias("week"),
-        _serial_date(_cell(cells, F.col("c_start"))).alias("planned_start"),
-        F.coalesce(_cell(cells, F.col("c_ses")), F.lit("")).alias("session_name"),
-        F.coalesce(_cell(cells, F.col("c_typ")), F.lit("")).alias("type"),
-        "sheet", F.col("row_idx").cast("bigint").alias("seq"))
-
-
-def course_plan_from_sheets(rows: DataFrame, sheet_words: str = "student journey", max_blanks: int = 3) -> DataFrame:
-    """Course-level plan: the first block of the journey sheet, which ends at
-    the third blank title (counted cumulatively) or a repeated 'Course' header."""
-    keys = ["file", "sheet"]
-    j = rows.where(F.lower("sheet").contains(sheet_words))
-    first_sheet = j.groupBy("file").agg(F.min("sheet").alias("sheet"))
-    j = j.join(first_sheet, keys)
-    header = j.groupBy(*keys).agg(F.min_by("cells", "row_idx").alias("hdr"), F.min("row_idx").alias("hi"))
-    hdr = F.col("hdr")
-    header = header.select(
-        *keys, "hi",
-        find_col(hdr, ("session", "count"), ("sessions", "count")).alias("c_sess"),
-        find_col(hdr, ("session", "hour")).alias("c_sh"), find_col(hdr, ("practice", "hour")).alias("c_ph"),
-        find_col(hdr, ("micro",)).alias("c_mh"), find_col(hdr, ("start",)).alias("c_start"),
-        find_col(hdr, ("end",)).alias("c_end"), find_col(hdr, ("week", "required")).alias("c_wk"))
-    body = j.join(header, keys).where(F.col("row_idx") > F.col("hi"))
-    title = F.trim(F.coalesce(F.try_element_at("cells", F.lit(1)), F.lit("")))
-    order = Window.partitionBy(*keys).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    body = (body.withColumn("_title", title)
-            .withColumn("_blanks", F.sum((F.col("_title") == "").cast("int")).over(order))
-            .withColumn("_second", F.max((F.lower("_title") == "course").cast("int")).over(order)))
-    kept = body.where((F.col("_title") != "") & (F.col("_blanks") < max_blanks) & (F.col("_second") == 0))
-    cells = F.col("cells")
-
-    def num(c: str) -> Column:
-        return number_clean(_cell(cells, F.col(c)))
-
-    return kept.select(
-        university_of(F.col("file")).alias("university"), F.col("_title").alias("course"),
-        num("c_sess").alias("sessions_count"), num("c_sh").alias("session_hours"),
-        num("c_ph").alias("practice_hours"), num("c_mh").alias("micro_assessment_hours"),
-        _serial_date(_cell(cells, F.col("c_start"))).alias("start_timeline"),
-        _serial_date(_cell(cells, F.col("c_end"))).alias("end_timeline"),
-        num("c_wk").alias("weeks_required"),
-        F.col("_title").rlike(SUBMODULE_TITLE).alias("is_submodule"))
+    """Planned units: every row with a valid id below a 'Unit ID' label."""
+    table = labelled_rows(rows, "unit id").withColumn("unit_id", value_under("unit id")).where(F.col("unit_id").rlike(f"^{UUID_PATTERN}$"))
+    weeks = best_column(table, lambda v: week_number(v).isNotNull(), "week").withColumnRenamed("place", "week_at")
+    days = best_column(table, lambda v: serial_or_iso_date(v).isNotNull(), "start").withColumnRenamed("place", "day_at")
+    table = table.join(weeks, SHEET, "left").join(days, SHEET, "left")
+    return table.select(
+        campus_of(F.col("file")).alias("university"), F.coalesce(F.nullif(value_under("course"), F.lit("")), "sheet").alias("course"),
+        value_under("topic").alias("topic"), "unit_id", week_number(cell_at(F.col("week_at"))).alias("week"),
+        serial_or_iso_date(cell_at(F.col("day_at"))).alias("planned_start"), value_under("session name").alias("session_name"),
+        value_under("type").alias("type"), "sheet", F.col("row_idx").cast("bigint").alias("seq"))
+
+
+def course_plan_from_sheets(rows: DataFrame) -> DataFrame:
+    """Planned courses: the first table of a sheet that gives courses a session count; later ones are drafts."""
+    table = labelled_rows(rows, "course", "session count").where("block = 1").withColumn("course", value_under("course"))
+    numbers = {"sessions_count": "session count", "session_hours": "session hour", "practice_hours": "practice hour",
+               "micro_assessment_hours": "micro assessment hour", "weeks_required": "week required"}
+    days = {"start_timeline": "start date", "end_timeline": "end date"}
+    return table.where("course != ''").select(
+        campus_of(F.col("file")).alias("university"), "course", *[number_clean(value_under(v)).alias(k) for k, v in numbers.items()],
+        *[serial_or_iso_date(value_under(v)).alias(k) for k, v in days.items()], F.col("course").rlike(SUBMODULE_TITLE).alias("is_submodule"))
 
 
 def designed_plan_from_sheets(rows: DataFrame) -> DataFrame:
-    """Both extractions in one long table: unit rows (part 'sequence') and
-    course rows (part 'course_plan') with the columns each part fills."""
-    seq = designed_sequence_from_sheets(rows).withColumn("part", F.lit("sequence"))
-    plan = course_plan_from_sheets(rows).withColumn("part", F.lit("course_plan"))
-    return seq.unionByName(plan, allowMissingColumns=True)
+    """Planned units (part 'sequence') and courses (part 'course_plan') in one table."""
+    units = designed_sequence_from_sheets(rows).withColumn("part", F.lit("sequence"))
+    return units.unionByName(course_plan_from_sheets(rows).withColumn("part", F.lit("course_plan")), allowMissingColumns=True)
 
 
-def subject_tags_from_sheets(rows: DataFrame, campuses: DataFrame, sheet_words: str = "subjects status") -> DataFrame:
-    """The subject sheet from its workbook: local course name -> catalogue subject per campus and semester.
+def subject_tags_from_sheets(rows: DataFrame, campuses: DataFrame) -> DataFrame:
+    """Local course names with their catalogue subject, from every sheet that tags courses of a university.
 
-    Sheets named '... Sem-1 subjects status' / 'Sem-2' give the semester; the
-    first row is the header. The campus short name resolves to the campus's
-    institute name (unknown short names pass through unchanged, visible in the
-    output); the course id is the first UUID in the course-link cell. Rows
-    without campus, course or subject are skipped.
+    The semester is the number behind 'sem' in the sheet's name. An unknown campus code stands for
+    its own name (``campus_known`` false). Rows without campus, course or tag are skipped.
     """
-    from plandelta.functions.text import uuid_extract
-    from plandelta.operators.joins import bounded_broadcast
-
-    keys = ["file", "sheet"]
-    s = rows.where(F.lower("sheet").contains(sheet_words))
-    header = s.groupBy(*keys).agg(F.min_by("cells", "row_idx").alias("hdr"), F.min("row_idx").alias("hi"))
-    hdr = F.col("hdr")
-    header = header.select(
-        *keys, "hi",
-        find_col(hdr, ("university", "name"), ("unversity", "name")).alias("c_uni"),
-        find_col(hdr, ("course", "name")).alias("c_course"), find_col(hdr, ("tag",)).alias("c_tag"),
-        find_col(hdr, ("institute", "id")).alias("c_iid"), find_col(hdr, ("course", "link")).alias("c_link"),
-        find_col(hdr, ("credit",)).alias("c_credits"))
-    body = s.join(header, keys).where(F.col("row_idx") > F.col("hi"))
-    cells = F.col("cells")
-    low = F.lower("sheet")
-    semester = (F.when(low.contains("sem-1"), "Semester 1").when(low.contains("sem-2"), "Semester 2")
-                .otherwise(F.col("sheet")))
-    t = body.select(
-        semester.alias("semester"),
-        F.coalesce(_cell(cells, F.col("c_iid")), F.lit("")).alias("institute_id"),
-        F.coalesce(_cell(cells, F.col("c_uni")), F.lit("")).alias("university_short"),
-        F.coalesce(_cell(cells, F.col("c_course")), F.lit("")).alias("university_course"),
-        F.coalesce(_cell(cells, F.col("c_tag")), F.lit("")).alias("subject_tag"),
-        F.coalesce(uuid_extract(_cell(cells, F.col("c_link"))), F.lit("")).alias("course_id"),
-        F.coalesce(_cell(cells, F.col("c_credits")), F.lit("")).alias("credits"),
-    ).where((F.col("university_short") != "") & (F.col("university_course") != "") & (F.col("subject_tag") != ""))
-    names = bounded_broadcast(campuses.select(F.upper("code").alias("_code"), F.col("institute_name").alias("_inst")))
-    j = t.join(names, F.upper(F.col("university_short")) == F.col("_code"), "left")
-    return j.select("semester", "institute_id", "university_short",
-                    F.coalesce("_inst", "university_short").alias("institute_name"),
-                    "university_course", "subject_tag", "course_id", "credits",
-                    F.col("_inst").isNotNull().alias("campus_known"))
+    number = F.regexp_extract("sheet", r"(?i)sem[a-z]*\W*(\d+)", 1)
+    found = labelled_rows(rows, "university name", "course name", "tag").select(
+        F.when(number != "", F.concat(F.lit("Semester "), number)).otherwise(F.col("sheet")).alias("semester"),
+        value_under("institute id").alias("institute_id"), value_under("university name").alias("university_short"),
+        value_under("course name").alias("university_course"), value_under("tag").alias("subject_tag"),
+        F.coalesce(uuid_extract(value_under("course link")), F.lit("")).alias("course_id"), value_under("credit").alias("credits"))
+    names = campuses.select(F.upper("code").alias("_code"), F.col("institute_name").alias("_name"))
+    named = found.where("university_short != '' and university_course != '' and subject_tag != ''").join(
+        names, F.upper("university_short") == F.col("_code"), "left")
+    return named.select("semester", "institute_id", "university_short", F.coalesce("_name", "university_short").alias("institute_name"),
+                        "university_course", "subject_tag", "course_id", "credits", F.col("_name").isNotNull().alias("campus_known"))
