@@ -17,7 +17,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false"}
 def json_array(c) -> Column:
     """Elements of a JSON array as raw JSON text, NULL when not a valid array."""
     t = F.trim(col_of(c))
-    return F.when(t.startswith("["), F.from_json(t, "array<string>", _STRICT))
+    return F.when(t.startswith("[") & t.endswith("]"), F.from_json(t, "array<string>", _STRICT))
 
 
 def json_array_field_text(c, field: str, sep: str = " | ") -> Column:
@@ -37,5 +37,6 @@ def literal_dict_field(c, field: str) -> Column:
     """Value of ``field`` in a Python-literal dict written with single quotes
     ("{'content': '<p>..</p>', 'content_type': 'HTML'}"), else NULL. No eval."""
     t = F.trim(col_of(c))
+    t = F.regexp_replace(t, r"':\s*None\s*(?=[,}])", "': null")
     parsed = F.from_json(t, f"struct<{field}:string>", {"allowSingleQuotes": "true"})
     return F.when(t.startswith("{'"), parsed[field])

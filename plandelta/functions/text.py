@@ -131,11 +131,10 @@ def split_list(c, pattern: str = ",") -> Column:
     return F.filter(F.transform(parts, lambda p: F.trim(p)), lambda p: p != "")
 
 
-def slug(c, max_len: int = 60) -> Column:
+def slug(c) -> Column:
     """File-safe slug: lower case, runs of other characters to '-'."""
     s = F.regexp_replace(F.lower(F.trim(col_of(c))), r"[^a-z0-9]+", "-")
-    s = F.regexp_replace(s, r"^-+|-+$", "")
-    return F.left(s, F.lit(max_len))
+    return F.regexp_replace(s, r"^-+|-+$", "")
 
 
 def register_sql_functions(spark: SparkSession) -> None:

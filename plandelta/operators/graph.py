@@ -1,6 +1,6 @@
 """Iterative graph operators on DataFrames.
 
-Both run a bounded loop of joins and aggregations; each round's state is
+Both run a loop of joins and aggregations; each round's state is
 checkpointed to the shared checkpoint folder so lineage stays short and a
 lost executor recomputes one round, not the whole history.
 """
@@ -18,7 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def min_label_components(labels: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def min_label_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by minimum-label propagation.
 
     ``labels``: (node, label) with each node's own starting label;
@@ -30,7 +30,7 @@ def min_label_components(labels: DataFrame, edges: DataFrame, max_rounds: int =
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _cut(both.distinct())
     current = _cut(labels.select("node", "label"))
-    for _ in range(max_rounds):
+    while True:
         pushed = (both.join(current, both["src"] == current["node"])
                   .select(F.col("dst").alias("node"), "label", F.lit(None).cast(current.schema["label"].dataType).alias("_own")))
         mine = current.select("node", "label", F.col("label").alias("_own"))
@@ -39,8 +39,7 @@ def min_label_components(labels: DataFrame, edges: DataFrame, max_rounds: int =
         changed = nxt.where(F.col("label") < F.col("_own")).limit(1).count()
         current = nxt.select("node", "label")
         if changed == 0:
-            break
-    return current
+            return current
 
 
 def dag_depth(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Join helpers.
 
-* ``bounded_broadcast`` broadcasts a side only after checking it is small;
-  beyond the bound the normal shuffle join is used.
+* ``containment_pairs`` does the same for "one key contains the other" with all substrings.
 * ``prefix_pairs`` turns the condition "keys equal, or one is a prefix of the
   other" into two hash equi-joins on exploded prefixes, so it never falls back
   to a nested-loop join.
@@ -12,28 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-# Size checks per logical plan (semantic hash) within this process. A stale
-# answer can only change the join strategy, never the result.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` when it has at most ``max_rows`` rows.
-
-    The check runs one small job (``limit(max_rows + 1).count()``), once per
-    distinct plan; a larger side is returned unchanged and joins by shuffle
-    (AQE may still convert it at run time from measured sizes).
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
 def prefixes(key: Column, min_len: int = 1) -> Column:
     """Array of every prefix of ``key`` with at least ``min_len`` characters (key itself included)."""
     n = F.length(key)
@@ -43,6 +20,24 @@ def prefixes(key: Column, min_len: int = 1) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
+def substrings(text: Column, min_len: int) -> Column:
+    """Array of all distinct substrings of ``text`` with at least ``min_len`` characters."""
+    n = F.length(text)
+    from_each = F.transform(F.sequence(F.lit(1), n - min_len + 1), lambda i: F.transform(
+        F.sequence(F.lit(min_len), n - i + 1), lambda size: F.substring(text, i, size)))
+    return F.when(n >= min_len, F.array_distinct(F.flatten(from_each))).otherwise(F.array().cast("array<string>"))
+
+
+def containment_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, min_shorter: int) -> DataFrame:
+    """Distinct (left_key, right_key) pairs where one key contains the other, both of at least
+    ``min_shorter`` characters. Keys are short titles, so each has few substrings."""
+    lk = left.select(F.col(left_key).alias("_lk")).where(F.length("_lk") >= min_shorter).distinct()
+    rk = right.select(F.col(right_key).alias("_rk")).where(F.length("_rk") >= min_shorter).distinct()
+    a = lk.select("_lk", F.explode(substrings(F.col("_lk"), min_shorter)).alias("_rk")).join(rk, "_rk")
+    b = rk.select("_rk", F.explode(substrings(F.col("_rk"), min_shorter)).alias("_lk")).join(lk, "_lk")
+    return a.select("_lk", "_rk").unionByName(b).distinct().toDF(left_key, right_key)
+
+
 def prefix_pairs(left: DataFrame, right: DataFrame, group_cols: list[str], left_key: str,
                  right_key: str, min_shorter: int = 1) -> DataFrame:
     """Distinct (group..., left_key, right_key) pairs whose keys are equal or

@@ -21,7 +21,7 @@ from plandelta.functions.text import (
     is_curriculum,
     split_list,
 )
-from plandelta.operators.joins import bounded_broadcast
+from plandelta.operators.joins import containment_pairs, substrings
 from plandelta.operators.ordered import fill_down
 from plandelta.sources.exports import ExportSet
 
@@ -127,9 +127,8 @@ def content_by_course(catalogue: DataFrame, content: DataFrame) -> DataFrame:
 def course_crosswalk_build(catalogue: DataFrame, delivery_export: DataFrame, content_items: DataFrame) -> DataFrame:
     """Every course title of the catalogue, delivery and content layers mapped to a catalogue course.
 
-    Exact key matches are an equi-join. The containment fallback compares the
-    remaining distinct keys with the catalogue's keys, broadcast after a size
-    check (the catalogue is a bounded reference list).
+    Exact key matches are an equi-join. The remaining distinct keys are matched with
+    catalogue keys that they contain, or that contain them, through their substrings.
     """
     cat = catalogue.select("row_no", crosswalk_key("course_title").alias("course_key"), "course_title", "stack")
     first = Window.partitionBy("course_key").orderBy("row_no")
@@ -146,17 +145,15 @@ def course_crosswalk_build(catalogue: DataFrame, delivery_export: DataFrame, con
     self_rows = cat_layer.join(key_map, "course_key", "left").select(
         "layer", "raw_title", "course_key", F.lit("self").alias("match_status"),
         F.col("course_title").alias("catalogue_course_title"), "stack")
-    small_map = bounded_broadcast(key_map.select(F.col("course_key").alias("_ck"), F.col("row_no").alias("_row"),
-                                                 F.col("course_title").alias("_title"), F.col("stack").alias("_stack")))
+    small_map = key_map.select(F.col("course_key").alias("_ck"), F.col("row_no").alias("_row"),
+                               F.col("course_title").alias("_title"), F.col("stack").alias("_stack"))
     exact = others.join(small_map, others["course_key"] == small_map["_ck"], "left")
     matched = exact.where(F.col("_ck").isNotNull()).select(
         "layer", "raw_title", "course_key", F.lit("exact").alias("match_status"),
         F.col("_title").alias("catalogue_course_title"), F.col("_stack").alias("stack"))
     rest = exact.where(F.col("_ck").isNull()).select("layer", "raw_title", "course_key")
-    long_map = small_map.where(F.length("_ck") >= 6)
-    contains = (F.length(rest["course_key"]) >= 6) & (
-        long_map["_ck"].contains(rest["course_key"]) | rest["course_key"].contains(long_map["_ck"]))
-    partial = (rest.join(long_map, contains, "left")
+    pairs = containment_pairs(rest, small_map, "course_key", "_ck", min_shorter=6)
+    partial = (rest.join(pairs.join(small_map, "_ck"), "course_key", "left")
                .groupBy("layer", "raw_title", "course_key")
                .agg(F.min(F.when(F.col("_row").isNotNull(), F.struct("_row", "_title", "_stack"))).alias("_m")))
     partial = partial.select(
@@ -188,7 +185,7 @@ def crosswalk_alias_patch(crosswalk: DataFrame, catalogue: DataFrame, aliases: D
                         F.trim("catalogue_course_title").alias("catalogue_course_title"))
          .join(cat, "catalogue_course_title")
          .groupBy("course_key").agg(F.min(F.struct("catalogue_course_title", "_stack", "_alias_title")).alias("_a")))
-    a = bounded_broadcast(a)
+    a = a
     j = crosswalk.join(a, "course_key", "left")
     hit = (F.col("match_status") == "unmapped") & F.col("_a").isNotNull()
     patched = j.select(
@@ -314,7 +311,7 @@ def tag_rules_from_sheet(subject_tags: DataFrame) -> DataFrame:
     Longer (more specific) patterns come first: priority = (-length, pattern)."""
     tags = (subject_tags.where(F.col("subject_tag").isNotNull())
             .select(crosswalk_key("subject_tag").alias("pattern"), F.col("subject_tag").alias("tag"))
-            .where(F.length("pattern") >= 4)
+            .where("pattern != ''")
             .groupBy("pattern").agg(F.min("tag").alias("tag")))
     return tags.select(F.struct((-F.length("pattern")).alias("len"), F.col("pattern").alias("p")).alias("priority"),
                        "pattern", "tag")
@@ -323,12 +320,13 @@ def tag_rules_from_sheet(subject_tags: DataFrame) -> DataFrame:
 def apply_tag_rules(titles: DataFrame, title_col: str, rules: DataFrame) -> DataFrame:
     """First matching rule (smallest priority) per title; NULL tag when none matches.
 
-    Rules are a bounded list, broadcast after a size check; each distinct title
-    key is tested against them and reduced with min_by, so no pairs are kept.
+    A pattern may stand anywhere in the title's key; one of fewer than 4 characters only as whole
+    words. Keys meet patterns by equality of their substrings, outer spaces included.
     """
     keys = titles.select(crosswalk_key(title_col).alias("_key")).distinct()
-    r = bounded_broadcast(rules.select("priority", "pattern", "tag"), 10_000)
-    hits = (keys.join(r, keys["_key"].contains(r["pattern"]), "left")
+    whole = F.when(F.length("pattern") < 4, F.concat(F.lit(" "), "pattern", F.lit(" "))).otherwise(F.col("pattern"))
+    parts = keys.select("_key", F.explode(substrings(F.concat(F.lit(" "), "_key", F.lit(" ")), 3)).alias("_part"))
+    hits = (parts.join(rules.select("priority", whole.alias("_part"), "tag"), "_part")
             .groupBy("_key").agg(F.min_by("tag", "priority").alias("_tag")))
     return titles.withColumn("_key", crosswalk_key(title_col)).join(hits, "_key", "left").drop("_key")
 
@@ -348,7 +346,7 @@ def subject_tags_supplement_build(subject_tags: DataFrame, delivery: DataFrame,
         F.min("institute_id").alias("institute_id"), F.min("university_short").alias("university_short"))
     delivered = (delivery.where(is_curriculum("course_title"))
                  .select("institute_name", "semester", F.col("course_title").alias("university_course")))
-    codes = bounded_broadcast(campuses.select(F.col("code").alias("university"), "institute_name"))
+    codes = campuses.select(F.col("code").alias("university"), "institute_name")
     planned = (course_plan.where(~F.col("is_submodule")).join(codes, "university")
                .select("institute_name", F.lit("Semester 1").alias("semester"), F.col("course").alias("university_course")))
     cand = (delivered.unionByName(planned).groupBy("institute_name", "semester", "university_course")

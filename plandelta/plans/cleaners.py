@@ -21,7 +21,6 @@ from plandelta.functions.text import (
     squeeze,
     uuid_or_null,
 )
-from plandelta.operators.joins import bounded_broadcast
 from plandelta.sources.exports import ExportSet
 
 PLACEHOLDER = "-"
@@ -191,7 +190,7 @@ def student_performance_build(perf: DataFrame, campuses: DataFrame) -> DataFrame
     Rows whose university spelling matches no campus are left out here and
     reported by ``unmapped_performance_spellings``.
     """
-    spellings = bounded_broadcast(campus_spellings(campuses))
+    spellings = campus_spellings(campuses)
     p = _perf_squeezed(perf)
     j = p.join(spellings, p["university"] == spellings["spelling"], "inner")
     return j.select(
@@ -205,7 +204,7 @@ def student_performance_build(perf: DataFrame, campuses: DataFrame) -> DataFrame
 
 def unmapped_performance_spellings(perf: DataFrame, campuses: DataFrame) -> DataFrame:
     """Quarantine report: university spellings with no campus, with row counts."""
-    spellings = bounded_broadcast(campus_spellings(campuses))
+    spellings = campus_spellings(campuses)
     p = _perf_squeezed(perf)
     return (p.join(spellings, p["university"] == spellings["spelling"], "left_anti")
             .groupBy("university").agg(F.count(F.lit(1)).alias("rows")))
@@ -213,8 +212,8 @@ def unmapped_performance_spellings(perf: DataFrame, campuses: DataFrame) -> Data
 
 def issues_build(issue_log: DataFrame, campuses: DataFrame) -> DataFrame:
     """One row per issue and named campus code; unknown codes pass through."""
-    codes = bounded_broadcast(campuses.select(F.upper("code").alias("_code_uc"), F.col("code").alias("_code"),
-                                              F.col("institute_name").alias("_inst")))
+    codes = campuses.select(F.upper("code").alias("_code_uc"), F.col("code").alias("_code"),
+                             F.col("institute_name").alias("_inst"))
     pieces = issue_log.select("*", F.explode_outer(split_list("universities_raw", ",")).alias("_piece"))
     j = pieces.join(codes, F.upper(F.col("_piece")) == F.col("_code_uc"), "left")
     out = j.select(
@@ -232,7 +231,7 @@ def issues_build(issue_log: DataFrame, campuses: DataFrame) -> DataFrame:
 
 def unknown_code_report(issue_log: DataFrame, campuses: DataFrame) -> DataFrame:
     """Campus codes named by issues that match no campus, with issue counts."""
-    codes = bounded_broadcast(campuses.select(F.upper("code").alias("_code_uc")).distinct())
+    codes = campuses.select(F.upper("code").alias("_code_uc")).distinct()
     pieces = issue_log.select("issue_id", F.explode(split_list("universities_raw", ",")).alias("code"))
     unknown = pieces.join(codes, F.upper(F.col("code")) == F.col("_code_uc"), "left_anti")
     return unknown.groupBy("code").agg(F.countDistinct("issue_id").alias("issues"))

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from plandelta.functions.dates import hours_between, week_start
 from plandelta.functions.numbers import num, pct, ratio
 from plandelta.functions.text import course_key, is_curriculum, title_join_key
-from plandelta.operators.joins import bounded_broadcast, join_null_safe
+from plandelta.operators.joins import join_null_safe
 from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
 
@@ -99,8 +99,7 @@ def college_summary(delivery: DataFrame, schedule: DataFrame, feedback: DataFram
                     F.countDistinct("session_id").alias("rated_sessions")))
     issue_counts = (issues.where(F.col("institute_name").isNotNull()).groupBy("institute_name")
                     .agg(F.countDistinct("issue_id").alias("recorded_issues")))
-    designed = bounded_broadcast(campuses.where(F.col("designed_data_available") == "yes")
-                                 .select("institute_name", F.lit(True).alias("_designed")).distinct())
+    designed = campuses.where(F.col("designed_data_available") == "yes").select("institute_name", F.lit(True).alias("_designed")).distinct()
 
     out = (g.join(ratings, ["institute_name", "semester"], "left")
            .join(issue_counts, "institute_name", "left")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plandelta.functions.text import course_key_loose, split_list
-from plandelta.operators.graph import dag_depth, min_label_components
-from plandelta.operators.joins import prefix_pairs
+from plandelta.operators.graph import dag_depth
+from plandelta.operators.joins import prefixes
 from plandelta.plans.catalogue import catalogue_ids
 from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
@@ -18,8 +18,8 @@ def course_title_clusters(*title_columns: DataFrame, min_prefix: int = 6) -> Dat
 
     Titles sharing a non-empty loose key are one node of the key graph; keys
     are linked when one is a prefix of the other and the shorter has at least
-    ``min_prefix`` characters (equi-joins on exploded prefixes). Components
-    come from min-label propagation; a title with an empty key stands alone.
+    ``min_prefix`` characters, matched by one equi-join on exploded prefixes. A
+    title with an empty key stands alone.
     """
     titles = None
     for df in title_columns:
@@ -28,11 +28,13 @@ def course_title_clusters(*title_columns: DataFrame, min_prefix: int = 6) -> Dat
     # the title vocabulary is read by every later step: write it once
     titles = materialise(titles.distinct().withColumn("_k", course_key_loose("title")), "title_vocabulary")
     keyed = titles.where(F.col("_k") != "")
-    labels = keyed.groupBy(F.col("_k").alias("node")).agg(F.min("title").alias("label"))
-    links = prefix_pairs(labels.withColumnRenamed("node", "a"), labels.withColumnRenamed("node", "b"), [], "a", "b",
-                         min_shorter=min_prefix).where(F.col("a") != F.col("b"))
-    comps = min_label_components(labels, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    clustered = keyed.join(comps.withColumnRenamed("node", "_k"), "_k").select("title", F.col("label").alias("cluster"))
+    keys = keyed.select("_k").distinct()
+    # keys linked by prefixes all start with the shortest key among them
+    roots = (keys.select("_k", F.explode(prefixes(F.col("_k"), min_prefix)).alias("_p"))
+             .join(keys.withColumnRenamed("_k", "_p"), "_p").groupBy("_k").agg(F.min_by("_p", F.length("_p")).alias("_root")))
+    rooted = keyed.join(roots, "_k", "left").withColumn("_root", F.coalesce("_root", "_k"))
+    names = rooted.groupBy("_root").agg(F.min("title").alias("cluster"))
+    clustered = rooted.join(names, "_root").select("title", "cluster")
     alone = titles.where(F.col("_k") == "").select("title", F.col("title").alias("cluster"))
     allrows = clustered.unionByName(alone)
     sizes = allrows.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -14,7 +14,7 @@ from plandelta.functions.dates import days_between, week_start
 from plandelta.functions.numbers import num, pct, ratio
 from plandelta.functions.similarity import jaro_winkler_udf
 from plandelta.functions.text import course_key, course_key_loose, title_join_key
-from plandelta.operators.joins import bounded_broadcast, prefix_pairs
+from plandelta.operators.joins import prefix_pairs
 from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
 
@@ -27,7 +27,7 @@ PLAN_SEMESTER = "Semester 1"
 
 
 def _campus_codes(campuses: DataFrame) -> DataFrame:
-    return bounded_broadcast(campuses.select("code", "institute_name", "designed_data_available"))
+    return campuses.select("code", "institute_name", "designed_data_available")
 
 
 def deviation(sequence: DataFrame, schedule: DataFrame, campuses: DataFrame) -> DataFrame:
@@ -158,10 +158,13 @@ def plan_explained(course_plan: DataFrame, delivery: DataFrame, campuses: DataFr
     """Explain each planned course: delivered, delivered under a tagged name,
     delivered under a similar name (Jaro-Winkler >= 0.90) or not delivered.
 
-    One row per planned (university, course). For delivered courses the
-    actual lectures per section of all matching delivered titles are summed
-    and ``session_gap`` = that sum - planned sessions.
+    One row per planned (university, course); repeated plan rows count once. The actual
+    lectures per section are those of all matching delivered titles, or of the title
+    that a renamed course is delivered as; ``session_gap`` = actual - planned sessions.
     """
+    names = ["university", "course", "is_submodule"]
+    rest = [c for c in course_plan.columns if c not in names]
+    course_plan = course_plan.groupBy(*names).agg(F.max(F.struct(*rest)).alias("_one")).select(*names, "_one.*")
     cpa = course_plan_vs_actual(course_plan, delivery, campuses)
     planned = cpa.where(F.col("coverage") != "delivered_not_planned")
     direct = (planned.groupBy("university", "institute_name", "course")
@@ -176,8 +179,10 @@ def plan_explained(course_plan: DataFrame, delivery: DataFrame, campuses: DataFr
     tags = (subject_tags.where(F.col("subject_tag").isNotNull() & (F.col("semester") == PLAN_SEMESTER))
             .select("institute_name", course_key("subject_tag").alias("_tk"), course_key("university_course").alias("_lk"))
             .distinct())
-    tagged = (direct.select("university", "institute_name", "course", course_key("course").alias("_tk"))
-              .join(tags, ["institute_name", "_tk"]).join(delivered_keys, ["institute_name", "_lk"])
+    by_name = direct.select("university", "institute_name", "course", course_key("course").alias("_tk"))
+    by_local_name = (by_name.withColumnRenamed("_tk", "_lk").join(tags, ["institute_name", "_lk"])
+                     .select("university", "institute_name", "course", "_tk"))
+    tagged = (by_name.unionByName(by_local_name).distinct().join(tags, ["institute_name", "_tk"]).join(delivered_keys, ["institute_name", "_lk"])
               .groupBy("university", "course").agg(F.min("course_title").alias("_tagged_as")))
     fuzzy = fuzzy_title_match(course_plan, delivery, campuses, titles=titles).where("accepted").select(
         "university", "course", F.col("best_title").alias("_similar_as"), F.col("score").alias("similarity"))
@@ -189,12 +194,18 @@ def plan_explained(course_plan: DataFrame, delivery: DataFrame, campuses: DataFr
     delivered_as = (F.when(F.col("_matches") > 0, F.lit(None).cast("string"))
                     .when(F.col("_tagged_as").isNotNull(), F.col("_tagged_as"))
                     .otherwise(F.col("_similar_as")))
+    sem1 = delivery.where(F.col("semester") == PLAN_SEMESTER)
+    sections = sem1.groupBy("institute_name").agg(F.countDistinct("section_name").alias("_sections"))
+    counterpart = (sem1.where("is_scheduled").groupBy("institute_name", F.col("course_title").alias("_as"))
+                   .agg(F.count_if(F.col("session_type") == "LECTURE").alias("_lectures")).join(sections, "institute_name")
+                   .select("institute_name", "_as", ratio("_lectures", "_sections", 1.0, 1).alias("_as_actual")))
+    j = j.withColumn("_as", delivered_as).join(counterpart, ["institute_name", "_as"], "left")
+    actual = F.when(F.col("_matches") > 0, F.col("_actual")).otherwise(F.col("_as_actual"))
     return j.select("university", "institute_name", "course", explanation.alias("explanation"),
-                    delivered_as.alias("delivered_as"),
+                    F.col("_as").alias("delivered_as"),
                     F.when(explanation == "delivered_as_similar", F.col("similarity")).alias("similarity"),
                     "planned_sessions",
-                    F.when(F.col("_matches") > 0, F.col("_actual")).alias("actual_lectures_per_section"),
-                    F.when(F.col("_matches") > 0, F.col("_actual") - F.col("planned_sessions")).alias("session_gap"))
+                    actual.alias("actual_lectures_per_section"), (actual - F.col("planned_sessions")).alias("session_gap"))
 
 
 def budget_utilisation(course_plan: DataFrame) -> DataFrame:

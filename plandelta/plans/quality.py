@@ -172,8 +172,12 @@ def expectations(x: ExportSet) -> DataFrame:
         parts.append(_checks(p, [(f"perf_{grain}_rates_out_of_range", bad, 0, 0)]))
     safe = session_feedback_safe(x.feedback)
     leaked = [c for c in safe.columns if c.endswith("_feedbacks") and c != "total_feedbacks"]
-    parts.append(_checks(safe.limit(1), [("safe_feedback_comment_columns", len(leaked), 0, 0),
-                                         ("safe_feedback_columns", len(safe.columns),
+    comments = [F.col(c) for c in ("positive_feedbacks", "neutral_feedbacks", "negative_feedbacks")]
+    texts = x.feedback.select(F.explode(F.array(*comments)).alias("_text")).where("length(trim(_text)) > 0").distinct()
+    published = safe.select(F.explode(F.array(*[F.col(c).cast("string") for c in safe.columns])).alias("_text")).distinct()
+    parts.append(_checks(published.join(texts, "_text", "left_semi"), [("safe_feedback_comment_texts", F.count(F.lit(1)), 0, 0),
+                                         ("safe_feedback_comment_columns", F.lit(len(leaked)), 0, 0),
+                                         ("safe_feedback_columns", F.lit(len(safe.columns)),
                                           len(SAFE_FEEDBACK_COLUMNS), len(SAFE_FEEDBACK_COLUMNS))]))
     law = spark.createDataFrame([("Mathematics for Data Science", "Mathematics for Data Science - I", True),
                                  ("Web Application Development 1", "Web Application Development 2", False)],
@@ -290,7 +294,7 @@ def _sweep_batches(batches):
                         rows = sum(b.num_rows for b in pacsv.open_csv(fh))  # streamed in blocks
                 out.append((path, fmt, int(length), int(rows), None))
             except Exception as exc:
-                out.append((path, fmt, int(length), None, f"{type(exc).__name__}: {exc}"[:500]))
+                out.append((path, fmt, int(length), None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=["path", "format", "bytes", "rows", "error"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from plandelta.functions.dates import hours_between, week_start
 from plandelta.functions.text import crosswalk_key, split_list
-from plandelta.operators.joins import bounded_broadcast, join_null_safe
+from plandelta.operators.joins import join_null_safe
 from plandelta.plans.catalogue import catalogue_ids, course_crosswalk_build
 from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
@@ -141,9 +141,8 @@ def prerequisite_pairs(catalogue: DataFrame) -> DataFrame:
 
 def rule_prerequisite_order(delivery: DataFrame, catalogue: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Sections where a course starts before its prerequisite course has finished."""
-    xw = bounded_broadcast(
-        crosswalk.where((F.col("layer") == "delivered") & F.col("match_status").isin("exact", "partial"))
-        .select(F.col("course_key").alias("_k"), F.col("catalogue_course_title").alias("title")))
+    mapped = (F.col("layer") == "delivered") & F.col("match_status").isin("exact", "partial")
+    xw = crosswalk.where(mapped).select(F.col("course_key").alias("_k"), F.col("catalogue_course_title").alias("title"))
     d = (delivery.where("is_scheduled")
          .groupBy("institute_name", "section_name", crosswalk_key("course_title").alias("_k"))
          .agg(F.min("start_ts").alias("_first"), F.max("start_ts").alias("_last")))
@@ -151,7 +150,7 @@ def rule_prerequisite_order(delivery: DataFrame, catalogue: DataFrame, crosswalk
                  .agg(F.min("_first").alias("course_start"), F.max("_last").alias("prerequisite_end")))
     # both sides of the requirement pair read this aggregate: write it once
     per_title = materialise(per_title, "prerequisite_order_titles")
-    pairs = bounded_broadcast(prerequisite_pairs(catalogue))
+    pairs = prerequisite_pairs(catalogue)
     b = per_title.select("institute_name", "section_name", F.col("title").alias("course"), "course_start").join(pairs, "course")
     a = per_title.select("institute_name", "section_name", F.col("title").alias("prerequisite"), "prerequisite_end")
     j = join_null_safe(b, a, ["institute_name", "section_name", "prerequisite"])

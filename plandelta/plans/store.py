@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from plandelta.plans import delivery as dv
 from plandelta.plans import performance as pf
 from plandelta.plans import planning as pl
 from plandelta.session import checkpoint_dir
-from plandelta.sources.exports import RAW_TABLES, ExportSet
+from plandelta.sources.exports import RAW_TABLES, ExportSet, read_text_csv
 
 STORE_TABLES = [
     "clean_course_delivery", "clean_unit_schedule", "session_catalogue", "session_feedback_build",
@@ -122,8 +123,8 @@ def write_exports(x: ExportSet, tables: dict[str, DataFrame], out_dir: str) -> D
     for name, kind in written:
         folder = {"csv": "csv", "content": "content", "report": "reports"}[kind]
         leaf = name.removeprefix("content_") if kind == "content" else name
-        reader = spark.read.option("header", True).csv if kind == "csv" else spark.read.parquet
-        c = reader(f"{out_dir}/{folder}/{leaf}").agg(F.count(F.lit(1)).alias("rows")).select(
+        path = f"{out_dir}/{folder}/{leaf}"
+        c = (read_text_csv(spark, path) if kind == "csv" else spark.read.parquet(path)).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
@@ -132,7 +133,9 @@ def write_exports(x: ExportSet, tables: dict[str, DataFrame], out_dir: str) -> D
 def committed_builds(spark: SparkSession, store_root: str) -> DataFrame | None:
     try:
         return spark.read.option("recursiveFileLookup", "true").json(f"{store_root}/_commits")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -160,7 +163,7 @@ def store_build(spark: SparkSession, data_dir: str, store_root: str, fingerprint
         if name == "clean_course_delivery":
             writer = writer.partitionBy("semester")
         writer.parquet(f"{version}/{name}")
-        back = spark.read.parquet(f"{version}/{name}")
+        back = spark.read.schema(df.schema).parquet(f"{version}/{name}")
         written[name] = back.select(*df.columns)
     missing = [n for n in STORE_TABLES if n not in written]
     if missing:

@@ -1,10 +1,10 @@
-"""Operators: checked broadcast, prefix pairs, null-safe joins, materialisation."""
+"""Operators: prefix and containment pairs, null-safe joins, materialisation."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from plandelta.operators.joins import bounded_broadcast, join_null_safe, prefix_pairs
+from plandelta.operators.joins import containment_pairs, join_null_safe, prefix_pairs
 from plandelta.session import materialise
 
 
@@ -12,19 +12,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        def physical(df):
-            return df._jdf.queryExecution().executedPlan().toString()
-
-        assert "BroadcastHashJoin" in physical(big.join(bounded_broadcast(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in physical(small.join(bounded_broadcast(big, max_rows=999), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+def test_containment_pairs_brute_force(spark):
+    keys_a = ["data", "structures", "webapp2", "x", "mathematics", "theory"]
+    keys_b = ["datastructures", "web", "webapp", "math", "mathematics", "graph theory"]
+    a, b = spark.createDataFrame([(k,) for k in keys_a], "ka string"), spark.createDataFrame([(k,) for k in keys_b], "kb string")
+    pairs = containment_pairs(a, b, "ka", "kb", min_shorter=4)
+    assert {(r.ka, r.kb) for r in pairs.collect()} == {(x, y) for x in keys_a for y in keys_b if min(len(x), len(y)) >= 4 and (x in y or y in x)}
+    assert "NestedLoop" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
 def test_prefix_pairs_brute_force(spark):
