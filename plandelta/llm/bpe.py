@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -71,7 +72,7 @@ class Tokenizer:
         self.reach: dict[bytes, int] = {}
         for token in self.longest:
             self.reach[token[:2]] = max(self.reach.get(token[:2], 0), len(token))
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # token ids of each word, four bytes each
         self.known_chars: dict[str, bool] = {}
         self.library_split = ByteLevel(add_prefix_space=False)
 
@@ -132,7 +133,7 @@ class Tokenizer:
                     heapq.heappush(queue, (rank, p, new, ids[p], ids[q]))
         return [i for i in ids if i >= 0]
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
         raw = [w.encode() for w in words]
         guesses = [self._guess(w) for w in raw]
         flat = np.array([*chain.from_iterable(guesses)], np.int64)
@@ -142,7 +143,7 @@ class Tokenizer:
         fails = ~self._border_holds(pairs // self.size, pairs % self.size)[which]
         for i in np.unique(owner[1:][inside][fails]):
             guesses[i] = self._merge(raw[i])
-        return [tuple(g) for g in guesses]
+        return guesses
 
     def split(self, text: str) -> list[str]:
         """Words and special tokens of a text.
@@ -163,17 +164,17 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > KEPT_WORDS:
-            self.words = {t: (i,) for t, i in self.special.items()}
-        self.words.update({t: (i,) for t, i in self.special.items()})
+            self.words = {}
+        self.words.update((t, array("i", [i]).tobytes()) for t, i in self.special.items())
         split = []
         for text in texts:
             parts = self.markers.split(text) if self.markers and any(t in text for t in self.special) else [text]
             split.append([w for p in parts if p for w in ([p] if p in self.special else self.split(p))])
         new = [*{w for words in split for w in words if w not in self.words}]
-        fresh = dict(zip(new, self.encode_words(new))) if new else {}
+        fresh = {w: array("i", ids).tobytes() for w, ids in zip(new, self.encode_words(new))} if new else {}
         self.words.update((w, ids) for w, ids in fresh.items() if len(w) <= KEPT_CHARS)
         of = self.words.__getitem__ if all(len(w) <= KEPT_CHARS for w in new) else lambda w: self.words.get(w) or fresh[w]
-        return [np.fromiter(chain.from_iterable(map(of, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(of, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5  # words in three-word windows that occur again
-KEPT_WORDS = 400_000  # words whose tokens a worker remembers
+KEPT_WORDS = 150_000  # words whose tokens a worker remembers
 
 
 class Band(NamedTuple):
@@ -59,17 +59,19 @@ class Fertility:
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # token ids of each word, four bytes each
 
     def learn(self, words: set[str]) -> None:
         """Have the tokens of all these words at hand; merges never cross a space."""
         if len(self.words) > KEPT_WORDS:
             self.words = {}
         new = [*(words - self.words.keys())]
-        self.words.update(zip(new, map(tuple, self.model.encode(new, num_threads=1))) if new else ())
+        for start in range(0, len(new), 10_000):
+            part = new[start:start + 10_000]
+            self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(part, self.model.encode(part, num_threads=1)))
 
     def measure(self, words: list[str], n_chars: int) -> tuple[float, float, float]:
-        ids = np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int64)
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
         if not len(ids):
             return 0.0, 0.0, 0.0
         counts = np.bincount(ids)
