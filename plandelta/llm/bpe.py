@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.iinfo(np.int64).max
-KEPT_WORDS = 400_000  # encoded words a worker remembers, each of at most KEPT_CHARS
+KEPT_WORDS = 200_000  # encoded words a worker remembers, each of at most KEPT_CHARS
 KEPT_CHARS = 48
 
 
@@ -33,6 +33,21 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
 
 
+def read_vocabulary(parts: dict) -> tuple[dict[bytes, int], dict[str, int], list[bytes]]:
+    """Ids of the tokens and of the special tokens of a vocabulary file, and the bytes of each id."""
+    letters = byte_letters()
+    ids = {bytes(letters[c] for c in token): i for token, i in parts["model"]["vocab"].items()}
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    spelled = [b""] * (max([*ids.values(), *special.values()]) + 1)
+    for token, i in chain(ids.items(), ((t.encode(), i) for t, i in special.items())):
+        spelled[i] = token
+    return ids, special, spelled
+
+
+def decode(spelled: list[bytes], ids: np.ndarray) -> str:
+    return b"".join(map(spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 class Tokenizer:
     """Tables of one byte-level vocabulary (the JSON text of its file)."""
 
@@ -41,14 +56,10 @@ class Tokenizer:
         model, letters = parts["model"], byte_letters()
         if model["type"] != "BPE" or (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel" or parts["normalizer"]:
             raise ValueError("not a plain byte-level BPE vocabulary")
-        ids = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items()}
-        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        size = max([*ids.values(), *special.values()]) + 1
+        ids, special, spelled = read_vocabulary(parts)
+        size = len(spelled)
         self.ids, self.special = ids, special
         self.markers = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.bytes = [b""] * size
-        for token, i in chain(ids.items(), ((t.encode(), i) for t, i in special.items())):
-            self.bytes[i] = token
         self.letter_ids = [ids[bytes([b])] for b in range(256)]
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         self.left, self.right = np.full(size, -1), np.full(size, -1)
@@ -176,15 +187,18 @@ class Tokenizer:
         of = self.words.__getitem__ if all(len(w) <= KEPT_CHARS for w in new) else lambda w: self.words.get(w) or fresh[w]
         return [np.frombuffer(b"".join(map(of, words)), np.int32) for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(spec: str) -> Tokenizer:
     return Tokenizer(spec)
 
 
+@lru_cache(maxsize=2)
+def _spelled(spec: str) -> list[bytes]:
+    """The bytes of each id, all that decoding needs."""
+    return read_vocabulary(json.loads(spec))[2]
+
+
 class Codec:
     """Column functions over one vocabulary file, read once and sent to the executors."""
 
@@ -213,9 +227,9 @@ class Codec:
 
         @F.arrow_udf("string")
         def text_of(lists: pa.Array) -> pa.Array:
-            tokenizer = _tokenizer(spec.value)
+            spelled = _spelled(spec.value)
             values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            return pa.array([tokenizer.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+            return pa.array([decode(spelled, values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
         return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import json
 import os
 import random
 
 import pytest
 from tokenizers import Tokenizer as Library
 
-from plandelta.llm.bpe import Tokenizer, tokenise
+from plandelta.llm.bpe import Tokenizer, decode, read_vocabulary, tokenise
 
 
 @pytest.fixture(scope="module")
@@ -27,13 +28,14 @@ def odd_texts() -> list[str]:
 
 def test_equals_the_library(vocabulary):
     with open(vocabulary, encoding="utf-8") as file:
-        own = Tokenizer(file.read())
+        spec = file.read()
+    own, spelled = Tokenizer(spec), read_vocabulary(json.loads(spec))[2]
     library, texts = Library.from_file(vocabulary), odd_texts()
     want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     got = own.encode(texts)
     assert [g.tolist() for g in got] == want
-    assert [own.decode(g) for g in got] == [library.decode(w, skip_special_tokens=False) for w in want]
-    assert own.decode(got[-1][:1]) == library.decode(want[-1][:1])
+    assert [decode(spelled, g) for g in got] == [library.decode(w, skip_special_tokens=False) for w in want]
+    assert decode(spelled, got[-1][:1]) == library.decode(want[-1][:1])
 
 
 def test_most_words_need_no_merging(vocabulary, monkeypatch):
