@@ -12,6 +12,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 VALUE = r"((?=[A-Za-z_+/.~-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9_+/.~-]{8,}={0,2})"
+#: Where a named part of a word starts, as in JSON, a web address or a list of settings.
+NAMED_PART = r"(?=[,;&?|#]\W{0,8}[\w.-]{1,64}\W{0,3}[=:])"
+NEAR = 64  # characters
 #: Words beside a value that speak for a credential, or for something harmless.
 SECRET_WORDS = "token|secret|passw|pwd|api|key|auth|bearer|credential|private|login|access"
 HARMLESS_WORDS = "sha1|sha256|md5|commit|checksum|digest|hash|revision|uuid|build|version|order|invoice|example|sample|dummy|placeholder|image|file|url"
@@ -110,12 +113,25 @@ def find_secrets(docs: DataFrame, scanner=None, text_col: str = "text", min_shar
         first = F.greatest(i + start, F.lit(0))
         return F.concat_ws(" ", F.slice("__words", first + 1, F.greatest(F.least(i + start + size, F.size("__words")) - first, F.lit(0))))
 
-    def candidate(word: Column, i: Column) -> Column:
-        value = F.regexp_extract(word, VALUE, 1)
-        return F.when((F.length(word) >= 8) & word.rlike(VALUE), F.struct(
-            i.alias("word"), value.alias("value"), F.concat_ws(" ", around(i, -3, 3), F.split_part(word, value, F.lit(1))).alias("before"), around(i, 1, 2).alias("after")))
-
-    found = words.withColumn("secrets", F.filter(F.transform("__words", candidate), lambda c: c.isNotNull())).drop("__words")
+    def candidates(word: Column, i: Column) -> Column:
+        """All values of a word. It is split where named parts start, and these where values start; no word holds the two marks."""
+        parts = F.transform(F.split(F.regexp_replace(word, VALUE, "\x01$1\x02"), NAMED_PART), lambda part: F.split(part, "\x01"))
+        return F.when((F.length(word) >= 8) & word.rlike(VALUE), F.flatten(F.flatten(F.transform(F.array(parts), lambda all_: F.transform(
+            all_, lambda part, n: F.transform(F.slice(part, 2, F.size(part)), lambda piece, k: candidate(i, all_, n, part, piece, k)))))))
+
+    def candidate(i: Column, parts: Column, n: Column, part: Column, piece: Column, k: Column) -> Column:
+        """A value with the text before it in its part. The first part goes on from the words before; another has a name of its own,
+        and where that tells nothing, the part before it may."""
+        start = F.when(k > 0, F.right(part[0], F.lit(NEAR))).otherwise("")
+        name = F.when(k > 1, F.substring(part[1], 1, NEAR)).otherwise("")
+        inside = F.translate(F.concat(start, name, part[k]), "\x02", "")
+        telling = F.lower(inside).rlike(f"{SECRET_WORDS}|{HARMLESS_WORDS}")
+        wider = F.when(telling, inside).otherwise(F.concat_ws(" ", F.substring(F.translate(F.array_join(F.slice(F.get(parts, n - 1), 1, 2), ""), "\x02", ""), 1, NEAR), inside))
+        return F.struct(i.alias("word"), F.split_part(piece, F.lit("\x02"), F.lit(1)).alias("value"),
+                        F.when(n > 0, wider).otherwise(F.concat_ws(" ", around(i, -3, 3), inside)).alias("before"),
+                        F.when(n > 0, "").otherwise(around(i, 1, 2)).alias("after"))
+
+    found = words.withColumn("secrets", F.flatten(F.filter(F.transform("__words", candidates), lambda c: c.isNotNull()))).drop("__words")
     described = F.transform("secrets", lambda c: F.struct(c["word"].alias("word"), c["value"].alias("value"), features(c["value"], c["before"], c["after"]).alias("f")))
     scored = F.transform(described, lambda c: F.struct(c["word"].alias("word"), c["value"].alias("value"), scanner(c["f"]).alias("score")))
     return found.withColumn("secrets", F.filter(scored, lambda c: c["score"] >= min_share))

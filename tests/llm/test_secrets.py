@@ -20,6 +20,16 @@ def test_scan_and_redact(spark):
     assert find_secrets(docs.where("false")).count() == 0
 
 
+def test_every_value_of_a_word_is_judged(spark):
+    rows = [(f'clientSecret="{KEY}"', [KEY]), (f"accessToken={KEY}", [KEY]), (f"accessToken={HEX}", [HEX]), (f"https://api.example.com/v1/items?token={HEX}", [HEX]),
+            (f'{{"id":"a1b2c3d4","token":"{HEX}"}}', [HEX]), (f'{{"token":"{HEX}","commit":"{HEX[::-1]}"}}', [HEX]), (f'{{"commit":"{HEX}","page":"a1b2c3d4"}}', []),
+            (f'{{"id":"a1b2c3d4","tokens":["{HEX}","{KEY}","{HEX[::-1]}"]}}', [HEX, KEY, HEX[::-1]]), (f'{{"password":{{"id":"a1b2c3d4","value":"{HEX}"}}}}', ["a1b2c3d4", HEX]),
+            ("[" + '{"id":"a1b2c3d4"},' * 20_000 + f'{{"token":"{HEX}"}}]', [HEX])]
+    found = find_secrets(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")).persist()
+    assert [[s.value for s in r.secrets] for r in found.orderBy("doc_id").collect()] == [want for _, want in rows]
+    assert not any(HEX in r.text or KEY in r.text for r in redact(found).where("doc_id != 6").collect())
+
+
 def test_held_out_findings(spark):
     findings = example_findings(spark, 6000).withColumn("held", F.crc32(F.col("value").cast("binary")) % 5 == 0)
     scanner = train_scanner(findings.where("not held"))
