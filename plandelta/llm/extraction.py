@@ -1,8 +1,8 @@
 """Main text of web pages by scoring the tree of blocks.
 
 Paragraphs give points for their length and commas to the containers around them, a
-container loses points for text that is links, and the best container is kept
-together with the siblings that read like it.
+container loses points for text that is links. The article or main element around the
+best container is kept whole, with the siblings that are not mostly links.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike
 strong sub sup time tt u var wbr""".split())
 #: Elements that never hold article text.
-DROPPED = frozenset("""script style noscript template head title nav header footer aside form button select textarea iframe object svg canvas
+DROPPED = frozenset("""script style noscript template head title nav header footer aside button select textarea iframe object svg canvas
 audio video menu dialog""".split())
 #: Roles and words in class names and ids that mark page furniture and reader comments.
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
-FURNITURE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|
+FURNITURE = re.compile(r"""(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|
 navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)
 (?:$|[\s_-])""", re.I | re.X)
+#: Furniture that can be longer than the article beside it.
+REMARKS = re.compile(r"comment|disqus|respond|cookie|consent|popup|modal|newsletter", re.I)
 CLOSES_P = frozenset("""address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol
 p pre section table ul""".split())
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
@@ -34,12 +36,13 @@ SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "score", "chars", "linked", "hidden")
+    __slots__ = ("tag", "parent", "items", "score", "chars", "linked", "hidden", "plain", "titled")
 
     def __init__(self, tag: str, parent: Node | None, hidden: bool = False):
         self.tag, self.parent, self.hidden = tag, parent, hidden
         self.items: list[Node | str] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
+        self.plain, self.titled = 0, tag in ("h1", "main")  # characters outside links; whether a page title or main element is inside
 
 
 class PageTree(HTMLParser):
@@ -48,6 +51,7 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("root", None)
+        self.doubtful: list[tuple[Node, bool]] = []  # forms and elements named like furniture, and whether they may be remarks
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in ("html", "body") and self.at is not self.root:
@@ -62,9 +66,12 @@ class PageTree(HTMLParser):
             return
         named = dict(attrs)
         words = f"{named.get('class') or ''} {named.get('id') or ''}"
-        furniture = tag not in ("html", "body", "article", "main") and (
-            bool(FURNITURE.search(words)) or (named.get("role") or "").lower() in ROLES or "hidden" in named or named.get("aria-hidden") == "true")
-        node = Node(tag, self.at, self.at.hidden or tag in DROPPED or furniture)
+        own = tag not in ("html", "body", "article", "main")
+        role = (named.get("role") or "").lower()
+        hidden = own and (role in ROLES - {"form"} or "hidden" in named or named.get("aria-hidden") == "true")
+        node = Node(tag, self.at, self.at.hidden or tag in DROPPED or hidden)
+        if own and not node.hidden and (tag == "form" or role == "form" or FURNITURE.search(words)):
+            self.doubtful.append((node, bool(REMARKS.search(words))))
         self.at.items.append(node)
         self.at = node
 
@@ -75,6 +82,19 @@ class PageTree(HTMLParser):
         if not self.at.hidden:
             self.at.items.append(data)
 
+    def hide_furniture(self) -> None:
+        """Hide forms and elements named like furniture, but not a wrapper that holds most of the page's text."""
+        if not self.doubtful:
+            return
+        for node in reversed(_order(self.root)):
+            node.plain = 0 if node.tag == "a" else node.plain + sum(len(x.strip()) for x in node.items if isinstance(x, str))
+            if node.parent:
+                node.parent.plain += node.plain
+                node.parent.titled |= node.titled
+        for node, remarks in self.doubtful:
+            share = node.plain / max(1, self.root.plain)
+            node.hidden = not (share > 0.5 and node.titled or share > 0.9 and not remarks)
+
     def _close(self, tag: str, stop) -> None:
         node = self.at
         while node is not self.root and node.tag != tag and node.tag not in stop:
@@ -141,6 +161,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
+    tree.hide_furniture()
     nodes = _order(tree.root)
     _score(nodes)
     holders = [n for n in nodes if n.tag not in INLINE and n.tag not in SCORED and n.chars and n.tag not in ("html", "root")]
@@ -149,20 +170,15 @@ def main_text(html: str | None) -> str:
     best = max(holders, key=lambda n: n.score)
     if best.parent is None or best.score <= 0:
         return " ".join(_blocks(best)) if best.score > 0 else ""
-    kept = [n for n in best.parent.items if isinstance(n, Node) and not n.hidden and (n is best or _reads_like(n, best))]
+    above = best
+    while above is not None:
+        if above.tag in ("article", "main"):
+            best = above
+        above = above.parent
+    kept = [n for n in best.parent.items if isinstance(n, Node) and not n.hidden and (n is best or n.chars and n.linked < 0.25 * n.chars)]
     return " ".join(block for n in kept for block in _blocks(n))
 
 
-def _reads_like(node: Node, best: Node) -> bool:
-    """Whether a sibling of the best container belongs to the article as well."""
-    if not node.chars:
-        return False
-    links = node.linked / node.chars
-    if node.tag in SCORED or re.fullmatch("h[1-6]", node.tag):
-        return links < 0.25
-    return node.score >= max(10.0, 0.2 * best.score) and links < 0.25
-
-
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with a column ``text``: the main text of each page.
 

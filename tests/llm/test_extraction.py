@@ -14,6 +14,14 @@ PAGES = {
 <section id="comments"><p>{BODY}</p><p>{BODY}</p></section><footer>About</footer></div>""",
                   f"Title {BODY.strip()} More linked words, here."),
     "siblings": (f"<body><h1>Head</h1><p>{BODY}</p><ul><li>one</li><li>two</li></ul><pre>a\n b</pre></body>", f"Head {BODY.strip()} one two a b"),
+    "short sections": (f"<body><article><section><p>It began early.</p></section><section>{f'<p>{BODY}</p>' * 10}</section><section><p>It ended late.</p></section></article></body>",
+                       " ".join(["It began early.", *[BODY.strip()] * 10, "It ended late."])),
+    "short parts": (f"<div><div><p>It began early.</p></div><div>{f'<p>{BODY}</p>' * 10}</div><div><a href=x>More stories</a></div></div>",
+                    " ".join(["It began early.", *[BODY.strip()] * 10])),
+    "layout names": (f'<div class="content has-sidebar"><p>{BODY}</p><div class="sidebar"><p>Top stories</p></div></div>', BODY.strip()),
+    "no sidebar": (f'<div class="no-sidebar"><p>{BODY}</p></div>', BODY.strip()),
+    "wrapper": (f'<div class="sidebar-right"><p>{BODY}</p></div><footer>About</footer>', BODY.strip()),
+    "form around the page": (f'<form id="page"><h1>Ice</h1><p>{BODY}</p><form class="search"><p>Find</p></form><div class="comments"><p>{BODY}</p></div></form>', f"Ice {BODY.strip()}"),
     "scripts": ("<script>var a='<p>no</p>';</script><style>p{}</style><p>Only&nbsp;this &#8212; &eacute;</p><!-- gone -->", "Only this — é"),
     "unclosed": (f"<div><p><b>{BODY}<br>next</i></div></div></span>", f"{BODY.strip()} next"),
     "bare": ("just   text", "just text"),
