@@ -84,16 +84,18 @@ class PageTree(HTMLParser):
 
     def hide_furniture(self) -> None:
         """Hide forms and elements named like furniture, but not a wrapper that holds most of the page's text."""
-        if not self.doubtful:
-            return
-        for node in reversed(_order(self.root)):
-            node.plain = 0 if node.tag == "a" else node.plain + sum(len(x.strip()) for x in node.items if isinstance(x, str))
-            if node.parent:
-                node.parent.plain += node.plain
-                node.parent.titled |= node.titled
-        for node, remarks in self.doubtful:
-            share = node.plain / max(1, self.root.plain)
-            node.hidden = not (share > 0.5 and node.titled or share > 0.9 and not remarks)
+        for remarks in (True, False):  # remarks can be longer than the article, so they are kept only around a page title, and do not count after that
+            group = [node for node, kind in self.doubtful if kind == remarks]
+            nodes = _order(self.root) if group else []
+            for node in nodes:
+                node.plain = 0
+            for node in reversed(nodes):
+                node.plain = 0 if node.tag == "a" else node.plain + sum(len(x.strip()) for x in node.items if isinstance(x, str))
+                if node.parent:
+                    node.parent.plain += node.plain
+                    node.parent.titled |= node.titled
+            for node in group:
+                node.hidden = not (node.plain > 0.5 * self.root.plain and (node.titled or not remarks))
 
     def _close(self, tag: str, stop) -> None:
         node = self.at
@@ -175,8 +177,12 @@ def main_text(html: str | None) -> str:
         if above.tag in ("article", "main"):
             best = above
         above = above.parent
-    kept = [n for n in best.parent.items if isinstance(n, Node) and not n.hidden and (n is best or n.chars and n.linked < 0.25 * n.chars)]
-    return " ".join(block for n in kept for block in _blocks(n))
+    beside = best.parent.items
+    prose = any(isinstance(x, str) and x.strip() for x in beside)  # text without an element of its own, whose links belong to it
+    for n in beside:
+        if isinstance(n, Node) and n is not best and n.linked and n.linked >= 0.25 * n.chars and not (prose and n.tag in INLINE):
+            n.hidden = True
+    return " ".join(_blocks(best.parent))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

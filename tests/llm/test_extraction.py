@@ -21,6 +21,8 @@ PAGES = {
     "layout names": (f'<div class="content has-sidebar"><p>{BODY}</p><div class="sidebar"><p>Top stories</p></div></div>', BODY.strip()),
     "no sidebar": (f'<div class="no-sidebar"><p>{BODY}</p></div>', BODY.strip()),
     "wrapper": (f'<div class="sidebar-right"><p>{BODY}</p></div><footer>About</footer>', BODY.strip()),
+    "wrapper beside remarks": (f'<h1>Ice</h1><div class="widget"><p>{BODY}</p></div><div class="comments"><p>{BODY * 3}</p></div><div class="sidebar"><p>Top stories</p></div>', f"Ice {BODY.strip()}"),
+    "bare text": (f"<div>It began <a href=x>early</a>.<div><p>{BODY}</p></div></div>", f"It began early. {BODY.strip()}"),
     "form around the page": (f'<form id="page"><h1>Ice</h1><p>{BODY}</p><form class="search"><p>Find</p></form><div class="comments"><p>{BODY}</p></div></form>', f"Ice {BODY.strip()}"),
     "scripts": ("<script>var a='<p>no</p>';</script><style>p{}</style><p>Only&nbsp;this &#8212; &eacute;</p><!-- gone -->", "Only this — é"),
     "unclosed": (f"<div><p><b>{BODY}<br>next</i></div></div></span>", f"{BODY.strip()} next"),
