@@ -131,6 +131,13 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
     return texts.mapInPandas(of, f"id {kind}, sum long, key long, slots array<string>")
 
 
+def _word_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of the words of all texts, split as for the windows."""
+    for batch in batches:
+        words = set(chain.from_iterable(map(str.split, batch["text"])))
+        yield pd.DataFrame({"key": np.array([word_hash(w) for w in words], np.uint64).view(np.int64)})
+
+
 def _marks(keys: DataFrame) -> np.ndarray:
     """A fixed number of marks, those of the leading bits of all keys set."""
     marks = np.zeros(1 << FILTER_BITS, bool)
@@ -160,8 +167,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     # an item in a document shows at least one of its rarest windows, for only so many may be missing
     rare = F.row_number().over(per_item.orderBy("common", "key")) <= F.col("of") - F.ceil(F.col("of") * min_share) + 1
     items = materialise(items.withColumn("rare", rare), "item-windows")
-    words = benchmark.select(F.explode(F.split(item_text_col, r"\s+")).alias("word")).distinct()
-    words = words.mapInPandas(lambda batches: (pd.DataFrame({"key": b["word"].map(word_hash).astype("uint64").to_numpy().view("int64")}) for b in batches), "key long")
+    words = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_text_col).alias("text")).mapInPandas(_word_keys, "key long")
     marks = spark.sparkContext.broadcast((_marks(words).tobytes(), _marks(items)))
     hits = materialise(template_windows(rows(docs, id_col, text_col), marks), "document-windows")
 

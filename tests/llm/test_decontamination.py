@@ -27,3 +27,10 @@ def test_boilerplate_shared_by_all_items_is_no_leak(spark):
     bench = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame([(i, frame + " " + FILLER) for i in range(50)] + [(99, items[7][1])], "doc_id long, text string")
     assert [(r.doc_id, r.item_id) for r in contaminated(docs, bench).collect()] == [(99, 7)]
+
+
+def test_words_beside_any_white_space_are_known(spark):
+    question = "Which\u00a0zymurgist brewed\u3000quinoa ale near the old harbour before the war ended and later sold it to sailors?"
+    docs = spark.createDataFrame([(1, FILLER + question + " " + FILLER), (2, FILLER)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [(r.doc_id, r.share, r.verbatim) for r in contaminated(docs, bench).collect()] == [(1, 1.0, True)]
