@@ -3,12 +3,14 @@
 Numbers, units and names are replaced by typed placeholders, so a question and a copy
 of it with new values share their template. Windows of the template are joined by
 hash. A copy must also be consistent: each value of the question stands for one value in
-the document.
+that copy. A document can hold several copies, and each is looked at by itself.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -76,7 +78,8 @@ class Canon(dict):
 
 
 def _windows(canon: Canon, texts: list[str], marks: np.ndarray | None) -> pd.DataFrame:
-    """Distinct template windows of each text, those in ``marks`` if given: row, window, values of the slots."""
+    """Template windows of each text: row, window, place and values of the slots. With ``marks``, all places of the
+    windows in it, else the first place of every window."""
     split = [t.split() for t in texts]
     row = np.repeat(np.arange(len(split)), [len(w) for w in split])
     at = np.fromiter(map(canon.__getitem__, chain.from_iterable(split)), np.int64, len(row))
@@ -109,12 +112,12 @@ def _windows(canon: Canon, texts: list[str], marks: np.ndarray | None) -> pd.Dat
         start, width, key, loose = start[hit], width[hit], key[hit], loose[hit]
     values = [[canon.words[at[i]] for i in range(a, a + n) if slot[i]] if free else []
               for a, n, free in zip(start, width, loose)]
-    found = pd.DataFrame({"row": row[start], "key": key.view(np.int64), "slots": pd.Series(values, dtype=object)})
-    return found[~found.duplicated(["row", "key"])]
+    found = pd.DataFrame({"row": row[start], "key": key.view(np.int64), "at": start - begins[row[start]], "slots": pd.Series(values, dtype=object)})
+    return found if marks is not None else found[~found.duplicated(["row", "key"])]
 
 
 def template_windows(texts: DataFrame, marks=None) -> DataFrame:
-    """Distinct windows ``(id, sum, key, slots)`` of a table ``(id, sum, text)``; ``marks`` holds the broadcast
+    """Windows ``(id, sum, key, at, slots)`` of a table ``(id, sum, text)``; ``marks`` holds the broadcast
     marks of the words and of the windows to look for."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, wanted = marks.value if marks else (None, None)
@@ -128,7 +131,7 @@ def template_windows(texts: DataFrame, marks=None) -> DataFrame:
                 yield pd.concat([own, found.reset_index(drop=True)], axis=1)
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(of, f"id {kind}, sum long, key long, slots array<string>")
+    return texts.mapInPandas(of, f"id {kind}, sum long, key long, at long, slots array<string>")
 
 
 def _word_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,13 +149,47 @@ def _marks(keys: DataFrame) -> np.ndarray:
     return marks
 
 
+def _agreement(hits: list, of: int, min_share: float) -> bool | None:
+    """Whether a copy of the item has all its values; None if no copy is consistent.
+
+    ``hits`` are the places of the item's ``of`` windows in the document. Windows of one copy are equally far from their
+    places in the item, up to words put in or left out.
+    """
+    own, places = {}, {}
+    for hit in hits:
+        own[hit.item_at] = hit.item_slots
+        places.setdefault(hit.item_at, {})[hit.at - hit.item_at] = hit.slots
+    shifts = Counter(shift for slots in places.values() for shift in slots)
+    # every gap costs a copy WINDOW - 1 windows, so one of its unbroken stretches has at least so many
+    stretch = min_share * of / (1 + (1 - min_share) * of / (WINDOW - 1))
+    ordered = {at: sorted(slots) for at, slots in places.items()}
+    reach = (max(places) + WINDOW) / 2  # another copy is farther away
+    verdict = None
+    for copy in [s for s, n in shifts.items() if n >= stretch] or [shifts.most_common(1)[0][0]]:
+        nearest = {}
+        for at, known in ordered.items():
+            i = bisect_left(known, copy)
+            nearest[at] = min(known[max(0, i - 1):i + 1], key=lambda shift: abs(shift - copy))
+        near = {at: shift for at, shift in nearest.items() if abs(shift - copy) < reach}
+        chosen = near if len(near) >= min_share * of else nearest
+        pairs = Counter(pair for at, shift in chosen.items() for pair in zip(own[at], places[at][shift]))
+        most: dict[str, int] = {}
+        for (value, _), n in pairs.items():
+            most[value] = max(n, most.get(value, 0))
+        if sum(most.values()) >= min_share * sum(pairs.values()):
+            verdict = all(value == other for value, other in pairs)
+            if verdict:
+                return True
+    return verdict
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``id_col, item_col, share, verbatim``: the share of the item's distinct windows
     of five template words found in the document, at least ``min_share``, and whether all its values
-    are the same too. Where values differ, each value of the item must stand for one value of the document, in
+    are the same too in one copy. Where values differ, each value of the item must stand for one value of a copy, in
     the same share of cases. Items and documents of fewer words are one window. Null
     and blank texts match nothing. Equal rows are reported once; other columns are ignored.
     """
@@ -161,7 +198,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     spark = docs.sparkSession
     items = template_windows(rows(benchmark, item_col, item_text_col)).select(
-        F.col("id").alias("item"), F.col("sum").alias("item_sum"), "key", F.col("slots").alias("item_slots")).distinct()
+        F.col("id").alias("item"), F.col("sum").alias("item_sum"), "key", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")).distinct()
     per_item = Window.partitionBy("item", "item_sum")
     items = items.withColumn("common", F.count("*").over(Window.partitionBy("key"))).withColumn("of", F.count("*").over(per_item))
     # an item in a document shows at least one of its rarest windows, for only so many may be missing
@@ -174,19 +211,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     likely = hits.select("id", "sum", "key").join(items.where("rare").select("key", "item", "item_sum"), "key").drop("key").distinct()
     likely = likely.withColumnsRenamed({"id": "doc", "sum": "doc_sum"})
     same_doc = F.col("id").eqNullSafe(F.col("doc")) & (F.col("sum") == F.col("doc_sum"))
-    shared = (likely.join(hits, same_doc).select("doc", "doc_sum", F.col("item").alias("i"), F.col("item_sum").alias("s"), F.col("key").alias("k"), "slots")
+    shared = (likely.join(hits, same_doc).select("doc", "doc_sum", F.col("item").alias("i"), F.col("item_sum").alias("s"), F.col("key").alias("k"), "at", "slots")
               .join(items, (F.col("k") == F.col("key")) & F.col("i").eqNullSafe(F.col("item")) & (F.col("s") == F.col("item_sum"))))
     pair = ["doc", "doc_sum", "item", "item_sum"]
-    found = shared.groupBy(*pair, "of").agg(F.count("*").alias("n")).where(F.col("n") >= min_share * F.col("of"))
-    values = shared.select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).groupBy(*pair, "v").agg(F.count("*").alias("n"))
-    agreed = (values.groupBy(*pair, "v.item_slots").agg(F.max("n").alias("most"), F.sum("n").alias("n"), F.sum(F.when(F.expr("v.item_slots != v.slots"), F.col("n")).otherwise(0)).alias("changed"))
-              .groupBy(*pair).agg(F.sum("most").alias("most"), F.sum("n").alias("values"), F.sum("changed").alias("changed")))
-    on = F.lit(True)
-    for c in pair:
-        on &= F.col(f"f.{c}").eqNullSafe(F.col(f"a.{c}"))
-    return (found.alias("f").join(agreed.alias("a"), on, "left").where((F.col("a.values").isNull()) | (F.col("most") >= min_share * F.col("a.values")))
-            .select(F.col("f.doc").alias(id_col), F.col("f.item").alias(item_col), (F.col("f.n") / F.col("of")).alias("share"),
-                    (F.coalesce("changed", F.lit(0)) == 0).alias("verbatim")))
+    agreement = F.udf(lambda hits, of: _agreement(hits, of, min_share), "boolean")
+    found = (shared.groupBy(*pair, "of").agg(F.size(F.collect_set("key")).alias("n"), F.collect_list(F.struct("item_at", "item_slots", "at", "slots")).alias("hits"))
+             .where(F.col("n") >= min_share * F.col("of")))
+    return (found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), (F.col("n") / F.col("of")).alias("share"), agreement("hits", "of").alias("verbatim"))
+            .where("verbatim is not null"))
 
 
 def decontamination_job(spark, data_dir: str) -> DataFrame:

@@ -34,3 +34,15 @@ def test_words_beside_any_white_space_are_known(spark):
     docs = spark.createDataFrame([(1, FILLER + question + " " + FILLER), (2, FILLER)], "doc_id long, text string")
     bench = spark.createDataFrame([(1, question)], "item_id long, text string")
     assert [(r.doc_id, r.share, r.verbatim) for r in contaminated(docs, bench).collect()] == [(1, 1.0, True)]
+
+
+def test_each_copy_is_judged_by_itself(spark):
+    aside = "The old miller told everybody who asked him about it on market day, and quite a lot more besides. "
+    parted = QUESTION.replace("How much", aside * 4 + "How much")
+    rows = [(1, f"{MIXED} {QUESTION}"), (2, f"{CHANGED} {QUESTION} {MIXED}"), (3, f"{MIXED} {FILLER * 9}{CHANGED}"), (4, f"{MIXED} " * 300), (5, f"{MIXED} " * 300 + QUESTION),
+            (6, f"{MIXED} {FILLER}{QUESTION[:-20]}"), (7, parted), (8, f"{MIXED} {MIXED} {parted}")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    found = contaminated(docs, bench).collect()
+    assert {r.doc_id: r.verbatim for r in found if r.doc_id != 8} == {1: True, 2: True, 3: False, 5: True, 6: True, 7: True}
+    assert len(found) == 7 and all(0.8 <= r.share <= 1 for r in found)
