@@ -48,9 +48,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     seen = materialise(text_statistics(docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__raw")), "__raw"), "text-statistics")
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("label")).where("__id is not null and label in (0, 1)")
     known = known.where(~held_out(F.col("__id")))
-    buckets = 1000
+    buckets = 1 << 31  # fine enough for tables of any size
     share = min(1.0, max_rows / max(1, known.count()))
-    some = known.where(F.pmod(F.xxhash64(F.col("__id").cast("string")), F.lit(buckets)) < round(share * buckets))
+    some = known.where(F.pmod(F.xxhash64(F.col("__id").cast("string")), F.lit(buckets).cast("long")) < share * buckets)
     training = materialise(seen.join(some, "__id"), "quality-training")
     model = train_rules(training, STATISTICS)
     return seen.select(F.col("__id").alias(id_col), model.score().alias("score")), model

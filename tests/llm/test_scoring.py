@@ -36,3 +36,11 @@ def test_held_out_accuracy(spark, sf01):
     tested = scores.join(labels, "doc_id").where(held_out(F.col("doc_id"))).select("doc_id", "score", "quality").collect()
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 for r in tested)
     assert sum((r.score >= 0.3) == r.quality for r in tested) >= 0.9 * len(tested)
+
+
+def test_a_small_share_of_many_labels_still_trains(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'good plain words', '#### $$$$') as text", "int(id % 2 = 0) as quality")
+    scores, model = quality_scores(docs, docs, max_rows=20)
+    assert model.weights or model.intercept
+    tested = scores.join(docs, "doc_id")
+    assert tested.where((F.col("score") >= 0.5).cast("int") != F.col("quality")).count() == 0
