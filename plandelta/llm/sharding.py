@@ -2,8 +2,9 @@
 
 Texts are dealt by hash into an ordered row of cells, the atomic groups that stay
 whole. The smallest capacity at which consecutive cells fit the given number of
-shards is found by binary search, and the row is cut there. Only the cell sizes,
-whose number is fixed, are looked at together; everything else stays spread out.
+shards is found by binary search. Within it, a shard is closed once it holds its part
+of the bytes that are left, so one large text does not leave other shards empty. Only
+the cell sizes, whose number is fixed, are looked at together; everything else stays spread out.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def cut_points(cells: Column, n_shards: int) -> Column:
 
     ``cells`` holds (cell, bytes) in order.
     """
-    def filled(capacity: Column) -> Column:
+    def filled(capacity: Column, cells: Column = cells) -> Column:
         """Fill shards up to the capacity, in order; keeps where each new one starts."""
         def add(state: Column, one: Column) -> Column:
             fits = state["load"] + one["bytes"] <= capacity
@@ -64,8 +65,30 @@ def cut_points(cells: Column, n_shards: int) -> Column:
         return F.when(range_["low"] >= range_["high"], range_).otherwise(F.struct(
             F.when(fits, range_["low"]).otherwise(middle + 1).alias("low"), F.when(fits, middle).otherwise(range_["high"]).alias("high")))
 
+    def shared_out(capacity: Column) -> Column:
+        """Close each shard near its part of the bytes left, if the cells after it still fit the shards after it."""
+        full = filled(capacity, F.reverse(cells))  # from the end: the first cell that no longer fits one shard, two shards and so on
+        sizes = F.slice(F.sort_array(F.transform(cells, lambda one: one["bytes"]), asc=False), 1, n_shards)
+        # cells above an even part of the others fill a shard alone
+        others = F.aggregate(sizes, F.struct(total.alias("bytes"), F.lit(n_shards).alias("shards")), lambda rest, size: F.when(
+            size * rest["shards"] > rest["bytes"], F.struct((rest["bytes"] - size).alias("bytes"), (rest["shards"] - 1).alias("shards"))).otherwise(rest))
+
+        def add(state: Column, one: Column) -> Column:
+            large = one["bytes"] * state["others"]["shards"] > state["others"]["bytes"]
+            after = n_shards - 1 - F.size(state["starts"])
+            part = (state["left"] + state["load"]) / F.greatest(after + 1 - state["large"], F.lit(1))
+            enough = (state["load"] > 0) & (state["load"] + one["bytes"] / 2 > part)
+            fits = F.coalesce(F.get(state["full"], after - 1) < one["cell"], F.lit(True))
+            closes = (after > 0) & ((state["load"] + one["bytes"] > capacity) | enough & fits)
+            return F.struct(F.when(closes, one["bytes"]).otherwise(state["load"] + one["bytes"]).alias("load"), (state["left"] - F.when(large, 0).otherwise(one["bytes"])).alias("left"),
+                            (state["large"] - large.cast("int")).alias("large"), state["others"].alias("others"), state["full"].alias("full"),
+                            F.when(closes, F.concat(state["starts"], F.array(one["cell"]))).otherwise(state["starts"]).alias("starts"))
+
+        empty = F.struct(F.lit(0).cast("long").alias("load"), others["bytes"].alias("left"), (n_shards - others["shards"]).alias("large"), others.alias("others"), full.alias("full"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(cells, empty, add, lambda state: state["starts"])
+
     start = F.struct(F.greatest(largest, F.ceil(total / n_shards)).alias("low"), (F.ceil(total / n_shards) + largest).alias("high"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, halve, lambda range_: filled(range_["high"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, halve, lambda range_: shared_out(range_["high"]))
 
 
 def _numbered(placed: DataFrame, order: list[str]) -> DataFrame:

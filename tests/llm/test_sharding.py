@@ -34,6 +34,15 @@ def test_cuts_are_the_best_there_are(spark, seed):
     assert len(parts) <= n and max(parts) == smallest_capacity(sizes, n)
 
 
+def test_a_hot_text_leaves_no_shard_empty(spark):
+    for place in (0, 700, 1999):
+        sizes = [1000 if i == place else 1 for i in range(2000)]
+        rows = spark.createDataFrame([(list(enumerate(sizes)),)], "cells array<struct<cell int, bytes long>>")
+        ends = [0, *rows.select(cut_points(F.col("cells"), 24)).first()[0], len(sizes)]
+        parts = sorted(sum(sizes[a:b]) for a, b in zip(ends, ends[1:]))
+        assert len(parts) == 24 and parts[-1] == 1000 and parts[0] > 0 and parts[1] >= 80 and parts[-2] <= 95
+
+
 def test_shards_keep_equal_texts_together_and_number_rows(spark):
     rows = [(i, f"text number {i} " + "x" * (i % 50)) for i in range(900)] + [(i, "copied text") for i in range(900, 1300)]
     rows += [(1300, None), (1301, ""), (None, "no id"), (7, "text number 7 " + "x" * 7), (1400, "é" * 30_000)]
