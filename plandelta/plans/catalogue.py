@@ -7,7 +7,7 @@ tables by key, with the small side broadcast only after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,6 +27,8 @@ from plandelta.sources.exports import ExportSet
 
 # Content export object types and the kind each becomes.
 CONTENT_KINDS = {"READING": "reading", "QUESTION": "objective", "CODING": "coding", "EDITORIAL": "editorial"}
+# Workbook sheets that hold questions and the kind of each.
+QUESTION_SHEETS = {"Objective Content JSON": "objective", "Classroom Quiz JSON": "classroom_quiz", "Coding Practice JSON": "coding"}
 
 
 def course_catalogue_build(catalogue_rows: DataFrame, content_items: DataFrame) -> DataFrame:
@@ -71,27 +73,69 @@ def catalogue_ids(catalogue: DataFrame) -> DataFrame:
                             F.explode(F.array_distinct(split_list("course_ids", ";"))).alias("id"))
 
 
+def answer_text(answer: Column) -> Column:
+    """Answers of a JSON array as plain text, other text as it is."""
+    return F.when(answer.startswith("["), json_array_field_text(answer, "content")).otherwise(F.coalesce(answer, F.lit("")))
+
+
 def content_build(content_items: DataFrame) -> DataFrame:
     """Typed content rows by kind with HTML stripped and JSON fields as plain text."""
     kind = None
     for obj, k in CONTENT_KINDS.items():
         kind = (F.when(F.col("object_type") == obj, k) if kind is None
                 else kind.when(F.col("object_type") == obj, k))
-    answer = F.trim("answer")
-    answer_text = F.when(answer.startswith("["), json_array_field_text(answer, "content")).otherwise(
-        F.coalesce(answer, F.lit("")))
     expl = literal_dict_field("answer_explanation", "content")
     return content_items.where(F.col("object_type").isin(*CONTENT_KINDS)).select(
         "course_id", "course_title", "topic_name", "unit_id", "unit_name", kind.alias("kind"),
         "question_id", "question_type", "difficulty",
         html_strip("content").alias("text"),
         json_array_field_text(F.trim("options"), "content").alias("options_text"),
-        answer_text.alias("answer_text"),
+        answer_text(F.trim("answer")).alias("answer_text"),
         F.when(expl.isNotNull(), html_strip(expl)).otherwise(html_strip("answer_explanation")).alias("explanation"),
         json_array_length("test_cases").alias("test_case_count"),
     )
 
 
+def course_content_build(content_sheets: DataFrame) -> DataFrame:
+    """Readings and questions from the rows of the content teams' workbooks.
+
+    The lowest row of a sheet is its header, and cells are read by its labels. The pages of a reading are joined by a
+    blank line. A workbook without a course name in its cells has that of its file. Fails if options still hold raw JSON.
+    """
+    sheet = Window.partitionBy("workbook", "sheet")
+    rows = (content_sheets.withColumn("header", F.min_by("cells", "row_id").over(sheet)).withColumn("top", F.min("row_id").over(sheet))
+            .where("row_id > top"))
+    cells = F.transform(F.arrays_zip("header", "cells"), lambda c: F.struct(F.lower(F.trim(c["header"])).alias("label"), F.trim(c["cells"]).alias("value")))
+    rows = rows.select("row_id", "workbook", "sheet", F.filter(cells, lambda c: c["value"] != "").alias("filled"))
+
+    def first_under(label: str) -> Column:
+        return F.get(F.filter("filled", lambda c: c["label"] == label), F.lit(0))["value"]
+
+    def under(*labels: str) -> Column:
+        return F.coalesce(*map(first_under, labels), F.lit(""))
+
+    named = under("course name", "course title")
+    courses = rows.where(named != "").groupBy("workbook").agg(F.min_by(named, "row_id").alias("named"))
+    file = F.regexp_replace(F.substring_index("workbook", "/", -1), r"\.[^.]*$", "")
+    course = F.coalesce("named", F.trim(F.regexp_replace(file, r"(?i)\s*(course\s*)?contents?$", "")), F.lit(""))
+
+    pages = F.transform(F.filter("filled", lambda c: c["label"].startswith("reading material content")), lambda c: c["value"])
+    kind = F.create_map(*[F.lit(x) for pair in QUESTION_SHEETS.items() for x in pair])[F.col("sheet")]
+    options = json_array_field_text(under("available_options"), "content")
+    options = F.when(options.rlike(r'^\s*\[\s*\{\s*"'), F.raise_error(F.lit("options hold raw JSON"))).otherwise(options)
+
+    def item(kind: Column, content: Column, options: Column, answer: Column) -> Column:
+        return F.struct(kind.alias("kind"), content.alias("content"), options.alias("options"), answer.alias("correct_answer"))
+
+    none = F.lit("")
+    items = F.array(F.when(F.size(pages) > 0, item(F.lit("reading"), F.array_join(pages, "\n\n"), none, none)),
+                    F.when(kind.isNotNull() & (under("content") != ""), item(kind, html_strip(under("content")), options, answer_text(under("correct_answer")))))
+    found = rows.select("row_id", "workbook", under("module name", "topic name").alias("module"), under("unit id", "reading material name").alias("unit_id"),
+                        F.explode(F.filter(items, lambda i: i.isNotNull())).alias("item"))
+    return found.join(courses, "workbook", "left").select(
+        "row_id", "item.kind", course.alias("course"), "module", "unit_id", "item.content", "item.options", "item.correct_answer")
+
+
 def raw_json_leaks(content: DataFrame) -> DataFrame:
     """Rows whose rendered options still look like raw JSON (should be none)."""
     return content.where(F.col("options_text").rlike(r"^\s*[\[{]") | F.col("options_text").contains('"content"'))
@@ -260,6 +304,10 @@ def content_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExportSet(spark, data_dir).content
 
 
+def course_content_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return course_content_build(spark.read.parquet(f"{data_dir}/content_sheets.parquet"))
+
+
 def content_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_all(ExportSet(spark, data_dir).content)
 

@@ -96,3 +96,17 @@ def test_alias_patch(spark, sf01):
     for r in patched.where("layer != 'alias'").collect():
         assert r.match_status == keep[(r.layer, r.course_key)] or (
             keep[(r.layer, r.course_key)] == "unmapped" and r.match_status == "alias")
+
+
+def test_course_content_from_workbooks(spark):
+    # made-up workbook rows
+    head = ["Unit ID ", "READING MATERIAL CONTENT 1 (PAGE 1)", "Topic Name", "Reading Material Content 2 (Page 2)", "Reading Material Name"]
+    quiz = ["Available_options", " content", "Correct_answer", "Course Title", "Module Name"]
+    rows = [(3, "a/Optics Course Content.xlsx", "Repository", ["", " two ", "Light", "", "R2"]), (1, "a/Optics Course Content.xlsx", "Repository", head),
+            (2, "a/Optics Course Content.xlsx", "Repository", ["u1", "one", None, "more"]), (4, "a/Optics Course Content.xlsx", "Repository", []),
+            (5, "b/Heat.xlsx", "Classroom Quiz JSON", quiz), (6, "b/Heat.xlsx", "Classroom Quiz JSON", ['[{"content": " A "}, {"content": "B"}]', "<p>Why?</p>", '[{"content": "A"}]']),
+            (7, "b/Heat.xlsx", "Classroom Quiz JSON", ['[{"content": "A', "How?", " B ", "Thermal physics", "M"]), (8, "b/Heat.xlsx", "Change log", quiz), (9, "b/Heat.xlsx", "Change log", ["", "no"])]
+    sheets = spark.createDataFrame(rows, "row_id long, workbook string, sheet string, cells array<string>")
+    assert sorted(map(tuple, catalogue.course_content_build(sheets).collect())) == [
+        (2, "reading", "Optics", "", "u1", "one\n\nmore", "", ""), (3, "reading", "Optics", "Light", "R2", "two", "", ""),
+        (6, "classroom_quiz", "Thermal physics", "", "", "Why?", "A | B", "A"), (7, "classroom_quiz", "Thermal physics", "M", "", "How?", "", "B")]
