@@ -7,11 +7,14 @@ byte, the text can be cut for both; between two such places lies a group of toke
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,44 +28,49 @@ from plandelta.session import materialise
 
 KEPT_WORDS, KEPT_CHARS = 150_000, 40  # words whose alignment a worker remembers
 WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
-OTHER_SPACES = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]")
+BEFORE_SPACE = re.compile(r"(?<=[\w!-~])(?= )")
+OTHER_SPACES = re.compile(r"[\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]")
 Groups = list[tuple[list[int], list[int]]]
 
 
-def align(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> Groups:
+def align(a: list[int], a_sizes: Iterable[int], b: list[int], b_sizes: Iterable[int]) -> Groups:
     """Groups of ids that cover the same bytes, each as short as the two divisions allow.
 
     The sizes are the bytes of each token, above zero; both sum up to the same length.
     """
-    a_at = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_at = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
+    a_at = dict(zip(accumulate(a_sizes), count(1)))
+    b_at = dict(zip(accumulate(b_sizes), count(1)))
     groups, i, j = [], 0, 0
     for end in sorted(a_at.keys() & b_at.keys()):
-        groups.append((a[i:a_at[end]], b[j:b_at[end]]))
-        i, j = a_at[end], b_at[end]
+        x, y = a_at[end], b_at[end]
+        groups.append((a[i:x], b[j:y]))
+        i, j = x, y
     return groups
 
 
-def links(groups: Groups) -> Counter:
+def links(groups: Groups) -> dict[int, int]:
     """How often each pair of ids shares a group: all occurrences of one with all of the other."""
-    found: Counter = Counter()
+    found: dict[int, int] = {}
     for a, b in groups:
         if len(a) == len(b) == 1:
-            found[a[0] << 32 | b[0]] += 1
+            pair = a[0] << 32 | b[0]
+            found[pair] = found.get(pair, 0) + 1
         else:
-            others = Counter(b)
-            for x, n in Counter(a).items():
-                for y, m in others.items():
-                    found[x << 32 | y] += n * m
+            others = Counter(b) if len(b) > 8 else None
+            for x, n in Counter(a).items() if len(a) > 8 else ((x, 1) for x in a):
+                for y, m in others.items() if others else ((y, 1) for y in b):
+                    found[x << 32 | y] = found.get(x << 32 | y, 0) + n * m
     return found
 
 
+def show(groups: Groups) -> str:
+    return ";".join([f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
+
+
 class Aligner:
     """A byte-level vocabulary (JSON text) beside a piece vocabulary (the bytes of its model)."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        import json
-
         self.a, self.b = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
         self.a.no_padding()
@@ -70,32 +78,32 @@ class Aligner:
         self.a_bytes = read_vocabulary(json.loads(byte_level))[2]
         size, name = self.b.get_piece_size(), self.b.id_to_piece
         self.b_bytes = [bytes([int(name(i)[3:5], 16)]) if self.b.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(size)]
-        # texts can be cut before white space if no piece reaches across, and line ends stand alone
-        self.cuts = not any(re.search(r"[^▁]▁|\s", name(i)) for i in range(size))
+        self.a_sizes, self.b_sizes = [*map(len, self.a_bytes)], [*map(len, self.b_bytes)]
+        # texts can be cut before white space if no piece reaches across; carriage returns may be part of a piece
+        self.cuts = not any(re.search(r"[^▁]▁|.[ \t\n\f\v]|[ \t\n\f\v].", name(i), re.DOTALL) for i in range(size))
         self.lead = len(self.b.encode("\n"))
         self.known: dict[str, tuple | None] = {}
 
     def words(self, text: str) -> list[str]:
-        return [text] if not self.cuts or OTHER_SPACES.search(text) else WORD.findall(text)
+        if not self.cuts:
+            return [text]
+        return BEFORE_SPACE.split(text) if OTHER_SPACES.search(text) else WORD.findall(text)
 
     def _align_words(self, words: list[str]) -> list[tuple | None]:
         """Per word: tokens of each side, groups, links, groups as text, and pairs with their times. None if a side spells it otherwise."""
-        out = []
+        out, a_bytes, b_bytes, a_sizes, b_sizes = [], self.a_bytes, self.b_bytes, self.a_sizes, self.b_sizes
         coded = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
         # a line end in front keeps the library from adding a space of its own to the word
         pieces = self.b.encode(["\n" + w for w in words], num_threads=1) if self.cuts else self.b.encode([w[1:] for w in words], num_threads=1)
         for word, a, b in zip(words, coded, pieces):
             b = b[self.lead:] if self.cuts else b
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
             raw = word.encode("utf-8", "surrogatepass")
-            if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
+            if b"".join([a_bytes[i] for i in a]) != raw or b"".join([b_bytes[i] for i in b]) != raw:
                 out.append(None)
                 continue
-            groups = align(a, [*map(len, a_parts)], b, [*map(len, b_parts)])
+            groups = align(a, [a_sizes[i] for i in a], b, [b_sizes[i] for i in b])
             pairs = links(groups)
-            shown = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            out.append((len(a), len(b), len(groups), sum(pairs.values()), shown,
-                        np.fromiter(pairs, np.int64, len(pairs)).tobytes(), np.fromiter(pairs.values(), np.int64, len(pairs)).tobytes()))
+            out.append((len(a), len(b), len(groups), sum(pairs.values()), show(groups), array("q", pairs).tobytes(), array("q", pairs.values()).tobytes()))
         return out
 
     def align_texts(self, texts: list[str | None]) -> list[tuple[dict, np.ndarray, np.ndarray]]:

@@ -46,13 +46,14 @@ def _terms(schema: pa.Schema, block: int, columns: dict[str, np.ndarray]) -> Ite
 
 def cut_into_blocks(docs: DataFrame, columns: str, read: Callable[[], Callable[[pa.RecordBatch], Iterable[Row]]],
                     describe: Callable[[np.ndarray, np.ndarray, np.ndarray, list[Row]], dict[str, np.ndarray]],
-                    text_col: str = "text") -> DataFrame:
+                    more: Callable[[np.ndarray], np.ndarray] | None = None, text_col: str = "text") -> DataFrame:
     """Two kinds of rows: documents (``term`` is null) and the terms of each block.
 
     ``read()`` starts a reader for a block. It turns a batch into rows: own columns, distinct terms (longs), and
     how often each occurs, if the ``columns`` have ``times``. ``describe(terms, owners, places, rows)`` adds columns
-    to the distinct terms of a block, where the document ``owners[i]`` holds the term ``places[i]``. Write the result before use: block numbers
-    hold for one run of a task only.
+    to the distinct terms of a block, where the document ``owners[i]`` holds the term ``places[i]``. ``more(terms)`` names further terms
+    to look up that no document holds. Terms are numbered in rising order. Write the result before use: block numbers hold for
+    one run of a task only.
     """
     schema = docs.sparkSession.createDataFrame([], f"block long, {columns}, places array<int>, term long, place int").schema
 
@@ -65,7 +66,8 @@ def cut_into_blocks(docs: DataFrame, columns: str, read: Callable[[], Callable[[
         def finish() -> Iterator[pa.RecordBatch]:
             held = np.concatenate([terms for _, terms, _ in rows])
             owners = np.repeat(np.arange(len(rows)), [len(terms) for _, terms, _ in rows])
-            terms, places = np.unique(held, return_inverse=True)
+            terms, places = np.unique(np.concatenate([held, more(held)]) if more else held, return_inverse=True)
+            places = places[:len(held)]
             yield from _documents(layout, block, rows, places)
             yield from _terms(layout, block, {"term": terms} | describe(terms, owners, places, rows))
 

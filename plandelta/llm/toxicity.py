@@ -23,17 +23,22 @@ from plandelta.session import materialise
 # letters of scripts without spaces are words of their own
 WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\u3040-\u30ff\u3400-\u9fff]+")
 BEGINNING = 5  # letters of a word that its fallback looks at
+MOST_SENT_LABELS = 5_000_000  # labels that are sent to every executor
 
 
-def _hash(word: str) -> int:
-    value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-    return value - (1 << 64) if value >> 63 else value
+def word_key(word: str) -> int:
+    """A number for a word that starts with 23 bits for its beginning; those alone, times 2^40, stand for the beginning."""
+    begin = xxhash.xxh64_intdigest(word[:BEGINNING].encode("utf-8", "surrogatepass")) & (1 << 23) - 1
+    return begin << 40 | xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) & (1 << 40) - 1 | 1
+
+
+def beginnings(terms: np.ndarray) -> np.ndarray:
+    return np.unique(terms >> 40 << 40)
 
 
 def read_words():
-    """A reader for one block: distinct lower-case words of each text as hashes. ``begins`` has the hash of each word's beginning."""
+    """A reader for one block: the distinct lower-case words of each text."""
     known: dict[str, int] = {}
-    begins: dict[int, int] = {}
 
     def rows(batch: pa.RecordBatch):
         out = []
@@ -41,18 +46,16 @@ def read_words():
             words = set(WORD.findall(text.lower())) if text else ()
             for w in words:
                 if w not in known:
-                    known[w] = key = _hash(w)
-                    begins[key] = _hash(w[:BEGINNING] + "-")
-            out.append(({"id": id_, "toxic": toxic, "begins": begins}, np.fromiter(map(known.__getitem__, words), np.int64, len(words)), None))
+                    known[w] = word_key(w)
+            out.append(({"id": id_, "toxic": toxic}, np.fromiter(map(known.__getitem__, words), np.int64, len(words)), None))
         return out
     return rows
 
 
 def count_words(terms: np.ndarray, owners: np.ndarray, places: np.ndarray, rows: list) -> dict[str, np.ndarray]:
-    """Beginning of each word of a block, and in how many toxic and ordinary training documents it stands."""
+    """In how many toxic and ordinary training documents of a block each word stands."""
     label = np.array([-1 if row["toxic"] is None else row["toxic"] for row, _, _ in rows])[owners]
-    counts = {name: np.bincount(places[label == k], minlength=len(terms)).astype(np.int32) for k, name in enumerate(("ordinary", "toxic_"))}
-    return {"beginning": np.fromiter(map(rows[0][0]["begins"].__getitem__, terms.tolist()), np.int64, len(terms))} | counts
+    return {name: np.bincount(places[label == k], minlength=len(terms)).astype(np.int32) for k, name in enumerate(("ordinary", "toxic_"))}
 
 
 def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
@@ -64,10 +67,11 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
 
 
 def word_ratios(words: DataFrame) -> DataFrame:
-    """``term`` and the logarithm of its chance in toxic over that in ordinary text.
+    """``term`` and the logarithm of its chance in toxic over that in ordinary text, for words and for beginnings.
 
-    ``less_toxic`` and ``less_ordinary`` are the same with one document of that kind fewer: what a training document
-    should see of its own words. ``words`` has ``term``, ``beginning``, ``toxic_`` and ``ordinary``.
+    The row of a beginning holds for words that start so and stand in no training document. ``less_toxic`` and
+    ``less_ordinary`` are the same with one document of that kind fewer: what a training document should see of its own
+    words. ``words`` has ``term``, ``toxic_`` and ``ordinary``.
     """
     kinds = ("toxic_", "ordinary")
     shape = words.agg(*[F.count_if(F.col(k) == n).alias(f"{k}{n}") for k in kinds for n in (1, 2, 3, 4)], *[F.sum(k).alias(k) for k in kinds],
@@ -81,13 +85,14 @@ def word_ratios(words: DataFrame) -> DataFrame:
 
     taken = sum(less[k][0] * shape[f"{k}1"] + less[k][1] * shape[f"{k}2"] + less[k][2] * (shape[f"{k}types"] - shape[f"{k}1"] - shape[f"{k}2"]) for k in kinds)
     weight = min(max(taken / sum(total.values()), 0.05), 0.5)
-    begins = words.where("toxic_ + ordinary > 0").groupBy("beginning").agg(
+    begin = F.shiftleft(F.shiftright("term", 40), 40)
+    begins = words.groupBy(begin.alias("beginning")).agg(
         *[F.count_if(F.col(k) > 0).cast("double").alias(f"{k}begins") for k in kinds], F.count(F.lit(1)).cast("double").alias("begins"))
     types = {k: float(shape[f"{k}types"]) + 1 for k in kinds}
 
     def fallback(kind: str) -> Column:
         """Share of different words that begin alike, part of it the same for both kinds, over all of these words."""
-        begun, either = F.coalesce(f"{kind}begins", F.lit(0.0)), F.coalesce("begins", F.lit(0.0))
+        begun, either = F.col(f"{kind}begins"), F.col("begins")
         own = F.greatest(begun - lost(kind, begun), F.lit(0.0)) / types[kind]
         return ((1 - weight) * own + weight * (either + 1) / sum(types.values())) / F.greatest(either, F.lit(1.0))
 
@@ -96,14 +101,19 @@ def word_ratios(words: DataFrame) -> DataFrame:
         return F.log(chance["toxic_"] / chance["ordinary"]).cast("float")
 
     t, o, none = F.col("toxic_").cast("double"), F.col("ordinary").cast("double"), F.lit(0.0)
-    return words.join(begins, "beginning", "left").select(
+    unseen = begins.select("*", F.col("beginning").alias("term"), none.alias("toxic_"), none.alias("ordinary"))
+    return words.withColumn("beginning", begin).join(begins, "beginning").unionByName(unseen).select(
         "term", ratio(t, o).alias("ratio"), ratio(F.greatest(t - 1, none), o).alias("less_toxic"), ratio(t, F.greatest(o - 1, none)).alias("less_ordinary"))
 
 
 def compare(values: dict[str, np.ndarray], docs: pa.Table, owners: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
     """Per document, both a mean over its words: of their logarithms, and of the squared ratios, where few strong words stand out."""
     label = np.array([-1 if t is None else t for t in docs.column("toxic").to_pylist()])[owners]
-    v = np.where(label == 1, values["less_toxic"][places], np.where(label == 0, values["less_ordinary"][places], values["ratio"][places])).astype(float)
+    # terms are in order, so that the beginning of a word is the last one before it
+    entry = np.arange(len(values["kind"]))
+    begin = np.maximum.accumulate(np.where(values["kind"] == 2, entry, 0))[places]
+    at = np.where(values["kind"][places] == 1, places, begin)
+    v = np.where(label == 1, values["less_toxic"][at], np.where(label == 0, values["less_ordinary"][at], values["ratio"][at])).astype(float)
     size = np.maximum(np.bincount(owners, minlength=len(docs)), 1)
     strong = np.bincount(owners, np.exp(2 * np.minimum(v, 40)), len(docs)) / size
     return {"mean": np.bincount(owners, v, len(docs)) / size, "strong": np.log(np.where(strong > 0, strong, 1))}
@@ -123,15 +133,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
     known = known.where(~held_out(F.col("id"))).groupBy("id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known.select("id", "toxic"), "id", "left")
+    known = known.select("id", "toxic")
+    # a few bytes a label; beyond that, texts and labels meet by a shuffle
+    known = F.broadcast(known) if labels.count() <= MOST_SENT_LABELS else known
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id", "left")
     id_type = rows.schema["id"].dataType.simpleString()
-    blocks = materialise(cut_into_blocks(rows, f"id {id_type}, toxic int, beginning long, toxic_ int, ordinary int", read_words, count_words),
+    blocks = materialise(cut_into_blocks(rows, f"id {id_type}, toxic int, toxic_ int, ordinary int", read_words, count_words, beginnings),
                          "words-in-blocks")
     terms = blocks.where("term is not null")
-    words = materialise(terms.groupBy("term").agg(F.min("beginning").alias("beginning"), *[F.sum(k).alias(k) for k in ("toxic_", "ordinary")]), "word-counts")
-    found = terms.select("block", "place", "term").join(word_ratios(words), "term")
-    marks = materialise(with_terms(blocks, found, ["ratio", "less_toxic", "less_ordinary"], f"id {id_type}, toxic int, mean double, strong double", compare),
-                        "word-ratios")
+    words = terms.where("toxic_ + ordinary > 0").groupBy("term").agg(*[F.sum(k).alias(k) for k in ("toxic_", "ordinary")])
+    ratios = materialise(word_ratios(materialise(words, "word-counts")), "word-ratios")
+    begins = F.col("term") % (1 << 40) == 0
+    found = terms.select("block", "place", "term").join(ratios, "term", "left").where(F.col("ratio").isNotNull() | begins)
+    values = ["ratio", "less_toxic", "less_ordinary"]
+    found = found.select("block", "place", F.when(begins, 2).otherwise(1).cast("byte").alias("kind"), *[F.coalesce(c, F.lit(0).cast("float")).alias(c) for c in values])
+    marks = materialise(with_terms(blocks, found, ["kind", *values], f"id {id_type}, toxic int, mean double, strong double", compare),
+                        "word-marks")
     return marks.select(F.col("id").alias(id_col), _calibrate(marks.where("toxic is not null")).alias("score"))
 
 
