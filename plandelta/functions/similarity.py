@@ -1,13 +1,14 @@
-"""String similarity as an Arrow-batched pandas UDF.
+"""String similarity as an Arrow-batched pandas UDF, and a bound that saves most of its calls.
 
-Spark has no built-in Jaro-Winkler. The score is computed per pair in a
-vectorised UDF over candidate pairs produced by an equi-join, never as a
-driver-side loop.
+Spark has no built-in Jaro-Winkler. The score is computed per pair in a UDF over candidate pairs produced by an
+equi-join. ``similarity_bound`` is a plain column expression that no score exceeds, so pairs that cannot
+win need not be scored.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
@@ -63,3 +64,24 @@ def jaro_winkler(a: str, b: str, prefix_scale: float = 0.1, max_prefix: int = 4,
 @pandas_udf(DoubleType())
 def jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([None if x is None or y is None else jaro_winkler(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
+LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789 "
+
+
+def letter_counts(text: Column) -> Column:
+    """How often each of ``LETTERS`` occurs in a text, and how many other characters it has."""
+    counts = [F.length(text) - F.length(F.replace(text, F.lit(c), F.lit(""))) for c in LETTERS]
+    return F.array(*counts, F.length(text) - sum(counts, F.lit(0)))
+
+
+def similarity_bound(a: Column, b: Column, a_counts: Column, b_counts: Column, prefix_scale: float = 0.1, max_prefix: int = 4) -> Column:
+    """A value that ``jaro_winkler(a, b)`` never exceeds, from lengths, letter counts and the common beginning.
+
+    No more characters can match than both texts have of each kind, and at best none of them is out of order.
+    """
+    common = F.aggregate(F.zip_with(a_counts, b_counts, F.least), F.lit(0), lambda total, n: total + n).cast("double")
+    jaro_bound = F.when(common > 0, (common / F.length(a) + common / F.length(b) + 1) / 3).otherwise(0.0)
+    shorter = F.least(F.length(a), F.length(b))
+    same = sum(((F.left(a, F.lit(k)) == F.left(b, F.lit(k))) & (shorter >= k)).cast("int") for k in range(1, max_prefix + 1))
+    return jaro_bound + same * prefix_scale * (1 - jaro_bound)

@@ -1,6 +1,7 @@
 """Join helpers.
 
-* ``containment_pairs`` does the same for "one key contains the other" with all substrings.
+* ``contained_pairs`` finds the texts that contain a given part through an index of
+  short character sequences; ``containment_pairs`` does so in both directions.
 * ``prefix_pairs`` turns the condition "keys equal, or one is a prefix of the
   other" into two hash equi-joins on exploded prefixes, so it never falls back
   to a nested-loop join.
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def prefixes(key: Column, min_len: int = 1) -> Column:
     """Array of every prefix of ``key`` with at least ``min_len`` characters (key itself included)."""
     n = F.length(key)
@@ -20,22 +22,35 @@ def prefixes(key: Column, min_len: int = 1) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def substrings(text: Column, min_len: int) -> Column:
-    """Array of all distinct substrings of ``text`` with at least ``min_len`` characters."""
-    n = F.length(text)
-    from_each = F.transform(F.sequence(F.lit(1), n - min_len + 1), lambda i: F.transform(
-        F.sequence(F.lit(min_len), n - i + 1), lambda size: F.substring(text, i, size)))
-    return F.when(n >= min_len, F.array_distinct(F.flatten(from_each))).otherwise(F.array().cast("array<string>"))
+def sequences(text: Column, size: int) -> Column:
+    """Array of the distinct sequences of ``size`` characters in ``text``, at most one for each of its characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+
+
+def contained_pairs(texts: DataFrame, parts: DataFrame, text_col: str, part_col: str, size: int) -> DataFrame:
+    """Distinct (text_col, part_col) pairs where the text contains the part. Parts have at least ``size`` characters.
+
+    An inverted index lists the texts that hold each sequence of ``size`` characters. Each part looks up only
+    the one of its own sequences that the fewest texts hold, and ``contains`` settles the pairs found there. So a
+    text gives rows in proportion to its length, and a common word in many titles costs nothing.
+    """
+    index = texts.select(F.col(text_col).alias("_text")).distinct().select("_text", F.explode(sequences(F.col("_text"), size)).alias("_seq"))
+    wanted = (parts.select(F.col(part_col).alias("_part")).where(F.length("_part") >= size).distinct()
+              .select("_part", F.explode(sequences(F.col("_part"), size)).alias("_seq")))
+    holders = index.groupBy("_seq").agg(F.count(F.lit(1)).alias("_n"))
+    # a part with a sequence that no text holds is in none of them
+    rarest = (wanted.join(holders, "_seq", "left").groupBy("_part")
+              .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_seq")).alias("_r")).where("_r.n > 0").select("_part", F.col("_r._seq").alias("_seq")))
+    return (index.join(rarest, "_seq").where(F.contains("_text", "_part"))
+            .select(F.col("_text").alias(text_col), F.col("_part").alias(part_col)))
 
 
 def containment_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, min_shorter: int) -> DataFrame:
-    """Distinct (left_key, right_key) pairs where one key contains the other, both of at least
-    ``min_shorter`` characters. Keys are short titles, so each has few substrings."""
-    lk = left.select(F.col(left_key).alias("_lk")).where(F.length("_lk") >= min_shorter).distinct()
-    rk = right.select(F.col(right_key).alias("_rk")).where(F.length("_rk") >= min_shorter).distinct()
-    a = lk.select("_lk", F.explode(substrings(F.col("_lk"), min_shorter)).alias("_rk")).join(rk, "_rk")
-    b = rk.select("_rk", F.explode(substrings(F.col("_rk"), min_shorter)).alias("_lk")).join(lk, "_lk")
-    return a.select("_lk", "_rk").unionByName(b).distinct().toDF(left_key, right_key)
+    """Distinct (left_key, right_key) pairs where one key contains the other, both of at least ``min_shorter`` characters."""
+    lk = left.select(F.col(left_key).alias("_lk")).where(F.length("_lk") >= min_shorter)
+    rk = right.select(F.col(right_key).alias("_rk")).where(F.length("_rk") >= min_shorter)
+    a, b = contained_pairs(lk, rk, "_lk", "_rk", min_shorter), contained_pairs(rk, lk, "_rk", "_lk", min_shorter)
+    return a.unionByName(b).distinct().toDF(left_key, right_key)
 
 
 def prefix_pairs(left: DataFrame, right: DataFrame, group_cols: list[str], left_key: str,

@@ -21,7 +21,7 @@ from plandelta.functions.text import (
     is_curriculum,
     split_list,
 )
-from plandelta.operators.joins import containment_pairs, substrings
+from plandelta.operators.joins import contained_pairs, containment_pairs
 from plandelta.operators.ordered import fill_down
 from plandelta.sources.exports import ExportSet
 
@@ -172,7 +172,7 @@ def course_crosswalk_build(catalogue: DataFrame, delivery_export: DataFrame, con
     """Every course title of the catalogue, delivery and content layers mapped to a catalogue course.
 
     Exact key matches are an equi-join. The remaining distinct keys are matched with
-    catalogue keys that they contain, or that contain them, through their substrings.
+    catalogue keys that they contain, or that contain them.
     """
     cat = catalogue.select("row_no", crosswalk_key("course_title").alias("course_key"), "course_title", "stack")
     first = Window.partitionBy("course_key").orderBy("row_no")
@@ -229,7 +229,6 @@ def crosswalk_alias_patch(crosswalk: DataFrame, catalogue: DataFrame, aliases: D
                         F.trim("catalogue_course_title").alias("catalogue_course_title"))
          .join(cat, "catalogue_course_title")
          .groupBy("course_key").agg(F.min(F.struct("catalogue_course_title", "_stack", "_alias_title")).alias("_a")))
-    a = a
     j = crosswalk.join(a, "course_key", "left")
     hit = (F.col("match_status") == "unmapped") & F.col("_a").isNotNull()
     patched = j.select(
@@ -369,12 +368,13 @@ def apply_tag_rules(titles: DataFrame, title_col: str, rules: DataFrame) -> Data
     """First matching rule (smallest priority) per title; NULL tag when none matches.
 
     A pattern may stand anywhere in the title's key; one of fewer than 4 characters only as whole
-    words. Keys meet patterns by equality of their substrings, outer spaces included.
+    words.
     """
     keys = titles.select(crosswalk_key(title_col).alias("_key")).distinct()
     whole = F.when(F.length("pattern") < 4, F.concat(F.lit(" "), "pattern", F.lit(" "))).otherwise(F.col("pattern"))
-    parts = keys.select("_key", F.explode(substrings(F.concat(F.lit(" "), "_key", F.lit(" ")), 3)).alias("_part"))
-    hits = (parts.join(rules.select("priority", whole.alias("_part"), "tag"), "_part")
+    spaced = keys.select("_key", F.concat(F.lit(" "), "_key", F.lit(" ")).alias("_spaced"))
+    patterns = rules.select("priority", whole.alias("_part"), "tag")
+    hits = (spaced.join(contained_pairs(spaced, patterns, "_spaced", "_part", 3), "_spaced").join(patterns, "_part")
             .groupBy("_key").agg(F.min_by("tag", "priority").alias("_tag")))
     return titles.withColumn("_key", crosswalk_key(title_col)).join(hits, "_key", "left").drop("_key")
 

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from plandelta.functions.dates import hours_between, week_start
 from plandelta.functions.numbers import num, pct, ratio
-from plandelta.functions.text import course_key, is_curriculum, title_join_key
+from plandelta.functions.text import course_key, id_normalise, is_blank, is_curriculum, title_join_key
 from plandelta.operators.joins import join_null_safe
 from plandelta.session import materialise
 from plandelta.sources.exports import ExportSet
@@ -74,19 +74,31 @@ def _round_avg(c, digits: int = 2):
     return F.round(F.avg(c), digits)
 
 
+def weekly_digest(delivery: DataFrame) -> DataFrame:
+    """Delivery counted per campus, semester, course, section and week.
+
+    Products with several distinct counts read this table: Spark copies its input once for each of them, and
+    so copies these few rows instead of every delivery row.
+    """
+    return (delivery.groupBy("institute_name", "semester", "course_title", "section_name", week_start("start_ts").alias("week"))
+            .agg(F.count_if("is_scheduled").alias("scheduled"), F.count_if(F.col("session_status") == "COMPLETED").alias("completed"),
+                 F.count_if(F.col("is_scheduled") & (F.col("session_type") == "LECTURE")).alias("lectures"),
+                 F.min("start_ts").alias("first_ts"), F.max("start_ts").alias("last_ts")))
+
+
 def college_summary(delivery: DataFrame, schedule: DataFrame, feedback: DataFrame, issues: DataFrame,
                     campuses: DataFrame, min_sessions: int = 100) -> DataFrame:
     """Health per campus and semester (Semesters 1 and 2, real campuses with
     more than ``min_sessions`` scheduled sessions)."""
-    d = delivery.where(F.col("semester").isin(*MAIN_SEMESTERS))
+    d = weekly_digest(delivery.where(F.col("semester").isin(*MAIN_SEMESTERS)))
     g = (d.groupBy("institute_name", "semester")
          .agg(F.countDistinct("section_name").alias("sections"),
               F.countDistinct("course_title").alias("courses"),
-              F.count_if("is_scheduled").alias("scheduled_sessions"),
-              F.count_if(F.col("session_status") == "COMPLETED").alias("_completed"),
-              F.countDistinct(week_start("start_ts")).alias("teaching_weeks"),
-              F.to_date(F.min("start_ts")).alias("first_session"),
-              F.to_date(F.max("start_ts")).alias("last_session")))
+              F.sum("scheduled").alias("scheduled_sessions"),
+              F.sum("completed").alias("_completed"),
+              F.countDistinct("week").alias("teaching_weeks"),
+              F.to_date(F.min("first_ts")).alias("first_session"),
+              F.to_date(F.max("last_ts")).alias("last_session")))
     g = g.where((F.col("scheduled_sessions") > min_sessions)
                 & ~F.lower("institute_name").endswith("dc")
                 & ~F.col("institute_name").isin(*INTERNAL_ENTITIES))
@@ -117,20 +129,20 @@ def college_summary(delivery: DataFrame, schedule: DataFrame, feedback: DataFram
 def academic_plan_derived(delivery: DataFrame) -> DataFrame:
     """Plan-like metrics derived from delivery per campus, semester and curriculum course.
 
-    One scan and one shuffle: grouping sets compute the course level and the
+    Over the weekly digest, grouping sets compute the course level and the
     campus-semester level (distinct sections, cohort start) together; a window
     over each campus-semester's course rows (bounded by its course list) hands
     the cohort values to its courses.
     """
     keys = ["institute_name", "semester", "course_title"]
-    g = (delivery.groupingSets([keys, keys[:2]], *keys)
+    g = (weekly_digest(delivery).groupingSets([keys, keys[:2]], *keys)
          .agg(F.grouping_id().alias("_gid"),
               F.countDistinct("section_name").alias("_sections"),
-              F.min("start_ts").alias("_min"), F.max("start_ts").alias("_max"),
-              F.count_if(F.col("is_scheduled") & (F.col("session_type") == "LECTURE")).alias("_lectures"),
-              F.count_if("is_scheduled").alias("scheduled_sessions"),
-              F.count_if(F.col("session_status") == "COMPLETED").alias("_completed"),
-              F.countDistinct(week_start("start_ts")).alias("teaching_weeks")))
+              F.min("first_ts").alias("_min"), F.max("last_ts").alias("_max"),
+              F.sum("lectures").alias("_lectures"),
+              F.sum("scheduled").alias("scheduled_sessions"),
+              F.sum("completed").alias("_completed"),
+              F.countDistinct("week").alias("teaching_weeks")))
     cohort = Window.partitionBy("institute_name", "semester")
     g = (g.withColumn("_cohort_sections", F.max(F.when(F.col("_gid") == 1, F.col("_sections"))).over(cohort))
          .withColumn("_cohort_start", F.to_date(F.max(F.when(F.col("_gid") == 1, F.col("_min"))).over(cohort))))
@@ -236,6 +248,15 @@ def instructor_delivery(delivery: DataFrame) -> DataFrame:
                       .alias("campus_pct_completed"))
 
 
+def sessions_with_feedback(*tables: DataFrame) -> DataFrame:
+    """Distinct (campus, session) keys of raw feedback tables: which sessions have any feedback, without joining ratings to comments."""
+    keys = None
+    for t in tables:
+        k = t.where(~is_blank("institute_name") & ~is_blank("session_id")).select("institute_name", id_normalise("session_id").alias("session_id"))
+        keys = k if keys is None else keys.unionByName(k)
+    return keys.distinct()
+
+
 def _band(p):
     return F.when(p >= 80, "green").when(p >= 50, "amber").otherwise("red")
 
@@ -343,8 +364,8 @@ def instructor_weekly_load(delivery: DataFrame) -> DataFrame:
 # Entry points --------------------------------------------------------------
 
 def session_link_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridged delivery table, materialised to the shared store for reuse."""
-    return materialise(ExportSet(spark, data_dir).link, "session_link")
+    """Bridged delivery table, saved in the shared folder, where later jobs on the same exports find it."""
+    return ExportSet(spark, data_dir).link
 
 
 def college_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +411,7 @@ def instructor_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alignment_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     x = ExportSet(spark, data_dir)
-    return alignment_scorecard(x.link, x.subject_tags, x.feedback)
+    return alignment_scorecard(x.link, x.subject_tags, sessions_with_feedback(x.feedback_scores, x.feedback_comments))
 
 
 def unmapped_courses_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plandelta.functions.dates import days_between, week_start
 from plandelta.functions.numbers import num, pct, ratio
-from plandelta.functions.similarity import jaro_winkler_udf
+from plandelta.functions.similarity import jaro_winkler_udf, letter_counts, similarity_bound
 from plandelta.functions.text import course_key, course_key_loose, title_join_key
 from plandelta.operators.joins import prefix_pairs
 from plandelta.session import materialise
@@ -129,25 +129,41 @@ def semester_titles(delivery: DataFrame) -> DataFrame:
             .groupBy("institute_name", "course_title").agg(F.max("is_scheduled").alias("scheduled")))
 
 
+def similarity_pairs(plan: DataFrame, titles: DataFrame) -> DataFrame:
+    """Planned courses beside the titles of their campus that may be the most similar one, others left out.
+
+    ``titles`` are distinct (institute_name, course_title).
+    """
+    a, b = title_join_key("course"), title_join_key("course_title")
+    pairs = (plan.withColumn("_a", letter_counts(a)).join(titles.withColumn("_b", letter_counts(b)), "institute_name")
+             .select("university", "course", "course_title", similarity_bound(a, b, F.col("_a"), F.col("_b")).alias("_bound")))
+    promising = (pairs.groupBy("university", "course").agg(F.max_by("course_title", F.struct("_bound", "course_title")).alias("_title"))
+                 .select("university", "course", jaro_winkler_udf(a, title_join_key("_title")).alias("_reached")))
+    # the bound and the score round differently
+    return pairs.join(promising, ["university", "course"]).where(F.col("_bound") >= F.col("_reached") - 1e-9).select("university", "course", "course_title")
+
+
+def best_scores(pairs: DataFrame) -> DataFrame:
+    """Highest score of each planned course; ties go to the smallest title."""
+    scored = pairs.withColumn("_score", jaro_winkler_udf(title_join_key("course"), title_join_key("course_title")))
+    return (scored.groupBy("university", "course")
+            .agg(F.min_by("course_title", F.struct(-F.col("_score"), F.col("course_title"))).alias("best_title"), F.max("_score").alias("score")))
+
+
 def fuzzy_title_match(course_plan: DataFrame, delivery: DataFrame, campuses: DataFrame,
                       accept: float = 0.90, titles: DataFrame | None = None) -> DataFrame:
     """Most similar Semester-1 delivered title at the same campus for each planned course.
 
     Candidates are distinct titles per campus (bounded by the campus's course
-    vocabulary, not by delivery volume); pairs come from an equi-join on the
-    campus and are scored in an Arrow-batched UDF, then reduced with max_by.
+    vocabulary, not by delivery volume). Each course is first scored against its most promising title by
+    ``similarity_bound``; only titles whose bound reaches that score are scored as well.
     """
     codes = _campus_codes(campuses)
     plan = (course_plan.where(~F.col("is_submodule"))
             .join(codes.select(F.col("code").alias("university"), "institute_name"), "university")
             .select("university", "course", "institute_name").distinct())
     cands = (titles if titles is not None else semester_titles(delivery)).select("institute_name", "course_title")
-    pairs = plan.join(cands, "institute_name").withColumn(
-        "_score", jaro_winkler_udf(title_join_key("course"), title_join_key("course_title")))
-    # highest score wins, ties go to the smallest title
-    best = (pairs.groupBy("university", "course")
-            .agg(F.min_by("course_title", F.struct(-F.col("_score"), F.col("course_title"))).alias("best_title"),
-                 F.max("_score").alias("score")))
+    best = best_scores(similarity_pairs(plan, cands))
     out = plan.select("university", "course").distinct().join(best, ["university", "course"], "left")
     return out.select("university", "course", "best_title", "score",
                       F.coalesce(F.col("score") >= accept, F.lit(False)).alias("accepted"))

@@ -20,7 +20,7 @@ from plandelta.plans import cleaners as cl
 from plandelta.plans import delivery as dv
 from plandelta.plans import performance as pf
 from plandelta.plans import planning as pl
-from plandelta.session import checkpoint_dir
+from plandelta.session import checkpoint_dir, files_state
 from plandelta.sources.exports import RAW_TABLES, ExportSet, read_text_csv
 
 STORE_TABLES = [
@@ -188,13 +188,8 @@ def store_build(spark: SparkSession, data_dir: str, store_root: str, fingerprint
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Hash of the raw export files' paths, sizes and modification times
-    (file metadata only; the binary content column is never read)."""
-    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in RAW_TABLES]
-    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-            .select(F.concat_ws("|", "path", F.col("length").cast("string"),
-                                F.col("modificationTime").cast("string")).alias("m")))
-    return meta.agg(F.sha2(F.concat_ws("\n", F.array_sort(F.collect_list("m"))), 256)).first()[0]
+    """State of the raw export files: names, sizes and times of change."""
+    return files_state(spark, [f"{data_dir.rstrip('/')}/{t}.parquet" for t in RAW_TABLES])
 
 
 def store_rebuild_on_change(spark: SparkSession, data_dir: str, store_root: str) -> DataFrame:

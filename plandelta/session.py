@@ -10,7 +10,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -88,3 +91,50 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_views_of_this_run: dict[tuple[str, ...], tuple[str, str]] = {}
+
+
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: their names, sizes and times of change.
+
+    Only file metadata is read. Each task folds its files into a few numbers, so nothing grows with their count.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    one = F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
+    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(one)), F.bit_xor(F.xxhash64(one, F.lit(1)))).first()
+    return "-".join(format((v or 0) % (1 << 64), "x") for v in row)
+
+
+def saved_view(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build``, written once for each state of its input files and read by every later caller.
+
+    It lies in the shared folder under ``views/``, by name and state of the inputs, so other sessions find it too.
+    A view counts once its record is written; a build that stops half-way leaves none. When the inputs have
+    changed, the new view replaces the outdated one if this process wrote that; views of other processes stay.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+    state = files_state(spark, inputs)
+    records = f"{root}/views/{name}/records-{state}"
+
+    def finished() -> str | None:
+        try:
+            row = spark.read.schema("path string").json(records).agg(F.min("path")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return row[0]
+
+    path = finished()
+    if path is None:
+        path = f"{root}/views/{name}/table-{uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(records)
+        key = (root, name, *inputs)
+        for outdated in _views_of_this_run.pop(key, ()):
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(outdated)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _views_of_this_run[key] = records, path
+    return spark.read.parquet(path)

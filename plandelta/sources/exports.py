@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from plandelta.session import saved_view
+
 # The twelve raw exports of the teaching network, in load order.
 RAW_TABLES = (
     "campuses",
@@ -180,8 +182,10 @@ class ExportSet:
 
     @cached_property
     def link(self) -> DataFrame:
+        """Delivery bridged to the unit schedule, bridged once for each state of the two exports."""
         from plandelta.plans.delivery import session_link
-        return session_link(self.delivery, self.schedule)
+        inputs = [f"{self.data_dir.rstrip('/')}/{name}.parquet" for name in ("delivery_export", "unit_export")]
+        return saved_view(self.spark, "session_link", inputs, lambda: session_link(self.delivery, self.schedule))
 
 
 def snake_case(name: str) -> str:

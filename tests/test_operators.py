@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from plandelta.operators.joins import containment_pairs, join_null_safe, prefix_pairs
-from plandelta.session import materialise
+from plandelta.operators.joins import contained_pairs, containment_pairs, join_null_safe, prefix_pairs, sequences
+from plandelta.session import materialise, saved_view
 
 
 def _plan(df) -> str:
@@ -21,6 +21,31 @@ def test_containment_pairs_brute_force(spark):
     assert "NestedLoop" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_containment_with_a_very_long_title(spark):
+    long_title = " ".join(f"part {i} of {i * 7919 % 1000}" for i in range(400))[:5000]
+    assert spark.range(1).select(F.size(sequences(F.lit(long_title), 4))).first()[0] <= len(long_title)
+    titles = [long_title, "part 1", "part 12 of ", "(data) [x]", "(data", "data", "dat", "dada", "aaaaaa", "aaaa", "naïve 🙂🙂 title", "🙂🙂 t", "a\nb\nc"]
+    a = spark.createDataFrame([(t, "_") for t in [*titles, "part 1", None]], "title string, _seq string")
+    parts = a.select(F.col("title").alias("part"))
+    got = [(r.title, r.part) for r in contained_pairs(a, parts, "title", "part", 4).collect()]
+    assert sorted(got) == sorted((x, y) for x in titles for y in titles if len(y) >= 4 and y in x)
+
+
+def test_saved_view_follows_its_inputs(spark, tmp_path):
+    source, built = str(tmp_path / "numbers.parquet"), []
+
+    def build():
+        built.append(1)
+        return spark.read.parquet(source).selectExpr("id * 2 as twice")
+
+    for n, want in ((3, 1), (3, 1), (5, 2)):
+        if want > len(built):
+            spark.range(n).write.mode("overwrite").parquet(source)
+        assert saved_view(spark, "twice", [source], build).count() == n and len(built) == want
+    folder = tmp_path.__class__(saved_view(spark, "twice", [source], build).inputFiles()[0].removeprefix("file://")).parent
+    assert len([p for p in folder.parent.iterdir() if p.name.startswith("table-")]) == 1  # the outdated one is gone
+
+
 def test_prefix_pairs_brute_force(spark):
     keys_a = ["data", "datastruct", "web", "webapp2", "x", "mathematics"]
     keys_b = ["datastructures", "web", "webapp", "math", "mathematics", "y"]
