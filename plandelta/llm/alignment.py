@@ -13,6 +13,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterable
+from copy import copy
 from functools import lru_cache
 from itertools import accumulate, count
 
@@ -151,7 +152,8 @@ def align_tokenizers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         vocabularies = spark.sparkContext.broadcast((a, file.read()))
 
     def read():
-        aligner = _aligner(*vocabularies.value)
+        aligner = copy(_aligner(*vocabularies.value))
+        aligner.known = {}  # gone when the block ends
 
         def rows(batch: pa.RecordBatch):
             found = aligner.align_texts(batch.column("text").to_pylist())

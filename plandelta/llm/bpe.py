@@ -2,8 +2,8 @@
 
 Each word is first cut greedily into its longest tokens. That guess is the BPE
 encoding exactly if no merge fires across any border of two neighbouring tokens,
-which is checked for all pairs of a batch at once. Only words that fail are merged
-step by step.
+which is checked for all pairs of a batch at once. Pairs that fail are remembered, and later guesses
+avoid them. Only words that fail twice are merged step by step.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import heapq
 import json
 import os
 from array import array
+from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +27,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 NEVER = np.iinfo(np.int64).max
 KEPT_WORDS = 200_000  # encoded words a worker remembers, each of at most KEPT_CHARS
 KEPT_CHARS = 48
+KEPT_MISFITS = 500_000  # pairs of tokens known not to stand side by side
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,7 +61,7 @@ class Tokenizer:
             raise ValueError("not a plain byte-level BPE vocabulary")
         ids, special, spelled = read_vocabulary(parts)
         size = len(spelled)
-        self.ids, self.special = ids, special
+        self.ids, self.special, self.spelled = ids, special, spelled
         self.markers = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.letter_ids = [ids[bytes([b])] for b in range(256)]
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
@@ -83,6 +86,7 @@ class Tokenizer:
         self.reach: dict[bytes, int] = {}
         for token in self.longest:
             self.reach[token[:2]] = max(self.reach.get(token[:2], 0), len(token))
+        self.misfits: set[int] = set()
         self.words: dict[str, bytes] = {}  # token ids of each word, four bytes each
         self.known_chars: dict[str, bool] = {}
         self.library_split = ByteLevel(add_prefix_space=False)
@@ -113,14 +117,33 @@ class Tokenizer:
             x, x_gone, at = x[more], x_gone[more], at[more]
         return holds
 
-    def _guess(self, word: bytes) -> list[int]:
-        out, at, n = [], 0, len(word)
+    def _guess(self, word: bytes, tries: int = 12) -> list[int] | None:
+        """Longest tokens from the left that are not known to misfit the one before.
+
+        Where none fits, the token before gets shorter; after ``tries`` such steps the word has no guess.
+        """
+        longest, reach, misfits, size, n = self.longest, self.reach, self.misfits, self.size, len(word)
+        out, starts, at, before = [], [], 0, -size
+        stop = min(n, reach.get(word[:2], 1))
         while at < n:
-            stop = min(n, at + self.reach.get(word[at:at + 2], 1))
-            while stop > at + 1 and word[at:stop] not in self.longest:
-                stop -= 1
-            out.append(self.ids[word[at:stop]])
-            at = stop
+            token = None
+            while stop > at:
+                token = longest.get(word[at:stop])
+                if token is not None and before * size + token not in misfits:
+                    break
+                token, stop = None, stop - 1
+            if token is not None:
+                out.append(token)
+                starts.append((at, stop))
+                at, before = stop, token
+                stop = min(n, at + reach.get(word[at:at + 2], 1))
+            elif out and tries:
+                tries -= 1
+                out.pop()
+                at, stop = starts.pop()
+                before, stop = out[-1] if out else -size, stop - 1
+            else:
+                return None
         return out
 
     def _merge(self, word: bytes) -> list[int]:
@@ -144,17 +167,34 @@ class Tokenizer:
                     heapq.heappush(queue, (rank, p, new, ids[p], ids[q]))
         return [i for i in ids if i >= 0]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        raw = [w.encode() for w in words]
-        guesses = [self._guess(w) for w in raw]
+    def _verify(self, guesses: list[list[int]]) -> np.ndarray:
+        """Numbers of the guesses with a border that does not hold; such pairs of tokens become known misfits."""
         flat = np.array([*chain.from_iterable(guesses)], np.int64)
-        owner = np.repeat(np.arange(len(words)), [len(g) for g in guesses])
+        owner = np.repeat(np.arange(len(guesses)), [len(g) for g in guesses])
         inside = owner[1:] == owner[:-1]
         pairs, which = np.unique(flat[:-1][inside] * self.size + flat[1:][inside], return_inverse=True)
-        fails = ~self._border_holds(pairs // self.size, pairs % self.size)[which]
-        for i in np.unique(owner[1:][inside][fails]):
-            guesses[i] = self._merge(raw[i])
-        return guesses
+        fails = ~self._border_holds(pairs // self.size, pairs % self.size)
+        if len(self.misfits) < KEPT_MISFITS:
+            self.misfits.update(pairs[fails].tolist())
+        return np.unique(owner[1:][inside][fails[which]])
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        raw = [w.encode() for w in words]
+        out: list[list[int]] = [[]] * len(words)
+        open_ = range(len(words))
+        for _ in range(2):
+            guesses = [self._guess(raw[i]) for i in open_]
+            failed = {*self._verify([g or [] for g in guesses]).tolist()}
+            rest = []
+            for k, (i, guess) in enumerate(zip(open_, guesses)):
+                if k in failed or guess is None:
+                    rest.append(i)
+                else:
+                    out[i] = guess
+            open_ = rest
+        for i in open_:
+            out[i] = self._merge(raw[i])
+        return out
 
     def split(self, text: str) -> list[str]:
         """Words and special tokens of a text.
@@ -188,17 +228,29 @@ class Tokenizer:
         return [np.frombuffer(b"".join(map(of, words)), np.int32) for words in split]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(spec: str) -> Tokenizer:
     return Tokenizer(spec)
 
 
-@lru_cache(maxsize=2)
+def _for_one_task(spec: str) -> Tokenizer:
+    """The tables of a worker, with words of its own that are gone when the task ends."""
+    own = copy(_tokenizer(spec))
+    own.words = {}
+    return own
+
+
+@lru_cache(maxsize=1)
 def _spelled(spec: str) -> list[bytes]:
     """The bytes of each id, all that decoding needs."""
     return read_vocabulary(json.loads(spec))[2]
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int64).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(parts) if parts else np.zeros(0, np.int32))
+
+
 class Codec:
     """Column functions over one vocabulary file, read once and sent to the executors."""
 
@@ -212,12 +264,10 @@ class Codec:
         spec = self.spec
 
         @F.arrow_udf("array<int>")
-        def ids_of(texts: pa.Array) -> pa.Array:
-            tokenizer, parts = _tokenizer(spec.value), []
-            for start in range(0, len(texts), 500):
-                parts += tokenizer.encode(texts[start:start + 500].to_pylist())
-            ends = np.cumsum([0, *map(len, parts)], dtype=np.int64).astype(np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate(parts) if parts else np.zeros(0, np.int32))
+        def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer = _for_one_task(spec.value)
+            for texts in batches:
+                yield _lists([ids for start in range(0, len(texts), 500) for ids in tokenizer.encode(texts[start:start + 500].to_pylist())])
 
         return ids_of(F.coalesce(text, F.lit("")))
 
@@ -233,6 +283,19 @@ class Codec:
 
         return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 
+    def round_trip(self, text: Column) -> Column:
+        """Token ids of a text and what they decode to, as ``ids`` and ``decoded``, in one pass through Python."""
+        spec = self.spec
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer, spelled = _for_one_task(spec.value), _tokenizer(spec.value).spelled
+            for texts in batches:
+                parts = [ids for start in range(0, len(texts), 500) for ids in tokenizer.encode(texts[start:start + 500].to_pylist())]
+                yield pa.StructArray.from_arrays([_lists(parts), pa.array([decode(spelled, ids) for ids in parts], pa.string())], ["ids", "decoded"])
+
+        return both(F.coalesce(text, F.lit("")))
+
 
 def tokenise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``ids`` and ``decoded`` text of every row, beside its id.
@@ -242,7 +305,7 @@ def tokenise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vo
     rows come back repeated and other columns are ignored.
     """
     codec = Codec(docs.sparkSession, vocabulary)
-    return docs.select(F.col(id_col), codec.encode(F.col(text_col)).alias("ids")).withColumn("decoded", codec.decode(F.col("ids")))
+    return docs.select(F.col(id_col), codec.round_trip(F.col(text_col)).alias("__coded")).select(id_col, "__coded.ids", "__coded.decoded")
 
 
 def round_trip_job(spark, data_dir: str) -> DataFrame:

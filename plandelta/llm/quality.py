@@ -12,6 +12,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -111,7 +112,8 @@ def measure(docs: DataFrame, text_col: str = "text", vocabulary: str | None = No
 
     @F.pandas_udf(MEASURES)
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fertility = _fertility(path)
+        fertility = copy(_fertility(path))
+        fertility.words = {}  # gone when the task ends
         names = [column.split()[0] for column in MEASURES.split(", ")]
         for texts in batches:
             rows = []
