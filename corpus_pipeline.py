@@ -39,10 +39,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document; ``intact`` says that they decode to its very text."""
-    codec = bpe.Codec(spark)
-    coded = docs.withColumn("ids", codec.encode(F.col("text")))
-    intact = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return coded.withColumn("intact", intact).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "intact")
+    coded = docs.select("doc_id", "lang", "source", "text", bpe.Codec(spark).round_trip(F.col("text")).alias("coded"))
+    intact = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), "coded.ids", intact.alias("intact"))
 
 
 STAGES = [
