@@ -80,7 +80,7 @@ def similarity_bound(a: Column, b: Column, a_counts: Column, b_counts: Column, p
 
     No more characters can match than both texts have of each kind, and at best none of them is out of order.
     """
-    common = F.aggregate(F.zip_with(a_counts, b_counts, F.least), F.lit(0), lambda total, n: total + n).cast("double")
+    common = F.aggregate(F.zip_with(a_counts, b_counts, lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n).cast("double")
     jaro_bound = F.when(common > 0, (common / F.length(a) + common / F.length(b) + 1) / 3).otherwise(0.0)
     shorter = F.least(F.length(a), F.length(b))
     same = sum(((F.left(a, F.lit(k)) == F.left(b, F.lit(k))) & (shorter >= k)).cast("int") for k in range(1, max_prefix + 1))
