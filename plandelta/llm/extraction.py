@@ -25,8 +25,8 @@ ROLES = frozenset("navigation banner contentinfo complementary search form dialo
 FURNITURE = re.compile(r"""(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|
 navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)
 (?:$|[\s_-])""", re.I | re.X)
-#: Furniture that can be longer than the article beside it.
-REMARKS = re.compile(r"comment|disqus|respond|cookie|consent|popup|modal|newsletter", re.I)
+#: Remarks and adverts: furniture that can be longer than the article beside it.
+REMARKS = re.compile(r"comment|disqus|respond|cookie|consent|popup|modal|newsletter|(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*)(?:$|[\s_-])", re.I)
 CLOSES_P = frozenset("""address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol
 p pre section table ul""".split())
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
@@ -82,6 +82,10 @@ class PageTree(HTMLParser):
         if not self.at.hidden:
             self.at.items.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` marks of office and mail programs, as browsers do, up to the next ``>`` or the end."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def hide_furniture(self) -> None:
         """Hide forms and elements named like furniture, but not a wrapper that holds most of the page's text."""
         for remarks in (True, False):  # remarks can be longer than the article, so they are kept only around a page title, and do not count after that

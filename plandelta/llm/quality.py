@@ -156,4 +156,5 @@ def judge(measured: DataFrame, lang_col: str | None = "lang", bands: dict[str, B
 def quality_rules_job(spark, data_dir: str) -> DataFrame:
     """Counts, fertility and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return judge(measure(docs)).select("doc_id", "measures.*", "base_failed", "kept").drop("script")
+    counts, fertility = (["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], ["chars_per_token", "byte_share", "token_entropy"])
+    return judge(measure(docs)).select("doc_id", *[f"measures.{c}" for c in counts], "base_failed", "kept", *[f"measures.{c}" for c in fertility])

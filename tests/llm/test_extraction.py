@@ -24,6 +24,9 @@ PAGES = {
     "wrapper beside remarks": (f'<h1>Ice</h1><div class="widget"><p>{BODY}</p></div><div class="comments"><p>{BODY * 3}</p></div><div class="sidebar"><p>Top stories</p></div>', f"Ice {BODY.strip()}"),
     "bare text": (f"<div>It began <a href=x>early</a>.<div><p>{BODY}</p></div></div>", f"It began early. {BODY.strip()}"),
     "form around the page": (f'<form id="page"><h1>Ice</h1><p>{BODY}</p><form class="search"><p>Find</p></form><div class="comments"><p>{BODY}</p></div></form>', f"Ice {BODY.strip()}"),
+    "advert longer than the article": (f'<body><div class="ad"><p>{BODY}</p></div><p>A short note.</p></body>', "A short note."),
+    "marks of office programs": ("<p>a</p><![foo[bar]]><p>b</p><![if !IE]><p>c</p><![endif]><![CDATA[x]]><p>d</p>", "a b c d"),
+    "unfinished mark": ("<p>a</p><![ x", "a"),
     "scripts": ("<script>var a='<p>no</p>';</script><style>p{}</style><p>Only&nbsp;this &#8212; &eacute;</p><!-- gone -->", "Only this — é"),
     "unclosed": (f"<div><p><b>{BODY}<br>next</i></div></div></span>", f"{BODY.strip()} next"),
     "bare": ("just   text", "just text"),
