@@ -31,6 +31,7 @@ KEPT_WORDS, KEPT_CHARS = 150_000, 40  # words whose alignment a worker remembers
 WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 BEFORE_SPACE = re.compile(r"(?<=[\w!-~])(?= )")
 OTHER_SPACES = re.compile(r"[\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]")
+ONCE = np.ones(100, np.int64).tobytes()
 Groups = list[tuple[list[int], list[int]]]
 
 
@@ -74,6 +75,7 @@ class Aligner:
     def __init__(self, byte_level: str, pieces: bytes):
         self.a, self.b = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a.no_padding()
         self.a.no_truncation()
         self.a_bytes = read_vocabulary(json.loads(byte_level))[2]
@@ -93,7 +95,7 @@ class Aligner:
     def _align_words(self, words: list[str]) -> list[tuple | None]:
         """Per word: tokens of each side, groups, links, groups as text, and pairs with their times. None if a side spells it otherwise."""
         out, a_bytes, b_bytes, a_sizes, b_sizes = [], self.a_bytes, self.b_bytes, self.a_sizes, self.b_sizes
-        coded = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
+        coded = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # a line end in front keeps the library from adding a space of its own to the word
         pieces = self.b.encode(["\n" + w for w in words], num_threads=1) if self.cuts else self.b.encode([w[1:] for w in words], num_threads=1)
         for word, a, b in zip(words, coded, pieces):
@@ -104,7 +106,9 @@ class Aligner:
                 continue
             groups = align(a, [a_sizes[i] for i in a], b, [b_sizes[i] for i in b])
             pairs = links(groups)
-            out.append((len(a), len(b), len(groups), sum(pairs.values()), show(groups), array("q", pairs).tobytes(), array("q", pairs.values()).tobytes()))
+            n_links = sum(pairs.values())
+            times = ONCE[:8 * n_links] if n_links == len(pairs) <= 100 else array("q", pairs.values()).tobytes()
+            out.append((len(a), len(b), len(groups), n_links, show(groups), array("q", pairs).tobytes(), times))
         return out
 
     def align_texts(self, texts: list[str | None]) -> list[tuple[dict, np.ndarray, np.ndarray]]:
