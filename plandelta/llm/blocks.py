@@ -15,21 +15,48 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 24_000_000  # the larger, the fewer blocks a frequent term is looked up for
 TERM_ROWS = 50_000  # rows of terms in one Arrow batch
+FAR = 65_535  # a step that leads to no term yet
 Row = tuple[dict, np.ndarray, np.ndarray | None]
 
 
+def to_steps(places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising numbers of terms as steps of two bytes from one to the next, and how many steps each document has.
+
+    ``sizes`` are the terms of each document. A long way is several steps of ``FAR`` and a last one.
+    """
+    ends = np.cumsum(np.append(0, sizes))
+    ways = np.diff(places, prepend=0)
+    starts = ends[:-1][sizes > 0]
+    ways[starts] = places[starts]
+    last = np.cumsum(ways // FAR + 1)
+    steps = np.full(last[-1] if len(last) else 0, FAR, np.uint16)
+    steps[last - 1] = ways % FAR
+    return steps, np.diff(np.append(0, last)[ends])
+
+
+def from_steps(steps: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of terms behind the steps, and the document of each."""
+    gone = np.cumsum(np.append(0, steps.astype(np.int64)))
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    places = gone[1:] - gone[np.cumsum(sizes) - sizes][owners]
+    there = steps != FAR
+    return places[there], owners[there]
+
+
 def _documents(schema: pa.Schema, block: int, rows: list[Row], places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows of documents: own columns, numbers of their terms and how often each occurs."""
+    """Rows of documents: own columns, steps between the numbers of their terms and how often each occurs."""
     ends = np.cumsum([0, *(len(terms) for _, terms, _ in rows)])
     for start in range(0, len(rows), 1000):
         part = rows[start:start + 1000]
-        a, b = ends[start], ends[start + len(part)]
-        own = pa.array((ends[start:start + len(part) + 1] - a).astype(np.int32))
-        columns = {"block": pa.array(np.full(len(part), block)), "places": pa.ListArray.from_arrays(own, places[a:b].astype(np.int32))}
+        own = ends[start:start + len(part) + 1]
+        steps, sizes = to_steps(places[own[0]:own[-1]], np.diff(own))
+        at = 2 * np.cumsum(np.append(0, sizes))
+        columns = {"block": pa.array(np.full(len(part), block)),
+                   "places": pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(steps)])}
         if "times" in schema.names:
-            columns["times"] = pa.ListArray.from_arrays(own, np.concatenate([times for _, _, times in part]))
+            columns["times"] = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), np.concatenate([times for _, _, times in part]))
         yield pa.RecordBatch.from_arrays(
             [columns[f.name] if f.name in columns else pa.array([row.get(f.name) for row, _, _ in part], f.type) for f in schema], schema=schema)
 
@@ -49,13 +76,13 @@ def cut_into_blocks(docs: DataFrame, columns: str, read: Callable[[], Callable[[
                     more: Callable[[np.ndarray], np.ndarray] | None = None, text_col: str = "text") -> DataFrame:
     """Two kinds of rows: documents (``term`` is null) and the terms of each block.
 
-    ``read()`` starts a reader for a block. It turns a batch into rows: own columns, distinct terms (longs), and
+    ``read()`` starts a reader for a block. It turns a batch into rows: own columns, distinct terms (longs, rising), and
     how often each occurs, if the ``columns`` have ``times``. ``describe(terms, owners, places, rows)`` adds columns
     to the distinct terms of a block, where the document ``owners[i]`` holds the term ``places[i]``. ``more(terms)`` names further terms
     to look up that no document holds. Terms are numbered in rising order. Write the result before use: block numbers hold for
     one run of a task only.
     """
-    schema = docs.sparkSession.createDataFrame([], f"block long, {columns}, places array<int>, term long, place int").schema
+    schema = docs.sparkSession.createDataFrame([], f"block long, {columns}, places binary, term long, place int").schema
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,10 +127,8 @@ def with_terms(blocks: DataFrame, values: DataFrame, names: list[str], columns:
         layout = to_arrow_schema(schema)
         if not len(docs):
             return layout.empty_table()
-        lists = docs.column("places").combine_chunks()
-        lists = lists if isinstance(lists, pa.ListArray) else pa.concat_arrays(lists.chunks)
-        places = lists.flatten().to_numpy(zero_copy_only=False)
-        owners = np.repeat(np.arange(len(docs)), np.diff(lists.offsets.to_numpy()))
+        held = docs.column("places").to_pylist()
+        places, owners = from_steps(np.frombuffer(b"".join(held), np.uint16), np.array([len(steps) // 2 for steps in held]))
         at, size = found.column("place").to_numpy(), int(places.max(initial=-1)) + 1
         looked_up = {}
         for name in names:

@@ -24,6 +24,8 @@ from plandelta.session import materialise
 WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\u3040-\u30ff\u3400-\u9fff]+")
 BEGINNING = 5  # letters of a word that its fallback looks at
 MOST_SENT_LABELS = 5_000_000  # labels that are sent to every executor
+PARTS, LIMIT = 1000, 32_767  # ratios of words travel as whole thousandths, none beyond the limit
+KNOWN, BEGINS = 1, 2
 
 
 def word_key(word: str) -> int:
@@ -47,7 +49,7 @@ def read_words():
             for w in words:
                 if w not in known:
                     known[w] = word_key(w)
-            out.append(({"id": id_, "toxic": toxic}, np.fromiter(map(known.__getitem__, words), np.int64, len(words)), None))
+            out.append(({"id": id_, "toxic": toxic}, np.sort(np.fromiter(map(known.__getitem__, words), np.int64, len(words))), None))
         return out
     return rows
 
@@ -67,7 +69,7 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
 
 
 def word_ratios(words: DataFrame) -> DataFrame:
-    """``term`` and the logarithm of its chance in toxic over that in ordinary text, for words and for beginnings.
+    """``term`` and the logarithm of its chance in toxic over that in ordinary text, in thousandths, for words and for beginnings.
 
     The row of a beginning holds for words that start so and stand in no training document. ``less_toxic`` and
     ``less_ordinary`` are the same with one document of that kind fewer: what a training document should see of its own
@@ -98,7 +100,8 @@ def word_ratios(words: DataFrame) -> DataFrame:
 
     def ratio(toxic: Column, ordinary: Column) -> Column:
         chance = {k: (1 - weight) * F.greatest(n - lost(k, n), F.lit(0.0)) / total[k] + weight * fallback(k) for k, n in zip(kinds, (toxic, ordinary))}
-        return F.log(chance["toxic_"] / chance["ordinary"]).cast("float")
+        thousandths = F.round(PARTS * F.log(chance["toxic_"] / chance["ordinary"]))
+        return F.greatest(F.least(thousandths, F.lit(LIMIT)), F.lit(-LIMIT)).cast("int")
 
     t, o, none = F.col("toxic_").cast("double"), F.col("ordinary").cast("double"), F.lit(0.0)
     unseen = begins.select("*", F.col("beginning").alias("term"), none.alias("toxic_"), none.alias("ordinary"))
@@ -110,10 +113,12 @@ def compare(values: dict[str, np.ndarray], docs: pa.Table, owners: np.ndarray, p
     """Per document, both a mean over its words: of their logarithms, and of the squared ratios, where few strong words stand out."""
     label = np.array([-1 if t is None else t for t in docs.column("toxic").to_pylist()])[owners]
     # terms are in order, so that the beginning of a word is the last one before it
-    entry = np.arange(len(values["kind"]))
-    begin = np.maximum.accumulate(np.where(values["kind"] == 2, entry, 0))[places]
-    at = np.where(values["kind"][places] == 1, places, begin)
-    v = np.where(label == 1, values["less_toxic"][at], np.where(label == 0, values["less_ordinary"][at], values["ratio"][at])).astype(float)
+    packed = values["packed"]
+    kind = packed & 3
+    begin = np.maximum.accumulate(np.where(kind == BEGINS, np.arange(len(packed)), 0))[places]
+    found = packed[np.where(kind[places] == KNOWN, places, begin)]
+    seen_by = np.where(label == 1, 1, np.where(label == 0, 2, 0))  # which of the packed ratios is meant for a document
+    v = ((found >> 2 + 16 * seen_by & 0xFFFF) - LIMIT) / PARTS
     size = np.maximum(np.bincount(owners, minlength=len(docs)), 1)
     strong = np.bincount(owners, np.exp(2 * np.minimum(v, 40)), len(docs)) / size
     return {"mean": np.bincount(owners, v, len(docs)) / size, "strong": np.log(np.where(strong > 0, strong, 1))}
@@ -145,15 +150,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ratios = materialise(word_ratios(materialise(words, "word-counts")), "word-ratios")
     begins = F.col("term") % (1 << 40) == 0
     found = terms.select("block", "place", "term").join(ratios, "term", "left").where(F.col("ratio").isNotNull() | begins)
-    values = ["ratio", "less_toxic", "less_ordinary"]
-    found = found.select("block", "place", F.when(begins, 2).otherwise(1).cast("byte").alias("kind"), *[F.coalesce(c, F.lit(0).cast("float")).alias(c) for c in values])
-    marks = materialise(with_terms(blocks, found, ["kind", *values], f"id {id_type}, toxic int, mean double, strong double", compare),
+    # one number holds the three ratios in 16 bits each, above two bits that tell a word from a beginning
+    packed = F.when(begins, BEGINS).otherwise(KNOWN).cast("long")
+    for i, name in enumerate(("ratio", "less_toxic", "less_ordinary")):
+        packed += F.shiftleft((F.coalesce(name, F.lit(0)) + LIMIT).cast("long"), 2 + 16 * i)
+    found = found.select("block", "place", packed.alias("packed"))
+    marks = materialise(with_terms(blocks, found, ["packed"], f"id {id_type}, toxic int, mean double, strong double", compare),
                         "word-marks")
     return marks.select(F.col("id").alias(id_col), _calibrate(marks.where("toxic is not null")).alias("score"))
 
 
-
-
 def _calibrate(training: DataFrame) -> Column:
     """Chance of a toxic document from the two means, as if toxic and ordinary documents were equally frequent."""
     counts = {r.toxic: r["count"] for r in training.groupBy("toxic").count().collect()}
