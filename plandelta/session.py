@@ -80,16 +80,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts lineage (a lost executor recomputes from the written files, not from
     the raw exports) and lets several consumers share one computation while
-    keeping column pruning and filter pushdown on the re-read.
+    keeping column pruning and filter pushdown on the re-read. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.options(**(options or {})).mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
