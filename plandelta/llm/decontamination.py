@@ -28,6 +28,9 @@ FILTER_BITS = 22  # windows are first looked up in a table of 2**22 marks
 KEPT_WORDS = 1_000_000
 EDGES = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»“”„‘’…¿¡–—"
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?", re.I)
+#: Numbers written as words. "One" alone is mostly a pronoun.
+NUMBER_WORDS = frozenset("""one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
+nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen""".split())
 #: Units of measure, time and money that often stand behind a number.
 UNITS = frozenset("""mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l gal s sec min h hr hrs ms mph kmh hz khz mhz ghz v w kw mw j kj cal
 kcal pa k b kb mb gb tb usd eur gbp inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres kilometer
@@ -40,6 +43,12 @@ NUMBER_FORM, UNIT_FORM, NAME_FORM = (xxhash.xxh64_intdigest(x) | 1 for x in ("<n
 STRANGE, BLANK = 0, 2  # words that no question has, and bare punctuation; one more if a sentence ends there
 
 
+def is_number(core: str) -> bool:
+    """Whether a word without punctuation around it is a number, in digits or spelled out, such as twenty-five."""
+    low = core.lower()
+    return bool(NUMBER.fullmatch(core)) or low != "one" and NUMBER_WORDS.issuperset(low.split("-"))
+
+
 def word_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word.strip(EDGES).lower()) | 1
 
@@ -60,7 +69,7 @@ class Canon(dict):
         core = word.strip(EDGES)
         low = core.lower()
         ends = word.rstrip("\"'”’)]")[-1:] in (".", "!", "?", ":")
-        kind = NUMBER_FORM if core and not core.isalpha() and NUMBER.fullmatch(core) else UNIT_FORM if low in UNITS else 0
+        kind = NUMBER_FORM if is_number(core) else UNIT_FORM if low in UNITS else 0
         name = kind or (NAME_FORM if core != low and core[0].isupper() and not core.isupper() else 0)
         own = xxhash.xxh64_intdigest(low) | 1
         if not core:

@@ -46,3 +46,12 @@ def test_each_copy_is_judged_by_itself(spark):
     found = contaminated(docs, bench).collect()
     assert {r.doc_id: r.verbatim for r in found if r.doc_id != 8} == {1: True, 2: True, 3: False, 5: True, 6: True, 7: True}
     assert len(found) == 7 and all(0.8 <= r.share <= 1 for r in found)
+
+
+def test_numbers_in_words(spark):
+    changed = CHANGED.replace("75", "twenty-five").replace("9 weeks", "seven weeks")
+    spelled = QUESTION.replace("12", "twelve").replace("5 days", "five days")
+    docs = spark.createDataFrame([(1, f"{FILLER}{changed} {FILLER}"), (2, spelled), (3, MIXED.replace("31", "eleven")), (4, QUESTION)], "doc_id long, text string")
+    for question, exact in ((QUESTION, 4), (spelled, 2)):
+        bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+        assert {r.doc_id: r.verbatim for r in contaminated(docs, bench).collect()} == {i: i == exact for i in (1, 2, 4)}
