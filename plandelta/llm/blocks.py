@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 BLOCK_CHARS = 24_000_000  # the larger, the fewer blocks a frequent term is looked up for
 TERM_ROWS = 50_000  # rows of terms in one Arrow batch
 FAR = 65_535  # a step that leads to no term yet
+#: How to write blocks: rising numbers as differences.
+SMALL_FILES = {"parquet.writer.version": "PARQUET_2_0", "compression": "zstd"}
 Row = tuple[dict, np.ndarray, np.ndarray | None]
 
 

@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
-from plandelta.llm.blocks import cut_into_blocks, with_terms
+from plandelta.llm.blocks import SMALL_FILES, cut_into_blocks, with_terms
 from plandelta.session import materialise
 
 # letters of scripts without spaces are words of their own
@@ -144,7 +144,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id", "left")
     id_type = rows.schema["id"].dataType.simpleString()
     blocks = materialise(cut_into_blocks(rows, f"id {id_type}, toxic int, toxic_ int, ordinary int", read_words, count_words, beginnings),
-                         "words-in-blocks")
+                         "words-in-blocks", SMALL_FILES)
     terms = blocks.where("term is not null")
     words = terms.where("toxic_ + ordinary > 0").groupBy("term").agg(*[F.sum(k).alias(k) for k in ("toxic_", "ordinary")])
     ratios = materialise(word_ratios(materialise(words, "word-counts")), "word-ratios")
