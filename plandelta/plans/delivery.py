@@ -36,38 +36,39 @@ def session_link(delivery: DataFrame, schedule: DataFrame) -> DataFrame:
     lower(trim(title)), start minute); failing that, on the same day. Each
     key's session is the smallest (session_id, unit_id, resource_type).
 
-    Plan: the schedule is reduced to one row per (campus, title, day) holding
-    the day's smallest triple and a map minute -> smallest triple (at most
-    1,440 entries), so the large delivery side is scanned once and shuffled by
-    one join only. Rows that cannot match (unscheduled: a third of the export,
-    or untitled) get a join key of their own that no schedule key equals (a
-    hash of the row), so they spread over all partitions instead of piling up
-    under a NULL key, and come out unlinked.
+    Plan: the schedule is dealt out once by (campus, title, day) and reduced there
+    to one row per key, holding the day's smallest triple and a map minute ->
+    smallest triple (at most 1,440 entries). Delivery rows meet it in one join.
+    Rows that cannot match (unscheduled: a third of the export, or untitled) are
+    neither shuffled nor sorted; they are added as they are, unlinked.
     """
+    day = ["institute_name", "_tkey", "_day"]
     trip = F.struct("session_id", "unit_id", "resource_type")
     s = (schedule.where(F.col("session_title").isNotNull() & F.col("start_ts").isNotNull())
-         .select("institute_name", title_join_key("session_title").alias("_tkey"),
-                 F.date_trunc("minute", "start_ts").alias("_minute"), trip.alias("_trip")))
-    per_minute = s.groupBy("institute_name", "_tkey", "_minute").agg(F.min("_trip").alias("_trip"))
-    per_day = (per_minute.groupBy("institute_name", "_tkey", F.to_date("_minute").alias("_day"))
+         .select("institute_name", title_join_key("session_title").alias("_tkey"), F.to_date("start_ts").alias("_day"),
+                 F.date_trunc("minute", "start_ts").alias("_minute"), trip.alias("_trip"))
+         .repartition(*day))
+    per_minute = s.groupBy(*day, "_minute").agg(F.min("_trip").alias("_trip"))
+    per_day = (per_minute.groupBy(*day)
                .agg(F.min("_trip").alias("_day_trip"),
                     F.map_from_entries(F.collect_list(F.struct("_minute", "_trip"))).alias("_minutes")))
 
     d = delivery.select(*LINK_DELIVERY_COLUMNS)
     matchable = F.col("start_ts").isNotNull() & F.col("session_title").isNotNull() & F.col("institute_name").isNotNull()
-    # schedule keys are lower-cased titles; a leading control character never occurs in them
-    spread = F.concat(F.lit("\u0000"), F.xxhash64(*LINK_DELIVERY_COLUMNS).cast("string"))
-    keyed = d.select("*", F.when(matchable, title_join_key("session_title")).otherwise(spread).alias("_tkey"),
-                     F.to_date("start_ts").alias("_day"))
-    j = keyed.join(per_day, ["institute_name", "_tkey", "_day"], "left")
+    keyed = d.where(matchable).select("*", title_join_key("session_title").alias("_tkey"), F.to_date("start_ts").alias("_day"))
+    j = keyed.join(per_day, day, "left")
     minute_trip = F.try_element_at("_minutes", F.date_trunc("minute", "start_ts"))
     j = j.select(*LINK_DELIVERY_COLUMNS, minute_trip.alias("_m"), F.col("_day_trip").alias("_d"))
     chosen = F.coalesce("_m", "_d")
     precision = F.when(F.col("_m").isNotNull(), "minute").when(F.col("_d").isNotNull(), "day").otherwise("none")
-    return j.select(*LINK_DELIVERY_COLUMNS,
-                    chosen["session_id"].alias("session_id"), chosen["unit_id"].alias("unit_id"),
-                    chosen["resource_type"].alias("resource_type"),
-                    chosen.isNotNull().alias("linked"), precision.alias("link_precision"))
+    matched = j.select(*LINK_DELIVERY_COLUMNS,
+                       chosen["session_id"].alias("session_id"), chosen["unit_id"].alias("unit_id"),
+                       chosen["resource_type"].alias("resource_type"),
+                       chosen.isNotNull().alias("linked"), precision.alias("link_precision"))
+    none = F.lit(None).cast("string")
+    rest = d.where(~matchable).select(*LINK_DELIVERY_COLUMNS, none.alias("session_id"), none.alias("unit_id"), none.alias("resource_type"),
+                                      F.lit(False).alias("linked"), F.lit("none").alias("link_precision"))
+    return matched.unionByName(rest)
 
 
 def _round_avg(c, digits: int = 2):

@@ -49,3 +49,37 @@ def test_lowest_rated_are_lowest(spark, sf01):
     assert all(r["count"] <= 10 for r in counts)
     summary = {(r.institute_name, r.semester): r.rated_rows for r in delivery.feedback_summary(x.link, x.feedback).collect()}
     assert {k for k in [(r.institute_name, r.semester) for r in counts]} <= set(summary)
+
+
+@pytest.fixture
+def without_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def small_bridge(spark):
+    """Bridge of a few made-up rows: exact minute, same day, other day, unscheduled, untitled."""
+    delivery_rows = spark.sql("""
+        SELECT 'A' institute_name, semester, 'C' course_title, title session_title, 'LECTURE' session_type, 'I' instructor_name, 'TECH' instructor_category,
+               'PENDING' session_status, section section_name, CAST(start AS timestamp_ntz) start_ts, CAST(start AS timestamp_ntz) end_ts, start IS NOT NULL is_scheduled
+        FROM VALUES ('S1', ' Loops ', 'minute', '2025-01-06 10:00:30'), ('S1', 'loops', 'day', '2025-01-06 15:00:00'), (NULL, 'Loops', 'minute2', '2025-01-06 10:00:00'),
+                    ('S1', 'Loops', 'other day', '2025-01-07 10:00:00'), ('S1', 'Loops', 'unscheduled', NULL), ('S1', 'Loops', 'unscheduled', NULL),
+                    ('S1', NULL, 'untitled', '2025-01-06 10:00:00') AS t(semester, title, section, start)""")
+    schedule = spark.sql("""
+        SELECT 'A' institute_name, 'Loops' session_title, id session_id, 'u' unit_id, 'VIDEO' resource_type, CAST(start AS timestamp_ntz) start_ts
+        FROM VALUES ('s3', '2025-01-06 10:00:00'), ('s2', '2025-01-06 10:00:10'), ('s1', '2025-01-06 12:00:00'), ('s0', NULL) AS t(id, start)""")
+    return delivery.session_link(delivery_rows, schedule)
+
+
+def test_session_link_shuffles_each_input_once(spark, without_broadcast):
+    link = small_bridge(spark)
+    assert shuffles(link) == 2
+    found = sorted((r.section_name, r.session_id, r.linked, r.link_precision) for r in link.collect())
+    assert found == [("day", "s1", True, "day"), ("minute", "s2", True, "minute"), ("minute2", "s2", True, "minute"), ("other day", None, False, "none"),
+                     ("unscheduled", None, False, "none"), ("unscheduled", None, False, "none"), ("untitled", None, False, "none")]
