@@ -160,9 +160,12 @@ def academic_plan_derived(delivery: DataFrame) -> DataFrame:
 
 def _semester_feedback(link: DataFrame, feedback: DataFrame) -> DataFrame:
     """Feedback rows placed in a (campus, semester) through the semester's linked sessions.
-    Each feedback row counts once per semester however many delivery rows share its session."""
-    sessions = (link.where(F.col("session_id").isNotNull())
-                .select("institute_name", "semester", "session_id").distinct())
+    Each feedback row counts once per semester however many delivery rows share its session.
+
+    The sessions are dealt out by the keys of the join, so that one shuffle serves both it and the distinct rows.
+    """
+    sessions = (link.where(F.col("session_id").isNotNull()).select("institute_name", "semester", "session_id")
+                .repartition("institute_name", "session_id").distinct())
     return feedback.join(sessions, ["institute_name", "session_id"])
 
 

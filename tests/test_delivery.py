@@ -83,3 +83,12 @@ def test_session_link_shuffles_each_input_once(spark, without_broadcast):
     found = sorted((r.section_name, r.session_id, r.linked, r.link_precision) for r in link.collect())
     assert found == [("day", "s1", True, "day"), ("minute", "s2", True, "minute"), ("minute2", "s2", True, "minute"), ("other day", None, False, "none"),
                      ("unscheduled", None, False, "none"), ("unscheduled", None, False, "none"), ("untitled", None, False, "none")]
+
+
+def test_feedback_meets_the_linked_sessions_in_one_shuffle_each(spark, without_broadcast):
+    link = spark.createDataFrame([("A", "S1", "s1"), ("A", "S1", "s1"), ("A", None, "s1"), ("A", "S2", "s2"), ("A", "S1", None)],
+                                 "institute_name string, semester string, session_id string")
+    feedback = spark.createDataFrame([("A", "s1", "4"), ("A", "s1", "4"), ("A", "s3", "1")], "institute_name string, session_id string, rating string")
+    placed = delivery._semester_feedback(link, feedback)
+    assert shuffles(placed) == 2
+    assert sorted((r.semester or "", r.session_id) for r in placed.collect()) == [("", "s1"), ("", "s1"), ("S1", "s1"), ("S1", "s1")]
